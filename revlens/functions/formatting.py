@@ -22,10 +22,10 @@ def money(value: str | Column, symbol: Column | None = None) -> Column:
 
 
 def percent(fraction: str | Column, decimals: int = 1) -> Column:
-    """A fraction as a percentage with ``decimals`` places and a '%' sign."""
+    """A fraction as a percentage with ``decimals`` places and a '%' sign, no separators."""
     v = col_(fraction)
-    return F.when(v.isNull(), F.lit("")).otherwise(
-        F.concat(F.format_number(v * F.lit(100), decimals), F.lit("%")))
+    digits = F.regexp_replace(F.format_number(v * F.lit(100), decimals), ",", "")
+    return F.when(v.isNull(), F.lit("")).otherwise(F.concat(digits, F.lit("%")))
 
 
 def count(value: str | Column) -> Column:

@@ -318,3 +318,36 @@ SELECT g.seller_id,
        date, """ + _DAILY_SQL + """
 FROM g JOIN reg r USING (seller_id)
 WHERE has_control AND coalesce(r.send_mail, true)"""
+
+_SYMBOL_SQL = """CASE WHEN count(DISTINCT currency) = 1 THEN min(currency) ELSE '' END"""
+
+
+def _money_sql(v: str) -> str:
+    return f"CASE WHEN {v} IS NULL THEN '' ELSE symbol || format('{{:,.2f}}', {v}) END"
+
+
+def _percent_sql(v: str) -> str:
+    return f"CASE WHEN {v} IS NULL THEN '' ELSE format('{{:.1f}}', 100 * {v}) || '%' END"
+
+
+KPI_MESSAGES_SQL = _MEASURED_SQL + """,
+g AS (SELECT seller_id, """ + _SUMS_SQL + ", " + _SYMBOL_SQL + """ AS symbol FROM m GROUP BY seller_id),
+u AS (SELECT g.seller_id, symbol,
+             CASE WHEN r.seller_name IS NULL OR trim(r.seller_name) = '' THEN r.seller_id
+                  ELSE r.seller_name END AS seller_name, """ + _UPLIFT_SQL + """
+      FROM g JOIN reg r USING (seller_id))
+SELECT seller_id,
+       'Uplift for ' || seller_name || ': ' || """ + _money_sql("uplift_cur") + """ || ' ('
+           || """ + _percent_sql("uplift_perc") + """ || ')' AS message,
+       CASE WHEN uplift_cur > 0 THEN 'good' ELSE 'bad' END AS tone
+FROM u"""
+
+FORMAT_REPORT_TABLE_SQL = _MEASURED_SQL + """,
+s AS (SELECT seller_id, """ + _SYMBOL_SQL + """ AS symbol FROM lines GROUP BY seller_id),
+g AS (SELECT seller_id, date, """ + _SUMS_SQL + """ FROM m GROUP BY seller_id, date),
+u AS (SELECT g.*, s.symbol, """ + _UPLIFT_SQL + """, 1000 * R / nullif(Q, 0) AS rpm
+      FROM g JOIN s USING (seller_id) WHERE has_control)
+SELECT seller_id, date, """ + _money_sql("R") + """ AS revenue, """ + _money_sql("uplift_cur") + """ AS uplift_cur,
+       """ + _percent_sql("uplift_perc") + """ AS uplift_perc, """ + _money_sql("rpm") + """ AS rpm,
+       CASE WHEN Q IS NULL THEN '' ELSE format('{:,.0f}', Q::DOUBLE) END AS ad_requests
+FROM u"""

@@ -95,3 +95,20 @@ SELECT DISTINCT seller_id, e AS email,
        tam, coalesce(attach_file, true) AS attach_file
 FROM (SELECT *, unnest(email) AS e FROM sellers WHERE coalesce(send_mail, true))
 WHERE e IS NOT NULL"""
+
+
+def run_seller_registry(spark, root: str) -> DataFrame:
+    from revlens.sources.tables import Tables
+    t = Tables(spark, root)
+    return seller_registry(t.sellers, t.products)
+
+
+def run_product_channels(spark, root: str) -> DataFrame:
+    from revlens.sources.tables import Tables
+    t = Tables(spark, root)
+    return product_channels(t.sellers, t.products)
+
+
+def run_report_recipients(spark, root: str) -> DataFrame:
+    from revlens.sources.tables import Tables
+    return report_recipients(Tables(spark, root).sellers)

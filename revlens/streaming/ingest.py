@@ -26,7 +26,8 @@ from pyspark.sql import functions as F
 from revlens.functions.periods import whole_days_between
 from revlens.sinks.writers import read_partitions, stable, table_exists, write_partitions
 from revlens.session import scratch_path
-from revlens.sources.auction_log import clean_lines, current_rows
+from revlens.plans.uplift import UPLIFT_DAILY_SQL
+from revlens.sources.auction_log import CURATED_AUCTION_LOG_SQL, clean_lines, current_rows
 from revlens.sources.registry import product_channels
 from revlens.sources.tables import SCHEMAS, Tables, table_path
 from revlens.operators.benchmark import uplift_table
@@ -238,7 +239,11 @@ def run_delivery_volume_hourly(spark: SparkSession, root: str) -> DataFrame:
 
 
 
-# Reference SQL (DuckDB) of the hourly delivery view over ``auction_rows``.
+# Reference SQL (DuckDB): final tables of the streams over ``auction_rows``.
+STREAMING_AUCTION_INGEST_SQL = ("SELECT " + ", ".join(STREAM_COLUMNS) + " FROM ("
+                                + CURATED_AUCTION_LOG_SQL + ")")
+UPLIFT_DAILY_UPSERT_SQL = "SELECT " + ", ".join(UPLIFT_COLUMNS) + " FROM (" + UPLIFT_DAILY_SQL + ")"
+
 DELIVERY_VOLUME_HOURLY_SQL = """
 SELECT date_trunc('hour', loaded_at) AS window_start, count(*) AS n_rows,
        count(DISTINCT source_file) AS n_files, count(DISTINCT delivery_id) AS n_deliveries,
