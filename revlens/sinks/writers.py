@@ -48,23 +48,43 @@ def stable(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def write_per_key(df: DataFrame, path: str, key: str, keys_in_run: DataFrame | None = None,
-                  fmt: str = "parquet") -> None:
-    """Write one folder per value of ``key``, replacing only the keys of this run.
+def partition_values(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    return df.select(*columns).distinct()
 
-    ``keys_in_run`` (one column named ``key``) lists every key the run covers;
-    a key without rows still gets its folder, holding an empty file with the
-    full schema, so readers never meet a missing table.
-    """
-    write_partitions(df, path, [key], fmt)
-    if keys_in_run is None:
-        return
-    missing = [r[0] for r in keys_in_run.join(df.select(key).distinct(), key, "left_anti").collect()]
-    empty = df.limit(0).drop(key)
-    for k in missing:
-        empty.coalesce(1).write.mode("overwrite").format(fmt).save(f"{path.rstrip('/')}/{key}={k}")
 
 
-def partition_values(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    return df.select(*columns).distinct()
+def _partition_path(path: str, values: Sequence[tuple[str, object]]) -> str:
+    return "/".join([path.rstrip("/")] + [f"{c}={v}" for c, v in values])
+
 
+def write_with_empty_partitions(df: DataFrame, path: str, partition_by: Sequence[str],
+                                expected: DataFrame, fmt: str = "parquet") -> None:
+    """Write ``df`` by dynamic partition overwrite, and give every expected partition a table.
+
+    ``expected`` lists the partition values the run covers; those without rows
+    get a folder holding an empty file with the full schema, so readers of a
+    covered partition always find a table.  Only the distinct missing
+    partition values (bounded by the run's scope) reach the driver.
+    """
+    write_partitions(df, path, partition_by, fmt)
+    missing = (expected.select(*partition_by).distinct()
+               .join(df.select(*partition_by).distinct(), list(partition_by), "left_anti").collect())
+    empty = df.limit(0).drop(*partition_by).coalesce(1)
+    for row in missing:
+        empty.write.mode("overwrite").format(fmt).save(_partition_path(path, [(c, row[c]) for c in partition_by]))
+
+
+def existing_partitions(spark: SparkSession, path: str, column: str) -> list[str]:
+    """Values of the ``column=value`` folders directly under ``path`` (a listing, no data read)."""
+    if not table_exists(spark, path):
+        return []
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    prefix = f"{column}="
+    out = []
+    for status in fs.listStatus(hpath):
+        name = status.getPath().getName()
+        if status.isDirectory() and name.startswith(prefix):
+            out.append(name[len(prefix):])
+    return out
