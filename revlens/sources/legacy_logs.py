@@ -110,7 +110,7 @@ def read_log_files(spark: SparkSession, path_glob: str) -> DataFrame:
     their numbers; ``source_file`` is the path from the first segment that
     follows ``root``-relative layouts (``<kind>/<seller>/<date>/...``).
     """
-    files = spark.read.option("wholetext", "true").text(path_glob)
+    files = spark.read.text(path_glob, wholetext=True)
     path = F.col("_metadata.file_path")
     parts = F.split(path, "/")
     n = F.size(parts)
