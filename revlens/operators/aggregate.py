@@ -77,18 +77,17 @@ def with_margins(df: DataFrame, keys: Sequence[str], groups: Sequence[str],
     ``group_flag`` rows totalled over all groups.
     """
     keys, groups = list(keys), list(groups)
-    sets = [keys + groups, groups, keys, []]
+    sets = []
+    for s_ in (keys + groups, groups, keys, []):
+        if s_ not in sets:
+            sets.append(s_)
     aggs = [agg_column(n, h) for n, h in values.items()]
-    marks = []
-    if keys:
-        marks.append((F.grouping(keys[0]) == 1).alias(key_flag))
-    else:
-        marks.append(F.lit(False).alias(key_flag))
-    if groups:
-        marks.append((F.grouping(groups[0]) == 1).alias(group_flag))
-    else:
-        marks.append(F.lit(False).alias(group_flag))
-    out = df.groupingSets(sets, *(keys + groups)).agg(*aggs, *marks)
-    if not keys or not groups:
-        out = out.dropDuplicates([key_flag, group_flag, *keys, *groups])
+    marks = [
+        ((F.grouping(keys[0]) == 1) if keys else F.lit(False)).alias(key_flag),
+        ((F.grouping(groups[0]) == 1) if groups else F.lit(False)).alias(group_flag),
+    ]
+    by = keys + groups
+    if not by:
+        return df.agg(*aggs).withColumn(key_flag, F.lit(False)).withColumn(group_flag, F.lit(False))
+    out = df.groupingSets(sets, *by).agg(*aggs, *marks)
     return out

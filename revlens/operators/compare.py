@@ -53,3 +53,30 @@ def segment_vs_all(df: DataFrame, keys: Sequence[str], dim: str, members: Sequen
     tags = F.when(chosen, F.array(F.lit(all_label), own)).otherwise(F.array(F.lit(all_label)))
     tagged = df.withColumn(segment, F.explode(tags))
     return tagged.groupBy(*keys, segment).agg(*[agg_column(n, h) for n, h in values.items()])
+
+
+def with_share_of_total(df: DataFrame, value: str, partition_by: Sequence[str], name: str,
+                        denominator: str | None = None, exclude: Column | None = None) -> DataFrame:
+    """Add ``name`` = ``value`` / total of ``denominator`` per ``partition_by``, via an aggregate and a join.
+
+    Use this form when the partitions are few and large (a share across all
+    keys of a month, or of the whole result): the totals are a small
+    aggregate joined back (broadcast when small), so no single task has to
+    hold a whole partition as a window would.  Partition values match
+    null-safely, so total rows with null keys find their own totals.
+    """
+    den = F.col(denominator or value)
+    if exclude is not None:
+        den = F.when(~exclude, den)
+    tot = f"_total_{name}"
+    if not partition_by:
+        total = df.agg(F.sum(den)).scalar()
+        return df.withColumn(name, F.try_divide(F.col(value), total))
+    totals = df.groupBy(*[F.col(c).alias(f"_p_{c}") for c in partition_by]).agg(F.sum(den).alias(tot))
+    cond = None
+    for c in partition_by:
+        eq = df[c].eqNullSafe(totals[f"_p_{c}"])
+        cond = eq if cond is None else cond & eq
+    out = df.join(totals, cond, "left")
+    return (out.withColumn(name, F.try_divide(F.col(value), F.col(tot)))
+            .drop(tot, *[f"_p_{c}" for c in partition_by]))
