@@ -76,3 +76,68 @@ def list_landing_files(spark: SparkSession, root: str, suffix: str | None = None
     if contains:
         files = files.filter(F.col("path").contains(contains))
     return files
+
+
+def path_columns(df: DataFrame, names: dict[str, int], path: F.Column | None = None) -> DataFrame:
+    """Add columns taken from path segments counted from the end (1 = file name).
+
+    Counting from the end keeps the extraction right wherever the root lies.
+    ``date`` is parsed as a date; other names stay text.
+    """
+    parts = F.split(path if path is not None else F.col("_metadata.file_path"), "/")
+    out = df
+    for name, from_end in names.items():
+        value = F.element_at(parts, -from_end)
+        out = out.withColumn(name, F.to_date(value) if name == "date" else value)
+    return out
+
+
+# Positions from the end of ``<seller_id>/<yyyy-MM-dd>/rtb/auctions/<file>``.
+DAILY_LOG_PATH = {"seller_id": 5, "date": 4, "file_name": 1}
+
+
+def seller_day_grid(sellers: DataFrame, start: F.Column, end: F.Column) -> DataFrame:
+    """Every seller with every day of an inclusive range, generated per seller.
+
+    ``start`` and ``end`` are date columns or scalar subqueries; a reversed
+    range gives no rows for that seller.
+    """
+    days = F.when(start <= end, F.sequence(start, end)).otherwise(F.array().cast("array<date>"))
+    return sellers.select("seller_id", F.explode(days).alias("date"))
+
+
+def scan_mixed_files(spark: SparkSession, paths: Sequence[str], fmt: str = "csv", sep: str = ",",
+                     header: bool = True) -> DataFrame:
+    """Many files read as one table, aligned by column name.
+
+    Parquet files are merged by name with schema merging.  Delimited files are
+    read whole and split, each by its own header line, and the union of all
+    header names becomes the columns (text); a file without a column gets
+    nulls.  Only the distinct header lines reach the driver.
+    """
+    if fmt == "parquet":
+        return spark.read.option("mergeSchema", "true").parquet(*paths)
+    files = spark.read.text(list(paths), wholetext=True)
+    lines = files.select(F.col("_metadata.file_path").alias("source_file"),
+                         F.posexplode(F.split(F.regexp_replace("value", "\r?\n$", ""), "\r?\n", -1))
+                         .alias("i", "line"))
+    pattern = "\\Q" + sep + "\\E"
+    if not header:
+        n = lines.agg(F.max(F.size(F.split("line", pattern, -1)))).first()[0] or 0
+        cols = [f"_c{i}" for i in range(n)]
+        fields = F.split("line", pattern, -1)
+        return lines.select("source_file", (F.col("i") + 1).alias("line_no"),
+                            *[F.try_element_at(fields, F.lit(i + 1)).alias(c) for i, c in enumerate(cols)])
+    heads = lines.filter(F.col("i") == 0).select("source_file", F.split("line", pattern, -1).alias("names"))
+    names = []
+    for (hdr,) in heads.select("names").distinct().collect():
+        for n in hdr:
+            if n not in names:
+                names.append(n)
+    body = lines.filter((F.col("i") > 0) & (F.col("line") != "")).join(heads, "source_file")
+    fields = F.split("line", pattern, -1)
+    cols = []
+    for n in names:
+        pos = F.array_position("names", F.lit(n)).cast("int")
+        cols.append(F.when(pos > 0, F.try_element_at(fields, pos)).alias(n))
+    return body.select("source_file", (F.col("i") + 1).alias("line_no"), *cols)

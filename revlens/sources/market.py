@@ -155,3 +155,23 @@ def scan_market_month(spark: SparkSession, root: str, program_id: str, version:
         *[F.col(c) for c in ["buyer_id", "brand_id", "sales_channel", "device_type", "format",
                              "revenue_resold", "revenue_deal", "impressions_resold"]],
         F.col("_metadata.file_path").alias("source_file"))
+
+
+LABEL_FILE_SCHEMA = "id string, label string"
+
+
+def scan_label_map_files(spark: SparkSession, house_path: str, platform_root: str) -> DataFrame:
+    """Read the label maps from their files: one house map and per-platform, per-dimension maps.
+
+    Maps are headerless ``id,label`` CSV.  Platform maps lie at
+    ``<platform_root>/platform_code=<p>/dimension=<d>/*.csv`` and get both
+    values from partition discovery (kept as text).  The result has the
+    stored label-map columns: map_type, platform_code, dimension, id, label.
+    """
+    house = (spark.read.schema(LABEL_FILE_SCHEMA).csv(house_path)
+             .select(F.lit(HOUSE_PREFIX).alias("map_type"), F.lit(None).cast("string").alias("platform_code"),
+                     F.lit(None).cast("string").alias("dimension"), "id", "label"))
+    platform = (spark.read.schema(LABEL_FILE_SCHEMA + ", platform_code string, dimension string")
+                .option("basePath", platform_root).csv(platform_root)
+                .select(F.lit("platform").alias("map_type"), "platform_code", "dimension", "id", "label"))
+    return house.unionByName(platform)

@@ -112,3 +112,31 @@ def run_product_channels(spark, root: str) -> DataFrame:
 def run_report_recipients(spark, root: str) -> DataFrame:
     from revlens.sources.tables import Tables
     return report_recipients(Tables(spark, root).sellers)
+
+
+REGISTRY_JSON_SCHEMAS = {
+    "sellers": ("seller_id string, seller_name string, tam string, product string, email array<string>, "
+                "custom_filter string, attach_file boolean, send_mail boolean"),
+    "programs": "program_id string, name string, first_version_id int, first_version_date date, pretty_name string",
+    "products": "product string, channel string, pretty_name string",
+}
+
+
+def read_registry(spark, path: str, kind: str) -> DataFrame:
+    """Read a registry stored as a JSON array (one file, several lines) with its declared schema."""
+    return spark.read.schema(REGISTRY_JSON_SCHEMAS[kind]).option("multiLine", "true").json(path)
+
+
+def product_channel_filter(prefixes: list[str], arms: str | list[str] = "all", column: str = "channel"):
+    """Keep channels of the given product prefixes: all eleven arms, the control arm only, or listed arms.
+
+    An empty selection keeps nothing.
+    """
+    if arms == "all":
+        chosen = ARMS
+    elif arms == "control":
+        chosen = [CONTROL_ARM]
+    else:
+        chosen = list(arms)
+    names = [f"{p}_{a}" for p in prefixes for a in chosen]
+    return F.col(column).isin(names) if names else F.lit(False)
