@@ -20,20 +20,26 @@ from revlens.sources.tables import Tables
 from revlens.streaming import ingest as S
 
 
-def _landing(spark, root, chunks):
-    """A table root whose auction rows arrive as ``chunks`` files, newest deliveries first."""
-    out = tempfile.mkdtemp(prefix="landing-", dir="/tmp")
+def _landing(spark, root, chunks, only=None, out=None):
+    """A table root whose auction rows arrive as ``chunks`` files, newest deliveries first.
+
+    ``only`` picks which chunks (by index, oldest first) to write now, so a
+    test can deliver the rest later into the same ``out`` folder.
+    """
+    out = out or tempfile.mkdtemp(prefix="landing-", dir="/tmp")
     t = Tables(spark, root)
     rows = t.auction_rows
     bounds = rows.agg(F.min("loaded_at"), F.max("loaded_at")).first()
     lo, hi = bounds[0], bounds[1]
     step = (hi - lo) / chunks
     for i in reversed(range(chunks)):
+        if only is not None and i not in only:
+            continue
         start, end = lo + step * i, lo + step * (i + 1)
         part = rows.filter((F.col("loaded_at") >= start) & ((F.col("loaded_at") < end) if i < chunks - 1 else F.lit(True)))
         part.coalesce(1).write.mode("append").parquet(f"{out}/auction_rows.parquet")
     for name in ["sellers", "products"]:
-        getattr(t, name).write.parquet(f"{out}/{name}.parquet")
+        getattr(t, name).write.mode("overwrite").parquet(f"{out}/{name}.parquet")
     return out
 
 
@@ -54,13 +60,17 @@ def test_ingest_out_of_order_equals_batch(spark, landing):
 
 def test_ingest_restart_resumes_without_loss_or_duplicates(spark):
     root = data_dir("sf0.001")
-    early = _landing(spark, root, 4)
+    # The newest deliveries land first and the job stops; the older ones land
+    # while it is down, and the restarted job resumes from its checkpoint.
+    landing = _landing(spark, root, 4, only={2, 3})
     work = tempfile.mkdtemp(prefix="ingest-", dir="/tmp")
     table, ckpt = f"{work}/table", f"{work}/checkpoint"
-    # First run sees every file, processed one per batch; a second run on the
-    # same checkpoint finds nothing new and must leave the table unchanged.
-    S.streaming_auction_ingest(spark, early, table=table, checkpoint=ckpt, files_per_trigger=1)
-    again = S.streaming_auction_ingest(spark, early, table=table, checkpoint=ckpt, files_per_trigger=1)
+    S.streaming_auction_ingest(spark, landing, table=table, checkpoint=ckpt, files_per_trigger=1)
+    _landing(spark, root, 4, only={0, 1}, out=landing)
+    resumed = S.streaming_auction_ingest(spark, landing, table=table, checkpoint=ckpt, files_per_trigger=1)
+    assert_same(resumed, duck(root), _curated_sql())
+    # A further restart with nothing new leaves the table as it is.
+    again = S.streaming_auction_ingest(spark, landing, table=table, checkpoint=ckpt, files_per_trigger=1)
     assert_same(again, duck(root), _curated_sql())
 
 
