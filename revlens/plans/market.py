@@ -83,7 +83,7 @@ def curate_market_month(market_rows: DataFrame, programs: DataFrame, label_maps:
     Rows are pre-aggregated by raw ids, labelled, then summed again by label,
     because several ids may share one label.
     """
-    rows = drop_incomplete(month_own_version(market_rows.distinct(), programs))
+    rows = drop_incomplete(month_own_version(market_rows, programs, distinct=True))
     keys = ["program_id", "month", "buyer_id", "brand_id", "sales_channel"]
     pre = rows.groupBy(*keys).agg(*_sums())
     labelled = _rename_labelled(apply_labels(pre, label_dictionary(label_maps),
@@ -106,7 +106,7 @@ def unlabelled_ids(market_rows: DataFrame, label_maps: DataFrame) -> DataFrame:
 
 def brand_share_by_month(market_rows: DataFrame, programs: DataFrame, label_maps: DataFrame) -> DataFrame:
     """Each brand's share of the program-month's resold revenue, from the month's own version."""
-    rows = drop_incomplete(month_own_version(market_rows.distinct(), programs))
+    rows = drop_incomplete(month_own_version(market_rows, programs, distinct=True))
     pre = rows.groupBy("program_id", "month", "brand_id").agg(*_sums("revenue_resold"))
     labelled = apply_labels(pre, label_dictionary(label_maps), {"brand_id": "brand_id"})
     g = (labelled.groupBy("program_id", "month", F.col("brand_id").alias("brand"))

@@ -46,9 +46,16 @@ def usable_labels(label_maps: DataFrame) -> DataFrame:
 
 
 def label_dictionary(label_maps: DataFrame) -> DataFrame:
-    """One label per dimension and qualified id: the smallest label (binary order)."""
-    return (usable_labels(label_maps).groupBy("dimension", "qualified_id")
-            .agg(F.min("label").alias("label"), F.count_distinct("label").alias("n_labels")))
+    """One label per dimension and qualified id: the smallest label (binary order).
+
+    The distinct labels of an id are few, so they are collected as a set (a
+    hash-based aggregate) and the smallest is taken from it, which also gives
+    their count without a separate distinct-count pass.
+    """
+    labels = (usable_labels(label_maps).groupBy("dimension", "qualified_id")
+              .agg(F.collect_set("label").alias("_labels")))
+    return labels.select("dimension", "qualified_id", F.array_min("_labels").alias("label"),
+                         F.size("_labels").cast("bigint").alias("n_labels"))
 
 
 def apply_labels(df: DataFrame, dictionary: DataFrame, columns: dict[str, str] | None = None) -> DataFrame:
@@ -82,11 +89,19 @@ def with_month_version(rows: DataFrame, programs: DataFrame) -> DataFrame:
             .drop("first_version_id", "first_version_date"))
 
 
-def month_own_version(rows: DataFrame, programs: DataFrame) -> DataFrame:
-    """Rows of each month read from that month's own dataset version."""
-    return (with_month_version(rows, programs)
-            .filter(F.col("version") == F.col("month_version"))
-            .drop("month_version"))
+def month_own_version(rows: DataFrame, programs: DataFrame, distinct: bool = False) -> DataFrame:
+    """Rows of each month read from that month's own dataset version.
+
+    With ``distinct`` identical rows count once; the version filter runs
+    first, so restated copies under other versions never reach the shuffle.
+    """
+    cols = rows.columns
+    picked = (with_month_version(rows, programs)
+              .filter(F.col("version") == F.col("month_version"))
+              .drop("month_version"))
+    if distinct:
+        picked = picked.select(*cols).distinct().withColumn("month", month_label("day"))
+    return picked
 
 
 def drop_incomplete(rows: DataFrame) -> DataFrame:
@@ -117,13 +132,18 @@ def newsletter_rows(rows: DataFrame, programs: DataFrame) -> DataFrame:
               .withColumn("want_version", program_version("first_version_id", "first_version_date",
                                                          F.to_date(F.concat("current_month", F.lit("-01")))))
               .select("program_id", "current_month", "base_month", "want_version"))
-    picked = (drop_incomplete(rows.distinct())
+    cols = rows.columns
+    # Select the two months and the version first; only those rows are then
+    # de-duplicated, so the rest of the history never reaches a shuffle.
+    picked = (drop_incomplete(rows)
               .withColumn("month", month_label("day"))
               .join(F.broadcast(wanted), "program_id")
               .filter((F.col("version") == F.col("want_version"))
-                      & F.col("month").isin(F.col("current_month"), F.col("base_month"))))
-    return (picked.withColumn("is_current", F.col("month") == F.col("current_month"))
-            .drop("want_version"))
+                      & F.col("month").isin(F.col("current_month"), F.col("base_month")))
+              .select(*cols, "current_month", "base_month")
+              .distinct())
+    return (picked.withColumn("month", month_label("day"))
+            .withColumn("is_current", F.col("month") == F.col("current_month")))
 
 
 def month_folder_glob(root: str, program_id: str, version: int, month: str) -> str:
