@@ -69,16 +69,18 @@ def pivot_metrics(df: DataFrame, keys: Sequence[str], group: str, group_values:
 
 def with_margins(df: DataFrame, keys: Sequence[str], groups: Sequence[str],
                  values: Mapping[str, str | Column], key_flag: str = "key_total",
-                 group_flag: str = "group_total") -> DataFrame:
+                 group_flag: str = "group_total", by: Sequence[str] = ()) -> DataFrame:
     """Cells plus totals over keys, over groups and the grand total, in one aggregate.
 
     Totals aggregate the underlying rows (so a total ratio is computed later
     from summed inputs).  ``key_flag`` marks rows totalled over all keys and
-    ``group_flag`` rows totalled over all groups.
+    ``group_flag`` rows totalled over all groups.  ``by`` columns (such as the
+    seller or program a report is for) stay in every grouping, so totals
+    never mix two reports.
     """
-    keys, groups = list(keys), list(groups)
+    keys, groups, by = list(keys), list(groups), list(by)
     sets = []
-    for s_ in (keys + groups, groups, keys, []):
+    for s_ in (by + keys + groups, by + groups, by + keys, by):
         if s_ not in sets:
             sets.append(s_)
     aggs = [agg_column(n, h) for n, h in values.items()]
@@ -86,8 +88,10 @@ def with_margins(df: DataFrame, keys: Sequence[str], groups: Sequence[str],
         ((F.grouping(keys[0]) == 1) if keys else F.lit(False)).alias(key_flag),
         ((F.grouping(groups[0]) == 1) if groups else F.lit(False)).alias(group_flag),
     ]
-    by = keys + groups
-    if not by:
+    cols = by + keys + groups
+    if not cols:
         return df.agg(*aggs).withColumn(key_flag, F.lit(False)).withColumn(group_flag, F.lit(False))
-    out = df.groupingSets(sets, *by).agg(*aggs, *marks)
-    return out
+    if not keys and not groups:
+        out = df.groupBy(*by).agg(*aggs)
+        return out.withColumn(key_flag, F.lit(False)).withColumn(group_flag, F.lit(False))
+    return df.groupingSets(sets, *cols).agg(*aggs, *marks)

@@ -38,10 +38,15 @@ def rename_metrics(df: DataFrame, mapping: Mapping[str, str] | None = None, suff
 
 
 def sort_rows(df: DataFrame, by: Sequence[str], ascending: bool | Sequence[bool] = True,
-              tie_keys: Sequence[str] = (), totals_last: Sequence[str] = ()) -> DataFrame:
-    """Sort by ``by`` (nulls last), then by ``tie_keys``; rows flagged in ``totals_last`` go last."""
+              tie_keys: Sequence[str] = (), totals_last: Sequence[str] = (),
+              leading: Sequence[str] = ()) -> DataFrame:
+    """Sort by ``by`` (nulls last), then by ``tie_keys``; rows flagged in ``totals_last`` go last.
+
+    ``leading`` columns (the report a row belongs to) sort before everything.
+    """
     asc = [ascending] * len(by) if isinstance(ascending, bool) else list(ascending)
-    order = [F.col(f).asc() for f in totals_last]
+    order = [F.col(c).asc_nulls_last() for c in leading]
+    order += [F.col(f).asc() for f in totals_last]
     order += [F.col(c).asc_nulls_last() if a else F.col(c).desc_nulls_last() for c, a in zip(by, asc)]
     order += [F.col(k).asc_nulls_last() for k in tie_keys if k not in by]
     return df.orderBy(*order)
@@ -121,8 +126,8 @@ def summarize(df: DataFrame, keys: Sequence[str] = (), groups: Sequence[str] = (
               evolutions: Sequence[tuple[str, object]] = (),
               post_filter: Column | str | None = None, select: Sequence[str] | None = None,
               sort: Sequence[str] | None = None, ascending: bool | Sequence[bool] = True,
-              limit: int | None = -1) -> DataFrame:
-    """Build one report element from rows.
+              limit: int | None = -1, by: Sequence[str] = ()) -> DataFrame:
+    """Build one report element from rows, for every value of ``by`` at once.
 
     ``values`` maps a column to its aggregate (a name such as ``sum`` or a
     Column); ``derived`` adds metrics computed from the aggregates.
@@ -131,29 +136,32 @@ def summarize(df: DataFrame, keys: Sequence[str] = (), groups: Sequence[str] = (
     groups of the same key; the result is ``<metric>_share_of_voice``.
     ``evolutions`` lists ``(metric, base group value)`` giving
     ``<metric>_evolution`` against that group of the first group column.
+    ``by`` columns (a seller, a program) are kept in every grouping, total
+    and window, so one job builds the element of every report.  ``limit``
+    applies to the whole result; per report use ``top_k``.
     """
-    keys, groups = list(keys), list(groups)
+    keys, groups, by = list(keys), list(groups), list(by)
     values = dict(values or {})
     if pre_filter is not None:
         df = df.filter(pre_filter)
     if margins:
-        t = with_margins(df, keys, groups, values, KEY_TOTAL, GROUP_TOTAL)
+        t = with_margins(df, keys, groups, values, KEY_TOTAL, GROUP_TOTAL, by=by)
     else:
         aggs = [agg_column(n, h) for n, h in values.items()]
-        by = keys + groups
-        t = (df.groupBy(*by).agg(*aggs) if by else df.agg(*aggs))
+        cols = by + keys + groups
+        t = (df.groupBy(*cols).agg(*aggs) if cols else df.agg(*aggs))
         t = t.withColumn(KEY_TOTAL, F.lit(False)).withColumn(GROUP_TOTAL, F.lit(False))
     for name, expr in (derived or {}).items():
         t = t.withColumn(name, expr)
     added = []
     for metric, axis, denominator in shares:
         if axis == "keys":
-            part = [GROUP_TOTAL, *groups]
+            part = [*by, GROUP_TOTAL, *groups]
             excl = F.col(KEY_TOTAL)
         elif axis == "groups":
             if not groups:
                 raise ValueError("a share across groups needs group columns")
-            part = [KEY_TOTAL, *keys]
+            part = [*by, KEY_TOTAL, *keys]
             excl = F.col(GROUP_TOTAL)
         else:
             raise ValueError(f"unknown share axis {axis!r}")
@@ -170,12 +178,13 @@ def summarize(df: DataFrame, keys: Sequence[str] = (), groups: Sequence[str] = (
         is_base = (F.col(groups[0]) == F.lit(base)) & ~F.col(GROUP_TOTAL)
         name = f"{metric}_evolution"
         # The all-groups total compares with nothing, so its evolution is null.
-        t = t.withColumn(name, F.when(~F.col(GROUP_TOTAL), evolution(metric, [KEY_TOTAL, *keys], is_base)))
+        t = t.withColumn(name, F.when(~F.col(GROUP_TOTAL), evolution(metric, [*by, KEY_TOTAL, *keys], is_base)))
         added.append(name)
     if post_filter is not None:
         t = t.filter(post_filter)
     outputs = list(select) if select is not None else [*values, *(derived or {}), *added]
-    t = select_outputs(t, [*keys, *groups, KEY_TOTAL, GROUP_TOTAL], outputs)
+    t = select_outputs(t, [*by, *keys, *groups, KEY_TOTAL, GROUP_TOTAL], outputs)
     if sort:
-        t = sort_rows(t, sort, ascending, tie_keys=[*keys, *groups], totals_last=[KEY_TOTAL, GROUP_TOTAL])
+        t = sort_rows(t, sort, ascending, tie_keys=[*keys, *groups], totals_last=[KEY_TOTAL, GROUP_TOTAL],
+                      leading=by)
     return limit_rows(t, limit)

@@ -548,3 +548,46 @@ SELECT f.program_id, nm.month, f.revenue_resold, f.cpm_resold, f.revenue_evoluti
        (SELECT brand FROM b WHERE b.program_id = f.program_id AND rank = 1) AS top_brand,
        (SELECT buyer FROM u WHERE u.program_id = f.program_id AND rank = 1) AS top_buyer
 FROM f JOIN nm USING (program_id) WHERE f.is_total"""
+
+
+# ------------------------------------------------------------ added reports
+
+def brand_month_comparison(market_rows: DataFrame, programs: DataFrame, label_maps: DataFrame) -> DataFrame:
+    """Per program and brand, base- and current-month resold revenue with totals, the brand's
+    evolution and each month's share of the brand's two-month revenue (share across months)."""
+    from revlens.operators.summarize import summarize
+    rows = newsletter_rows(market_rows, programs)
+    pre = rows.groupBy("program_id", "month", "is_current", "brand_id").agg(*_sums("revenue_resold"))
+    labelled = apply_labels(pre, label_dictionary(label_maps), {"brand_id": "brand_id"})
+    base = labelled.select("program_id", F.col("brand_id").alias("brand"), "month",
+                           F.when(F.col("is_current"), F.lit("current")).otherwise(F.lit("base")).alias("period"),
+                           "revenue_resold")
+    t = summarize(base, keys=["brand"], groups=["period"], values={"revenue_resold": "sum"}, margins=True,
+                  shares=[("revenue_resold", "groups", None)],
+                  evolutions=[("revenue_resold", "base")], by=["program_id"])
+    return t.select("program_id", "brand", "period", "key_total", "group_total", "revenue_resold",
+                    F.col("revenue_resold_share_of_voice").alias("share_of_brand"),
+                    F.col("revenue_resold_evolution").alias("evolution"))
+
+
+def run_brand_month_comparison(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return brand_month_comparison(t.market_rows, t.programs, t.label_maps)
+
+
+BRAND_MONTH_COMPARISON_SQL = "WITH " + _DICT_SQL + "," + _NEWSLETTER_SQL + """,
+lab AS (SELECT nr.program_id, coalesce(x.label, nr.brand_id) AS brand,
+               CASE WHEN is_current THEN 'current' ELSE 'base' END AS period, revenue_resold
+        FROM nr LEFT JOIN dict x ON x.dimension = 'brand_id' AND x.qualified_id = nr.brand_id),
+g AS (SELECT program_id, brand, period, grouping(brand) = 1 AS key_total, grouping(period) = 1 AS group_total,
+             sum(revenue_resold) AS revenue_resold
+      FROM lab GROUP BY GROUPING SETS ((program_id, brand, period), (program_id, period),
+                                       (program_id, brand), (program_id))),
+s AS (SELECT *, revenue_resold / nullif(sum(CASE WHEN NOT group_total THEN revenue_resold END)
+                 OVER (PARTITION BY program_id, key_total, brand), 0) AS share_of_brand,
+             max(CASE WHEN period = 'base' AND NOT group_total THEN revenue_resold END)
+                 OVER (PARTITION BY program_id, key_total, brand) AS b
+      FROM g)
+SELECT program_id, brand, period, key_total, group_total, revenue_resold, share_of_brand,
+       CASE WHEN NOT group_total THEN (revenue_resold - b) / nullif(b, 0) END AS evolution
+FROM s"""

@@ -351,3 +351,14 @@ SELECT seller_id, date, """ + _money_sql("R") + """ AS revenue, """ + _money_sql
        """ + _percent_sql("uplift_perc") + """ AS uplift_perc, """ + _money_sql("rpm") + """ AS rpm,
        CASE WHEN Q IS NULL THEN '' ELSE format('{:,.0f}', Q::DOUBLE) END AS ad_requests
 FROM u"""
+
+
+# ------------------------------------------------------------ added reports
+
+def run_uplift_by_site(spark: SparkSession, root: str) -> DataFrame:
+    """Per seller and site, uplift against the same site's control arm and the site's revenue share."""
+    i = UpliftInputs(spark, root, ("site",))
+    return uplift_by_dimension(i.lines, i.arms, "site", with_share=True)
+
+
+UPLIFT_BY_SITE_SQL = UPLIFT_BY_DEVICE_SQL.replace("device", "site")

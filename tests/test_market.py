@@ -49,3 +49,9 @@ def test_approx_distinct_brands_within_bounds(spark, sf001):
         brands, n = exact[(r["program_id"], r["month"])]
         assert r["n_rows"] == n
         assert r["brands"] == brands if brands <= 10 else abs(r["brands"] - brands) <= 0.05 * brands
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_brand_month_comparison(spark, scale):
+    root = data_dir(scale)
+    assert_same(M.run_brand_month_comparison(spark, root), duck(root), M.BRAND_MONTH_COMPARISON_SQL)

@@ -100,3 +100,10 @@ def test_fixture_uplift_values(spark):
     period = U.uplift_summary(lines, sellers, products).collect()[0]
     assert round(period["revenue"], 6) == 216.0025 and round(period["uplift_cur"], 6) == -0.664167
     assert round(period["uplift_perc"], 6) == -0.003065
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_uplift_by_site(spark, scale):
+    from conftest import data_dir
+    root = data_dir(scale)
+    assert_same(U.run_uplift_by_site(spark, root), duck(root), U.UPLIFT_BY_SITE_SQL)
