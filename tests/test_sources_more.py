@@ -95,3 +95,19 @@ def test_market_month_scan_reads_only_its_version(spark, sf001):
     sql = (f"SELECT program_id, version, day, {', '.join(cols)} FROM market_rows WHERE program_id = '{prog}' "
            f"AND version = {int(ver)} AND strftime(day, '%Y-%m') = '{month}'")
     assert_same(got, duck(sf001), sql)
+
+
+def test_headers_normalised_cast_and_currency(spark, sf001):
+    from revlens.sources.catalog import Catalog, cast_semantic_types, currency_of_headers, normalize_headers
+    cat = Catalog(Tables(spark, sf001).column_catalog)
+    base = _tmp()
+    # Made-up export: reordered headers, a bare amount header, an unknown column and bad numbers.
+    with open(f"{base}/x.tsv", "w") as fh:
+        fh.write("Ad requests\tChannels\tEstimated revenue (€)\tAd eCPM\tViewable\n")
+        fh.write("1,234\tad_opt\t2.5\t1.1\t7\n12\tad_bc\tn/a\t0.5\t8\n")
+    raw = spark.read.option("sep", "\t").option("header", "true").csv(f"{base}/x.tsv")
+    assert currency_of_headers(raw.columns, cat) == "€"
+    df = cast_semantic_types(normalize_headers(raw, cat), cat.types)
+    assert df.columns == ["ad_requests", "channel", "estimated_revenue", "ad_e_cpm", "Viewable"]
+    rows = [tuple(r) for r in df.orderBy("channel").collect()]
+    assert rows == [(12, "ad_bc", None, 0.5, "8"), (None, "ad_opt", 2.5, 1.1, "7")]
