@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from revlens.functions.metrics import cpm, safe_div
 from revlens.functions.periods import month_label, month_name, month_start, program_version
-from revlens.operators.compare import share_of_total
+from revlens.operators.compare import with_share_of_total
 from revlens.sources.market import (
     DIMENSIONS, LABELLED_NAMES, REQUIRED_DIMENSIONS, apply_labels, drop_incomplete, label_dictionary,
     month_own_version, newsletter_rows, report_months, usable_labels,
@@ -111,7 +111,8 @@ def brand_share_by_month(market_rows: DataFrame, programs: DataFrame, label_maps
     labelled = apply_labels(pre, label_dictionary(label_maps), {"brand_id": "brand_id"})
     g = (labelled.groupBy("program_id", "month", F.col("brand_id").alias("brand"))
          .agg(*_sums("revenue_resold")))
-    return g.withColumn("share", share_of_total("revenue_resold", ["program_id", "month"]))
+    # Few, large partitions (one per program-month): totals by aggregate and join.
+    return with_share_of_total(g, "revenue_resold", ["program_id", "month"], "share")
 
 
 def approx_distinct_brands(market_rows: DataFrame, programs: DataFrame, rsd: float = 0.01) -> DataFrame:
@@ -200,7 +201,7 @@ def top_by_deal_share(market_rows: DataFrame, programs: DataFrame, label_maps: D
     pre = rows.groupBy("program_id", dim).agg(*_sums("revenue_deal", "revenue_resold"))
     labelled = apply_labels(pre, label_dictionary(label_maps), {dim: dim})
     g = labelled.groupBy("program_id", F.col(dim).alias(name)).agg(*_sums("revenue_deal", "revenue_resold"))
-    g = g.withColumn("deal_share", share_of_total("revenue_deal", ["program_id"], denominator="revenue_resold"))
+    g = with_share_of_total(g, "revenue_deal", ["program_id"], "deal_share", denominator="revenue_resold")
     order = Window.partitionBy("program_id").orderBy(F.col("deal_share").desc_nulls_last(), F.col(name).asc())
     ranked = (g.filter(F.col(name) != F.lit(hidden))
               .withColumn("rank", F.row_number().over(order)))

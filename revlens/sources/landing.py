@@ -141,3 +141,65 @@ def scan_mixed_files(spark: SparkSession, paths: Sequence[str], fmt: str = "csv"
         pos = F.array_position("names", F.lit(n)).cast("int")
         cols.append(F.when(pos > 0, F.try_element_at(fields, pos)).alias(n))
     return body.select("source_file", (F.col("i") + 1).alias("line_no"), *cols)
+
+
+# Marks an empty field while reading, so that "empty" and "absent" differ.
+EMPTY_FIELD = "\u0000"
+
+
+def scan_logs_by_header(spark: SparkSession, files: DataFrame, catalog: DataFrame,
+                        path_names: dict[str, int] | None = None) -> DataFrame:
+    """Headed tab-separated log files read with Spark's splittable CSV reader, aligned by name.
+
+    ``files`` lists ``path`` and the file's ``header`` line (the delivery
+    manifest has both).  Files are grouped by header and each group is one
+    CSV read whose columns are that header's fields in order, so reordered
+    headers never swap values and a large file is split over many tasks.  A
+    sentinel column after the last field catches lines with more fields than
+    the header, which are left out; shorter lines get nulls; blank lines are
+    skipped by the reader.  Fields map to canonical columns through the
+    catalog (unknown ones are dropped), numbers that are not plain decimals
+    become null, the currency comes from the revenue header, and seller and
+    day come from the path.  Only the distinct headers and their path lists
+    reach the driver.
+    """
+    from revlens.sources.catalog import Catalog
+    from revlens.sources.legacy_logs import AMOUNT_PATTERN, CANONICAL, INTEGER_PATTERN, REVENUE_HEADER_PREFIX
+
+    cat = Catalog(catalog)
+    groups = (files.filter(F.col("header").isNotNull())
+              .groupBy("header").agg(F.collect_list("path").alias("paths")).collect())
+    kinds = dict(CANONICAL)
+    frames = []
+    for g in groups:
+        fields = g["header"].split("\t")
+        names = [f"_f{i}" for i in range(len(fields))] + ["_extra"]
+        schema = ", ".join(f"{n} string" for n in names)
+        df = (spark.read.schema(schema).option("sep", "\t").option("header", "true")
+              .option("mode", "PERMISSIVE").option("emptyValue", EMPTY_FIELD).option("quote", "\u0001")
+              .csv(g["paths"]))
+        df = df.filter(F.col("_extra").isNull())
+        cols, taken = [], set()
+        for i, field in enumerate(fields):
+            name = cat.canonical(field)
+            if name in kinds and name not in taken:
+                taken.add(name)
+                raw = F.when(F.col(f"_f{i}") != EMPTY_FIELD, F.col(f"_f{i}"))
+                if kinds[name] == "int":
+                    raw = F.when(raw.rlike(INTEGER_PATTERN), raw.cast("bigint"))
+                elif kinds[name] == "amount":
+                    raw = F.when(raw.rlike(AMOUNT_PATTERN), raw.cast("double"))
+                cols.append(raw.alias(name))
+        rev = next((f for f in fields if f.startswith(REVENUE_HEADER_PREFIX) and f.endswith(")")), None)
+        currency = F.lit(rev[len(REVENUE_HEADER_PREFIX):-1] if rev else None).cast("string")
+        df = df.select(F.col("_metadata.file_path").alias("path"), *cols, currency.alias("currency"))
+        frames.append(path_columns(df, path_names or DAILY_LOG_PATH, F.col("path")))
+    if not frames:
+        cols = ", ".join(f"{n} {'bigint' if k == 'int' else 'double' if k == 'amount' else 'string'}"
+                         for n, k in CANONICAL)
+        return spark.createDataFrame([], f"path string, {cols}, currency string, seller_id string, "
+                                         "date date, file_name string")
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f, allowMissingColumns=True)
+    return out

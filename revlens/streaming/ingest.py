@@ -47,12 +47,15 @@ STORED_SCHEMA = (
     "source_file string, line_no int, delivery_id bigint, loaded_at timestamp, seller_id string, date date")
 
 
+# Files per micro-batch: bounds the seller-days one merge touches.
+FILES_PER_TRIGGER = 1000
+
+
 def stream_source(spark: SparkSession, root: str, name: str = "auction_rows",
                   files_per_trigger: int | None = None) -> DataFrame:
     """A file stream over a stored table, read with its declared schema."""
     reader = spark.readStream.schema(SCHEMAS[name])
-    if files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
+    reader = reader.option("maxFilesPerTrigger", files_per_trigger or FILES_PER_TRIGGER)
     # A glob lets the source watch a single-file table as well as a folder of deliveries.
     return reader.parquet(table_path(root, name) + "*")
 
