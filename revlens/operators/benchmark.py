@@ -1,6 +1,6 @@
 """Measured-versus-control aggregation: the core of every uplift report.
 
-The reference point ("benchmark") of a seller is its control arm.  For any
+The baseline ("benchmark") of a seller is its control arm.  For any
 grouping keys, the measured population is every arm of the seller's product
 (control included) and the control population is the control arm alone.
 

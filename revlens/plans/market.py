@@ -336,7 +336,7 @@ def run_market_newsletter_tables(spark: SparkSession, root: str) -> DataFrame:
     return newsletter_summary(figures, brands, buyers, report_months(t.market_rows))
 
 
-# ------------------------------------------------------------ reference SQL
+# ------------------------------------------------------------ checking SQL
 # DuckDB statements of what each report returns, over views named after the
 # tables.  Tests compare the Spark reports with them.
 

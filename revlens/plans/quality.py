@@ -196,7 +196,7 @@ def run_curate_auction_log(spark: SparkSession, root: str) -> DataFrame:
     return curate_auction_log(Tables(spark, root).auction_rows)
 
 
-# ------------------------------------------------------------ reference SQL
+# ------------------------------------------------------------ checking SQL
 # DuckDB statements of what each view returns, over views named after the
 # tables.  Tests compare the Spark jobs with them.
 

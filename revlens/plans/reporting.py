@@ -348,7 +348,7 @@ def run_approx_rpm_quantiles(spark: SparkSession, root: str) -> DataFrame:
                                        "estimated_revenue"))
 
 
-# ------------------------------------------------------------ reference SQL
+# ------------------------------------------------------------ checking SQL
 # DuckDB statements of what each report returns, over views named after the
 # tables.  Tests compare the Spark reports with them.
 

@@ -86,7 +86,7 @@ def curate_auction_log(rows: DataFrame) -> DataFrame:
     return current_clean_lines(rows, needed).select(*CURATED_COLUMNS)
 
 
-# Reference SQL (DuckDB) of the current, clean lines, as common table
+# Checking SQL (DuckDB) of the current, clean lines, as common table
 # expressions ``latest``, ``cur`` and ``lines`` over a view ``auction_rows``;
 # the report checks build on it.
 CURRENT_LINES_SQL = """

@@ -63,7 +63,7 @@ def registered(df: DataFrame, sellers: DataFrame) -> DataFrame:
     return df.join(sellers.select("seller_id"), "seller_id", "left_semi")
 
 
-# Reference SQL (DuckDB): registered sellers with their channel prefix
+# Checking SQL (DuckDB): registered sellers with their channel prefix
 # (``reg``) and their eleven arms (``arms``), as common table expressions.
 SELLER_ARMS_SQL = """
 reg AS (

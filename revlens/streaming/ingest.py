@@ -242,7 +242,7 @@ def run_delivery_volume_hourly(spark: SparkSession, root: str) -> DataFrame:
 
 
 
-# Reference SQL (DuckDB): final tables of the streams over ``auction_rows``.
+# Checking SQL (DuckDB): final tables of the streams over ``auction_rows``.
 STREAMING_AUCTION_INGEST_SQL = ("SELECT " + ", ".join(STREAM_COLUMNS) + " FROM ("
                                 + CURATED_AUCTION_LOG_SQL + ")")
 UPLIFT_DAILY_UPSERT_SQL = "SELECT " + ", ".join(UPLIFT_COLUMNS) + " FROM (" + UPLIFT_DAILY_SQL + ")"
