@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from revlens.functions.periods import whole_hours_between
-from revlens.sources.auction_log import current_rows, latest_deliveries
+from revlens.sources.auction_log import latest_deliveries
 from revlens.sources.legacy_logs import parse_log_lines, rejected_log_lines, split_tabs
 from revlens.sources.tables import Tables
 

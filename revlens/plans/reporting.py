@@ -13,7 +13,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from revlens.functions.metrics import cpm, fill_rate, rpm, safe_div
+from revlens.functions.metrics import cpm, fill_rate, rpm
 from revlens.functions.periods import iso_week_start, month_label
 from revlens.operators.compare import segment_vs_all, share_of_total
 from revlens.operators.filters import include_exclude, member_filter, stored_filter_condition

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from conftest import data_dir
 from revlens.functions.metrics import derived
 from revlens.operators.aggregate import with_margins
-from revlens.operators.benchmark import channel_rollup, measured_vs_control
+from revlens.operators.benchmark import channel_rollup
 from revlens.operators.summarize import benchmark_join
 from revlens.plans import market as M
 from revlens.plans import reporting as R
