@@ -157,10 +157,26 @@ def _channel_month_sums(rows: DataFrame, label_maps: DataFrame) -> DataFrame:
     return labelled.groupBy("program_id", "month", "is_current", "sales_channel").agg(*_sums())
 
 
+def newsletter_cube(market_rows: DataFrame, programs: DataFrame) -> DataFrame:
+    """Newsletter rows summed by program, month and the three raw dimension ids.
+
+    Every newsletter table is a roll-up of this small table, so a job writing
+    several of them computes it once (and may checkpoint it).
+    """
+    rows = newsletter_rows(market_rows, programs)
+    return rows.groupBy("program_id", "month", "is_current", "current_month", "sales_channel", "brand_id",
+                        "buyer_id").agg(*_sums())
+
+
 def market_figures(market_rows: DataFrame, programs: DataFrame, label_maps: DataFrame) -> DataFrame:
     """Per program and current-month sales channel (plus a total row): revenue, CPM,
     evolution against the base month and revenue share."""
-    cells = _channel_month_sums(newsletter_rows(market_rows, programs), label_maps)
+    return figures_from_rows(newsletter_rows(market_rows, programs), label_maps)
+
+
+def figures_from_rows(rows: DataFrame, label_maps: DataFrame) -> DataFrame:
+    """Market figures from newsletter rows (or from ``newsletter_cube``)."""
+    cells = _channel_month_sums(rows, label_maps)
     sets = cells.groupingSets([["program_id", "is_current", "sales_channel"], ["program_id", "is_current"]],
                               "program_id", "is_current", "sales_channel")
     totals = sets.agg(*_sums(), (F.grouping("sales_channel") == 1).alias("is_total"))
@@ -196,8 +212,14 @@ def top_by_deal_share(market_rows: DataFrame, programs: DataFrame, label_maps: D
     """Per program, the ``k`` members of ``dim`` with the largest deal revenue as a share
     of the current month's resold revenue.  The member labelled ``hidden`` is never
     listed but stays in the denominator."""
+    return top_from_rows(newsletter_rows(market_rows, programs), label_maps, dim, k, hidden)
+
+
+def top_from_rows(rows: DataFrame, label_maps: DataFrame, dim: str, k: int = 5,
+                  hidden: str = "Unknown") -> DataFrame:
+    """The top-k deal-share table from newsletter rows (or from ``newsletter_cube``)."""
     name = LABELLED_NAMES[dim]
-    rows = newsletter_rows(market_rows, programs).filter("is_current")
+    rows = rows.filter("is_current")
     pre = rows.groupBy("program_id", dim).agg(*_sums("revenue_deal", "revenue_resold"))
     labelled = apply_labels(pre, label_dictionary(label_maps), {dim: dim})
     g = labelled.groupBy("program_id", F.col(dim).alias(name)).agg(*_sums("revenue_deal", "revenue_resold"))

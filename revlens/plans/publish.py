@@ -11,10 +11,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from revlens.plans.market import curate_market_month, market_figures, top_by_deal_share
+from revlens.plans.market import curate_market_month, figures_from_rows, newsletter_cube, top_from_rows
 from revlens.plans.quality import hold_back_failed, validate_auction_files
-from revlens.plans.uplift import UPLIFT_COLUMNS, report_tables, uplift_summary
-from revlens.sinks.writers import existing_partitions, write_partitions, write_with_empty_partitions
+from revlens.functions.metrics import derived
+from revlens.operators.benchmark import channel_rollup, measured_vs_control
+from revlens.plans.uplift import DAILY_METRICS, UPLIFT_COLUMNS
+from revlens.sinks.writers import existing_partitions, stable, write_partitions, write_with_empty_partitions
+from revlens.sources.registry import name_or_id, product_channels, seller_registry
 from revlens.sources.auction_log import curate_auction_log, current_clean_lines
 from revlens.sources.market import report_months
 from revlens.sources.tables import Tables
@@ -52,15 +55,18 @@ def publish_newsletter_tables(spark: SparkSession, root: str, out: str) -> None:
     """Write figures, top brands and top buyers per program and current month.
 
     Every registered program's current month gets all three tables, empty
-    ones included, and a rerun overwrites only those program-months.
+    ones included, and a rerun overwrites only those program-months.  The
+    three tables are roll-ups of one small checkpointed cube, so the market
+    rows are read once.
     """
     t = Tables(spark, root)
     months = report_months(t.market_rows).select("program_id", F.col("current_month").alias("month"))
     expected = t.programs.select("program_id").join(months, "program_id")
+    cube = stable(newsletter_cube(t.market_rows, t.programs))
     tables = {
-        "figures": market_figures(t.market_rows, t.programs, t.label_maps),
-        "top_brands": top_by_deal_share(t.market_rows, t.programs, t.label_maps, "brand_id"),
-        "top_buyers": top_by_deal_share(t.market_rows, t.programs, t.label_maps, "buyer_id"),
+        "figures": figures_from_rows(cube, t.label_maps),
+        "top_brands": top_from_rows(cube, t.label_maps, "brand_id"),
+        "top_buyers": top_from_rows(cube, t.label_maps, "buyer_id"),
     }
     for name, df in tables.items():
         with_month = df.join(months, "program_id")
@@ -82,9 +88,18 @@ def publish_seller_reports(spark: SparkSession, root: str, out: str, resume: boo
             existing_partitions(spark, summary_dir, "seller_id"))
         if done:
             sellers = sellers.filter(~F.col("seller_id").isin(sorted(done)))
+    # Both tables are roll-ups of one checkpointed per-channel daily aggregate,
+    # so the log is read and de-duplicated once.
     lines = current_clean_lines(t.auction_rows, UPLIFT_COLUMNS)
-    daily = report_tables(lines, sellers, t.products)
-    summary = uplift_summary(lines, sellers, t.products)
+    rollup = stable(channel_rollup(lines, ["date"]))
+    arms = product_channels(sellers, t.products)
+    names = sellers.select("seller_id", name_or_id().alias("seller_name"))
+    per_day = measured_vs_control(rollup, arms, ["date"]).filter("has_control")
+    daily = (per_day.join(names, "seller_id")
+             .select("seller_id", "seller_name", "date", "revenue", *[derived(m) for m in DAILY_METRICS]))
+    period = measured_vs_control(rollup.drop("date"), arms, [])
+    summary = (period.join(seller_registry(sellers, t.products).select("seller_id", "product"), "seller_id")
+               .select("seller_id", "product", "revenue", derived("uplift_cur"), derived("uplift_perc")))
     expected = sellers.select("seller_id")
     write_with_empty_partitions(daily, daily_dir, ["seller_id"], expected)
     write_with_empty_partitions(summary, summary_dir, ["seller_id"], expected)

@@ -37,6 +37,14 @@ class UpliftInputs:
         self.lines = current_clean_lines(t.auction_rows, UPLIFT_COLUMNS + tuple(extra_columns))
         self.arms = product_channels(self.sellers, self.products)
 
+    @classmethod
+    def from_lines(cls, lines: DataFrame, sellers: DataFrame, products: DataFrame) -> "UpliftInputs":
+        """Inputs from lines already current and clean, such as the published curated table."""
+        self = cls.__new__(cls)
+        self.sellers, self.products, self.lines = sellers, products, lines
+        self.arms = product_channels(sellers, products)
+        return self
+
 
 # ---------------------------------------------------------------- DataFrame level
 

@@ -110,3 +110,20 @@ CURATED_AUCTION_LOG_SQL = "WITH " + CURRENT_LINES_SQL + """
 SELECT seller_id, date, channel, site, device, country, buyer, ad_requests, imps, ad_e_cpm,
        revenue, currency, source_file, line_no, delivery_id
 FROM lines"""
+
+
+# Stored schema of the published curated table (partition columns last).
+CURATED_SCHEMA = (
+    "channel string, site string, device string, country string, buyer string, ad_requests bigint, "
+    "imps bigint, ad_e_cpm double, revenue double, currency string, source_file string, line_no int, "
+    "delivery_id bigint, seller_id string, date date")
+
+
+def read_curated_lines(spark, path: str) -> DataFrame:
+    """Current clean lines from the published curated table.
+
+    Reports run from it skip the per-delivery selection and the removal of
+    replays, which the publishing job did once; filters on seller and day
+    prune its partition folders.
+    """
+    return spark.read.schema(CURATED_SCHEMA).option("basePath", path).parquet(path)

@@ -72,3 +72,44 @@ def test_market_months_partitions(spark, sf001):
                              "revenue_deal double, impressions_resold bigint, program_id string, month string"
                              ).parquet(out)
     assert back.count() == M.run_curate_market_month(spark, sf001).count()
+
+
+def test_seller_report_tables_equal_the_queries(spark, sf001):
+    out = _fresh()
+    P.publish_seller_reports(spark, sf001, out)
+    daily = spark.read.schema("seller_name string, date date, revenue double, baseline_revenue double, "
+                              "uplift_cur double, uplift_perc double, rpm double, rpm_bc double, cpm double, "
+                              "cpm_bc double, fill_rate double, fill_rate_bc double, seller_id string"
+                              ).parquet(out + "/daily")
+    cols = U.run_all_sellers_report_tables(spark, sf001).columns
+    assert_same(daily.select(*cols), duck(sf001), U.ALL_SELLERS_REPORT_TABLES_SQL)
+    summary = spark.read.schema("product string, revenue double, uplift_cur double, uplift_perc double, "
+                                "seller_id string").parquet(out + "/summary")
+    mailed = ("SELECT * FROM (" + U.UPLIFT_SUMMARY_SQL + ") WHERE seller_id IN "
+              "(SELECT seller_id FROM sellers WHERE coalesce(send_mail, true))")
+    assert_same(summary.select("seller_id", "product", "revenue", "uplift_cur", "uplift_perc"), duck(sf001), mailed)
+
+
+def test_newsletter_tables_equal_the_queries(spark, sf001):
+    out = _fresh()
+    P.publish_newsletter_tables(spark, sf001, out)
+    figures = spark.read.schema("sales_channel string, is_total boolean, revenue_resold double, cpm_resold double, "
+                                "revenue_evolution double, imps_evolution double, cpm_evolution double, "
+                                "deal_evolution double, share double, program_id string, month string"
+                                ).parquet(out + "/figures")
+    cols = M.run_market_figures(spark, sf001).columns
+    assert_same(figures.select(*cols), duck(sf001), M.MARKET_FIGURES_SQL)
+    brands = spark.read.schema("rank int, brand string, revenue_deal double, deal_share double, program_id string, "
+                               "month string").parquet(out + "/top_brands")
+    assert_same(brands.select("program_id", "rank", "brand", "revenue_deal", "deal_share"), duck(sf001),
+                M.TOP_BRANDS_BY_DEAL_SHARE_SQL)
+
+
+def test_reports_from_the_published_curated_table(spark, sf001):
+    from revlens.sources.auction_log import read_curated_lines
+    from revlens.sources.tables import Tables
+    out = _fresh() + "/curated"
+    P.publish_curated_auction_log(spark, sf001, out, hold_back=False)
+    t = Tables(spark, sf001)
+    i = U.UpliftInputs.from_lines(read_curated_lines(spark, out), t.sellers, t.products)
+    assert_same(U.uplift_daily(i.lines, i.arms), duck(sf001), U.UPLIFT_DAILY_SQL)
