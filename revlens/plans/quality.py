@@ -12,14 +12,13 @@ from pyspark.sql import functions as F
 
 from revlens.functions.periods import whole_hours_between
 from revlens.sources.auction_log import latest_deliveries
-from revlens.sources.legacy_logs import parse_log_lines, rejected_log_lines, split_tabs
+from revlens.sources.landing import SUCCESS_MARKER
+from revlens.sources.legacy_logs import REVENUE_HEADER_PREFIX, parse_log_lines, rejected_log_lines, split_tabs
 from revlens.sources.tables import Tables
 
-SUCCESS_MARKER = "_SUCCESS"
 # Canonical channel after trim and lower case: product prefix and arm.
 CANONICAL_CHANNEL = r"^(ad|ada|adg)_(opt|ex[0-8]|bc)$"
 LATE_HOURS = 48
-REVENUE_HEADER_PREFIX = "Estimated revenue ("
 
 
 def data_objects(files: DataFrame) -> DataFrame:

@@ -18,8 +18,13 @@ from revlens.session import shared_dir
 
 
 def write_partitions(df: DataFrame, path: str, partition_by: Sequence[str], fmt: str = "parquet") -> None:
-    """Replace the partitions of ``path`` that ``df`` holds rows for."""
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    """Replace the partitions of ``path`` that ``df`` holds rows for.
+
+    Rows are rebalanced on the partition columns first, so each partition is
+    written by one task (one file instead of one per task) while adaptive
+    execution splits a partition too large for one task.
+    """
+    (df.hint("rebalance", *partition_by).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*partition_by).format(fmt).save(path))
 
 

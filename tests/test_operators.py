@@ -16,6 +16,7 @@ from revlens.sources.tables import SCHEMAS
 
 @pytest.fixture(scope="module")
 def rows(spark):
+    # Made-up log rows with a null device, a null country and an excluded country.
     return spark.createDataFrame(
         [("s1", "Mobile", "FR", 10.0, 100), ("s1", "Desktop", "DE", 5.0, 50), ("s1", "Mobile", "DE", 1.0, 10),
          ("s2", "Tablet", None, 2.0, 20), ("s2", None, "XX", 4.0, 40)],
@@ -54,6 +55,7 @@ def test_member_and_include_exclude_filters(rows):
 
 
 def test_labelling_cases(spark):
+    # Made-up label maps: house and platform ids, a duplicate key, a blank and a padded label.
     maps = spark.createDataFrame(
         [("house", None, None, "1", "A"), ("platform", "p1", "brand_id", "1", "B"),
          ("platform", "p2", "brand_id", "1", "C"), ("platform", "p1", "buyer_id", "9", "X"),

@@ -69,7 +69,10 @@ def test_money_and_percent_formats(spark):
 
 
 def test_fixture_uplift_values(spark):
-    """A hand-computed seller: repair below 60, zero control denominators, days without control."""
+    """A hand-computed seller: repair below 60, zero control denominators, days without control.
+
+    The rows are made up for the test.
+    """
     from revlens.functions.metrics import repaired_revenue
     from pyspark.sql import functions as F
     rows = [
