@@ -132,9 +132,8 @@ UPLIFT_SCHEMA = ("seller_id string, revenue double, uplift_cur double, uplift_pe
                  "cpm double, date date")
 
 
-def recompute_uplift(lines: DataFrame, touched: DataFrame, arms: DataFrame) -> DataFrame:
-    """Daily uplift of the touched seller-days only, from the stored current lines."""
-    scope = lines.join(F.broadcast(touched), PARTITIONS, "left_semi")
+def recompute_uplift(scope: DataFrame, arms: DataFrame) -> DataFrame:
+    """Daily uplift of the given current lines (the touched seller-days' partitions)."""
     t = uplift_table(scope, arms, ["date"])
     return t.select("seller_id", "date", "revenue", derived("uplift_cur"), derived("uplift_perc"),
                     derived("rpm"), derived("cpm"))
@@ -173,8 +172,8 @@ def uplift_daily_upsert(spark: SparkSession, root: str, lines_table: str | None
     checkpoint = checkpoint or scratch_path(spark, "uplift-daily-checkpoint")
 
     def refresh(touched: DataFrame, batch_id: int) -> None:
-        lines = read_current_lines(spark, lines_table)
-        merge_uplift(recompute_uplift(lines, touched, arms), touched, uplift_path)
+        scope = touched_partitions(spark, lines_table, touched, STORED_SCHEMA)
+        merge_uplift(recompute_uplift(scope, arms), touched, uplift_path)
 
     run_ingest(spark, stream_source(spark, root, files_per_trigger=files_per_trigger), lines_table,
                checkpoint, on_batch=refresh)
