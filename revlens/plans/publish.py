@@ -51,6 +51,20 @@ def publish_market_months(spark: SparkSession, root: str, out: str) -> DataFrame
     return monthly
 
 
+def publish_market_months_from_landing(spark: SparkSession, landing_root: str, root: str, months: list[str],
+                                       out: str) -> DataFrame:
+    """Write the labelled monthly rollup of the given months, reading each month's own version folder only.
+
+    A rerun for some months replaces only those program-month partitions.
+    """
+    from revlens.sources.market import scan_market_months
+    t = Tables(spark, root)
+    rows = scan_market_months(spark, landing_root, t.programs, months)
+    monthly = curate_market_month(rows, t.programs, t.label_maps)
+    write_partitions(monthly, out, ["program_id", "month"])
+    return monthly
+
+
 def publish_newsletter_tables(spark: SparkSession, root: str, out: str) -> None:
     """Write figures, top brands and top buyers per program and current month.
 

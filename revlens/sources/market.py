@@ -195,3 +195,50 @@ def scan_label_map_files(spark: SparkSession, house_path: str, platform_root: st
                 .option("basePath", platform_root).csv(platform_root)
                 .select(F.lit("platform").alias("map_type"), "platform_code", "dimension", "id", "label"))
     return house.unionByName(platform)
+
+
+def month_versions(programs: DataFrame, months: list[str]) -> list[tuple[str, int, str]]:
+    """(program, version, month) for every program and requested 'yyyy-MM' month.
+
+    Programs are a fixed registry of a few rows, read to the driver.
+    """
+    out = []
+    for p in programs.select("program_id", "first_version_id", "first_version_date").collect():
+        first = p["first_version_date"]
+        for m in months:
+            y, mo = (int(x) for x in m.split("-"))
+            out.append((p["program_id"], p["first_version_id"] + 12 * (y - first.year) + mo - first.month, m))
+    return out
+
+
+def scan_market_months(spark: SparkSession, root: str, programs: DataFrame, months: list[str]) -> DataFrame:
+    """Read, for each program and month, only the folders of the version that month must read.
+
+    All months are one read over the matching folder globs; a program-month
+    with no folder contributes no rows.  Only the folder listing runs on the
+    driver.
+    """
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    globs = []
+    for program_id, version, month in month_versions(programs, months):
+        g = month_folder_glob(root, program_id, version, month)
+        path = jvm.org.apache.hadoop.fs.Path(g)
+        found = path.getFileSystem(conf).globStatus(path)
+        if found is not None and len(found) > 0:
+            globs.append(g)
+    if not globs:
+        from revlens.sources.tables import SCHEMAS
+        return spark.createDataFrame([], SCHEMAS["market_rows"])
+    df = spark.read.schema(MARKET_FILE_SCHEMA).parquet(*globs)
+    parts = F.split(F.col("_metadata.file_path"), "/")
+    n = F.size(parts)
+    day = F.to_date(F.concat_ws("-", F.element_at(parts, n - 4), F.element_at(parts, n - 3),
+                                F.element_at(parts, n - 2)))
+    return df.select(
+        F.element_at(parts, n - 6).alias("program_id"),
+        F.element_at(parts, n - 5).cast("int").alias("version"),
+        day.alias("day"),
+        *[F.col(c) for c in ["buyer_id", "brand_id", "sales_channel", "device_type", "format",
+                             "revenue_resold", "revenue_deal", "impressions_resold"]],
+        F.col("_metadata.file_path").alias("source_file"))

@@ -113,3 +113,23 @@ def test_reports_from_the_published_curated_table(spark, sf001):
     t = Tables(spark, sf001)
     i = U.UpliftInputs.from_lines(read_curated_lines(spark, out), t.sellers, t.products)
     assert_same(U.uplift_daily(i.lines, i.arms), duck(sf001), U.UPLIFT_DAILY_SQL)
+
+
+def test_market_months_from_landing_read_only_their_versions(spark, sf001):
+    import pyarrow as pa
+    import pyarrow.parquet as pq
+    from revlens.sources.tables import Tables
+    landing = _fresh()
+    rows = Tables(spark, sf001).market_rows.toPandas()
+    cols = ["buyer_id", "brand_id", "sales_channel", "device_type", "format", "revenue_resold",
+            "revenue_deal", "impressions_resold"]
+    for (prog, ver, day), part in rows.groupby(["program_id", "version", "day"]):
+        folder = f"{landing}/{prog}/{ver:02d}/{day:%Y/%m/%d}/market_watch_metrics"
+        os.makedirs(folder, exist_ok=True)
+        pq.write_table(pa.Table.from_pandas(part[cols], preserve_index=False), f"{folder}/part-0.parquet")
+    months = sorted({f"{d:%Y-%m}" for d in rows["day"]})
+    out = _fresh() + "/monthly"
+    got = P.publish_market_months_from_landing(spark, landing, sf001, months, out)
+    want = M.run_curate_market_month(spark, sf001)
+    assert_same(got, duck(sf001), M.CURATE_MARKET_MONTH_SQL)
+    assert got.count() == want.count()
