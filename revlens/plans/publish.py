@@ -19,6 +19,7 @@ from revlens.plans.uplift import DAILY_METRICS, UPLIFT_COLUMNS
 from revlens.sinks.writers import existing_partitions, stable, write_partitions, write_with_empty_partitions
 from revlens.sources.registry import name_or_id, product_channels, seller_registry
 from revlens.sources.auction_log import curate_auction_log, current_clean_lines
+from revlens.sources.legacy_logs import parse_log_lines, rejected_log_lines
 from revlens.sources.market import report_months
 from revlens.sources.tables import Tables
 
@@ -43,6 +44,20 @@ def publish_curated_auction_log(spark: SparkSession, root: str, out: str, valida
     return curated
 
 
+def publish_legacy_logs(spark: SparkSession, root: str, out: str, quarantine_out: str) -> DataFrame:
+    """Write the parsed legacy log rows by seller and day, and the rejected lines to a quarantine table.
+
+    Unknown header columns never reach the canonical table; rejected lines
+    keep their raw text and reason so they can be inspected or replayed.
+    """
+    t = Tables(spark, root)
+    parsed = parse_log_lines(t.log_lines, t.column_catalog)
+    write_partitions(parsed, out, ["seller_id", "date"])
+    rejected = rejected_log_lines(t.log_lines).withColumn("seller_id", F.split("source_file", "/")[1])
+    write_partitions(rejected, quarantine_out, ["seller_id"])
+    return parsed
+
+
 def publish_market_months(spark: SparkSession, root: str, out: str) -> DataFrame:
     """Write the labelled monthly market rollup partitioned by program and month."""
     t = Tables(spark, root)

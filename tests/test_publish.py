@@ -133,3 +133,18 @@ def test_market_months_from_landing_read_only_their_versions(spark, sf001):
     want = M.run_curate_market_month(spark, sf001)
     assert_same(got, duck(sf001), M.CURATE_MARKET_MONTH_SQL)
     assert got.count() == want.count()
+
+
+def test_legacy_logs_and_quarantine_written(spark, sf001):
+    from revlens.plans import quality as Q
+    base = _fresh()
+    P.publish_legacy_logs(spark, sf001, base + "/parsed", base + "/quarantine")
+    parsed = spark.read.schema(
+        "source_file string, line_no int, channel string, ad_requests bigint, imps bigint, ad_e_cpm double, "
+        "estimated_revenue double, site string, device string, country string, buyer string, currency string, "
+        "seller_id string, date date").parquet(base + "/parsed")
+    cols = Q.run_parse_legacy_logs(spark, sf001).columns
+    assert_same(parsed.select(*cols), duck(sf001), Q.PARSE_LEGACY_LOGS_SQL)
+    rejected = spark.read.schema("source_file string, line_no int, reason string, field_count int, "
+                                 "header_count int, line string, seller_id string").parquet(base + "/quarantine")
+    assert_same(rejected.drop("seller_id"), duck(sf001), Q.QUARANTINE_BAD_LINES_SQL)
