@@ -26,6 +26,16 @@ def data_objects(files: DataFrame) -> DataFrame:
     return files.filter(F.col("file_name") != SUCCESS_MARKER)
 
 
+def coverage_summary(coverage: DataFrame) -> DataFrame:
+    """Per seller: days with a log present, empty or missing over the span, and the share present."""
+    counts = [F.count(F.when(F.col("status") == s, F.lit(1))).alias(f"days_{s}")
+              for s in ("present", "empty", "missing")]
+    g = coverage.groupBy("seller_id").agg(*counts, F.count(F.lit(1)).alias("days"),
+                                          F.min(F.when(F.col("status") != "present", F.col("date")))
+                                          .alias("first_gap"))
+    return g.withColumn("present_share", F.try_divide(F.col("days_present"), F.col("days")))
+
+
 def file_inventory(files: DataFrame) -> DataFrame:
     """One row per data-file path with its latest delivery's size and its delivery count."""
     latest = F.max_by(F.struct("size_bytes", "delivery_id", "delivered_at"),
@@ -160,6 +170,11 @@ def run_partition_coverage(spark: SparkSession, root: str) -> DataFrame:
     return partition_coverage(t.sellers, t.auction_files)
 
 
+def run_seller_day_coverage_summary(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return coverage_summary(partition_coverage(t.sellers, t.auction_files))
+
+
 def run_header_audit(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     return header_audit(t.auction_files, t.column_catalog)
@@ -216,6 +231,15 @@ SELECT s.seller_id, d.date,
        coalesce(o.n, 0) AS n_objects
 FROM sellers s CROSS JOIN days d LEFT JOIN o ON o.seller_id = s.seller_id AND o.date = d.date"""
 
+SELLER_DAY_COVERAGE_SUMMARY_SQL = """
+WITH c AS (""" + PARTITION_COVERAGE_SQL + """)
+SELECT seller_id, count(*) FILTER (WHERE status = 'present') AS days_present,
+       count(*) FILTER (WHERE status = 'empty') AS days_empty,
+       count(*) FILTER (WHERE status = 'missing') AS days_missing, count(*) AS days,
+       min(date) FILTER (WHERE status <> 'present') AS first_gap,
+       count(*) FILTER (WHERE status = 'present') / count(*) AS present_share
+FROM c GROUP BY seller_id"""
+
 HEADER_AUDIT_SQL = """
 WITH known AS (SELECT DISTINCT unnest(ext_names) AS f FROM column_catalog),
 h AS (SELECT header, count(DISTINCT path) AS n_files, count(DISTINCT seller_id) AS n_sellers,

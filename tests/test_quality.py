@@ -11,6 +11,7 @@ from revlens.plans import quality as Q
 CASES = [
     (Q.run_file_inventory, Q.FILE_INVENTORY_SQL),
     (Q.run_partition_coverage, Q.PARTITION_COVERAGE_SQL),
+    (Q.run_seller_day_coverage_summary, Q.SELLER_DAY_COVERAGE_SUMMARY_SQL),
     (Q.run_header_audit, Q.HEADER_AUDIT_SQL),
     (Q.run_detect_currency, Q.DETECT_CURRENCY_SQL),
     (Q.run_late_deliveries, Q.LATE_DELIVERIES_SQL),
