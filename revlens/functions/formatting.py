@@ -35,6 +35,10 @@ def count(value: str | Column) -> Column:
 
 
 def only_value(c: str | Column) -> Column:
-    """Aggregate: the single distinct non-null value of a group, else ''."""
-    v = col_(c)
-    return F.when(F.count_distinct(v) == 1, F.min(v)).otherwise(F.lit(""))
+    """Aggregate: the single distinct non-null value of a group, else ''.
+
+    The distinct values are collected as a set (hash-based, small for a
+    currency), which avoids a separate distinct-count pass.
+    """
+    values = F.collect_set(col_(c))
+    return F.when(F.size(values) == 1, F.element_at(values, 1)).otherwise(F.lit(""))

@@ -40,9 +40,8 @@ def file_inventory(files: DataFrame) -> DataFrame:
     """One row per data-file path with its latest delivery's size and its delivery count."""
     latest = F.max_by(F.struct("size_bytes", "delivery_id", "delivered_at"),
                       F.struct("delivered_at", "delivery_id"))
-    g = data_objects(files).groupBy("path").agg(
-        F.first("seller_id").alias("seller_id"), F.first("date").alias("date"),
-        F.first("file_name").alias("file_name"), latest.alias("l"), F.count(F.lit(1)).alias("n_deliveries"))
+    g = data_objects(files).groupBy("path", "seller_id", "date", "file_name").agg(
+        latest.alias("l"), F.count(F.lit(1)).alias("n_deliveries"))
     return g.select("path", "seller_id", "date", "file_name", "l.size_bytes", "l.delivery_id",
                     "l.delivered_at", "n_deliveries")
 
@@ -98,8 +97,7 @@ def detect_currency(files: DataFrame) -> DataFrame:
 def late_deliveries(files: DataFrame, late_hours: int = LATE_HOURS) -> DataFrame:
     """Per data file: first delivery time, whole hours after the logged day ended, late flag."""
     data = data_objects(files).filter(F.col("size_bytes") > 0)
-    g = data.groupBy("path").agg(
-        F.first("seller_id").alias("seller_id"), F.first("date").alias("date"),
+    g = data.groupBy("path", "seller_id", "date").agg(
         F.min("delivered_at").alias("first_delivered_at"), F.count(F.lit(1)).alias("n_deliveries"))
     hours = (whole_hours_between("date", "first_delivered_at") - F.lit(24)).cast("bigint")
     return (g.withColumn("hours_late", hours)
@@ -120,9 +118,9 @@ def validate_auction_files(rows: DataFrame, max_bad_share: float = 0.01) -> Data
         null_measure = null_measure | F.col(m).isNull()
     channel = F.lower(F.trim("channel"))
     bad_channel = channel.isNull() | ~channel.rlike(CANONICAL_CHANNEL)
-    g = lines.groupBy("source_file").agg(
-        F.first("seller_id").alias("seller_id"), F.first("date").alias("date"),
-        F.first("delivery_id").alias("delivery_id"),
+    # Seller, day and the chosen delivery are constant within a file's current
+    # delivery, so they are grouping keys: every aggregate stays hash-based.
+    g = lines.groupBy("source_file", "seller_id", "date", "delivery_id").agg(
         F.count(F.lit(1)).alias("n_lines"),
         F.sum(F.col("_copies") - 1).alias("n_replayed"),
         F.count(F.when(null_measure, F.lit(1))).alias("n_null_measure"),
