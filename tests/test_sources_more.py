@@ -111,3 +111,22 @@ def test_headers_normalised_cast_and_currency(spark, sf001):
     assert df.columns == ["ad_requests", "channel", "estimated_revenue", "ad_e_cpm", "Viewable"]
     rows = [tuple(r) for r in df.orderBy("channel").collect()]
     assert rows == [(12, "ad_bc", None, 0.5, "8"), (None, "ad_opt", 2.5, 1.1, "7")]
+
+
+def test_mixed_files_without_header(spark):
+    base = _tmp()
+    with open(f"{base}/a.csv", "w") as fh:
+        fh.write("1;2\n3;4;5\n")
+    got = sorted(tuple(r[c] for c in ["_c0", "_c1", "_c2"]) for r in
+                 L.scan_mixed_files(spark, [f"{base}/a.csv"], sep=";", header=False).collect())
+    assert got == [("1", "2", None), ("3", "4", "5")]
+
+
+def test_command_line_lists_and_runs(spark, sf001, capsys):
+    from revlens.__main__ import main, reports
+    assert {"uplift_daily", "market_figures", "parse_legacy_logs"} <= set(reports())
+    assert main(["list"]) == 0
+    assert "uplift_daily" in capsys.readouterr().out
+    out = _tmp() + "/summary"
+    assert main(["uplift_summary", sf001, out]) == 0
+    assert spark.read.parquet(out).count() > 0
