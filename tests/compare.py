@@ -59,3 +59,21 @@ def assert_same(df, con, sql: str, rel: float = 1e-9):
     want.sort(key=_key)
     for g, w in zip(got, want):
         assert all(_close(a, b, rel) for a, b in zip(g, w)), f"rows differ:\n spark {g}\n duck  {w}"
+
+
+def assert_same_formatted(df, con, sql: str, tolerance: float = 0.1):
+    """Like ``assert_same`` for display strings: words and symbols exactly, digits as numbers.
+
+    Sums of doubles taken in different orders can straddle a rounding
+    boundary, so printed numbers may differ by one unit in their last digit.
+    """
+    import re
+    want = sorted(tuple(str(v) for v in r) for r in con.execute(sql).fetchall())
+    got = sorted(tuple(str(v) for v in r) for r in df.collect())
+    assert len(got) == len(want), f"row count {len(got)} vs {len(want)}"
+    number = re.compile(r"-?[0-9][0-9,]*\.?[0-9]*")
+    for g, w in zip(got, want):
+        for a, b in zip(g, w):
+            assert number.sub("#", a) == number.sub("#", b), (a, b)
+            for x, y in zip(number.findall(a), number.findall(b)):
+                assert abs(float(x.replace(",", "")) - float(y.replace(",", ""))) <= tolerance + 1e-9, (a, b)

@@ -36,25 +36,10 @@ def test_matches_sql(spark, run, sql, scale):
                          ids=["kpi_messages", "format_report_table"])
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 def test_formatted_outputs_match_sql(spark, run, sql, scale):
-    """Formatted strings agree up to one unit in the last printed digit.
-
-    Sums of doubles taken in different orders can straddle a rounding
-    boundary, so digits are compared as numbers within half a cent, the rest
-    (symbols, separators, words) exactly.
-    """
-    import re
+    from compare import assert_same_formatted
     from conftest import data_dir
     root = data_dir(scale)
-    con = duck(root)
-    want = sorted(tuple(str(v) for v in r) for r in con.execute(sql).fetchall())
-    got = sorted(tuple(str(v) for v in r) for r in run(spark, root).collect())
-    assert len(got) == len(want)
-    number = re.compile(r"-?[0-9][0-9,]*\.?[0-9]*")
-    for g, w in zip(got, want):
-        for a, b in zip(g, w):
-            assert number.sub("#", a) == number.sub("#", b), (a, b)
-            for x, y in zip(number.findall(a), number.findall(b)):
-                assert abs(float(x.replace(",", "")) - float(y.replace(",", ""))) <= 0.1 + 1e-9, (a, b)
+    assert_same_formatted(run(spark, root), duck(root), sql)
 
 
 def test_money_and_percent_formats(spark):
