@@ -4,8 +4,8 @@ Two documents link when the Jaccard similarity of their shingle sets reaches the
 threshold; the result is every document with its connected component.
 
 1. One pass estimates the length of every inverted list in a fixed-size table of
-   counters and gives each document its set's signature.  Documents with equal
-   sets are one node from here on.
+   counters.  Documents with equal sets share a signature and are one node from
+   here on.
 2. A set of n shingles that must share T of them with a partner shares at least
    one of its n - T + 1 shortest lists with it.  Only those enter the shuffle, and
    each list ties its members to its smallest one.  The connected groups of these
@@ -34,8 +34,8 @@ from revlens.llm.text import mix, shingle_sets, slices
 from revlens.session import shared_dir
 from revlens.sources.tables import table_path
 
-COUNTERS = 1 << 21  # of the list-length table, 8 MB; more make the choice of short lists sharper
-BLOCK = 1 << 12
+COUNTERS = 1 << 24  # one-byte cells of the list-length table; more make the choice of short lists sharper
+BLOCK = 1 << 16
 
 
 def needed(n: int | np.ndarray, percent: int):
@@ -49,33 +49,52 @@ def signature(shingles: np.ndarray) -> int:
 
 
 def _summaries(size: int):
-    """Per document its signature and set size, and per task the counters of its shingles."""
+    """Per document its set size and signature."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(COUNTERS, np.uint32)
         for batch in slices(batches, "text"):
             sets = list(shingle_sets(batch.column("text"), size))
-            counts += np.bincount((np.concatenate(sets) & np.uint64(COUNTERS - 1)).astype(np.int64),
-                                  minlength=COUNTERS).astype(np.uint32)
-            n = len(sets)
             yield pa.record_batch({
-                "doc_id": batch.column("doc_id"),
-                "n": pa.array([len(s) for s in sets], pa.int64()),
-                "node": pa.array([signature(s) if len(s) else None for s in sets], pa.int64()),
-                "block": pa.nulls(n, pa.int32()), "counts": pa.nulls(n, pa.binary())})
-        blocks = np.flatnonzero(counts.reshape(-1, BLOCK).any(axis=1))
-        yield pa.record_batch({
-            "doc_id": pa.nulls(len(blocks), pa.int64()), "n": pa.nulls(len(blocks), pa.int64()),
-            "node": pa.nulls(len(blocks), pa.int64()), "block": pa.array(blocks, pa.int32()),
-            "counts": pa.array([counts[b * BLOCK: (b + 1) * BLOCK].tobytes() for b in blocks], pa.binary())})
+                "doc_id": batch.column("doc_id"), "n": pa.array([len(s) for s in sets], pa.int64()),
+                "node": pa.array([signature(s) if len(s) else None for s in sets], pa.int64())})
+    return run
+
+
+def _list_lengths(size: int):
+    """Per task the counters of its shingles, in blocks: all cells, or (position, count) of the used ones if shorter."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts, waiting = np.zeros(COUNTERS, np.uint8), []
+
+        def add() -> None:
+            cells, more = np.unique(np.concatenate(waiting) & np.uint64(COUNTERS - 1), return_counts=True)
+            counts[cells] = np.minimum(counts[cells] + more, 255)
+            waiting.clear()
+
+        for batch in slices(batches, "text"):
+            waiting += shingle_sets(batch.column("text"), size)
+            if sum(map(len, waiting)) > 1_000_000:
+                add()
+        if waiting:
+            add()
+        for b in range(COUNTERS // BLOCK):
+            cells = counts[b * BLOCK: (b + 1) * BLOCK]
+            used = np.flatnonzero(cells)
+            if len(used):
+                packed = cells if 3 * len(used) >= BLOCK else np.concatenate([used.astype(np.uint16).view(np.uint8), cells[used]])
+                yield pa.record_batch({"block": pa.array([b], pa.int32()), "counts": pa.array([packed.tobytes()], pa.binary())})
     return run
 
 
 def _add_counts(table: pa.Table) -> pa.Table:
-    total = np.zeros(BLOCK, np.uint64)
+    total = np.zeros(BLOCK, np.int64)
     for counts in table.column("counts"):
-        total += np.frombuffer(counts.as_buffer(), np.uint32)
+        cells = np.frombuffer(counts.as_buffer(), np.uint8)
+        if len(cells) == BLOCK:
+            total += cells
+        else:
+            used = 2 * len(cells) // 3
+            total[cells[:used].view(np.uint16)] += cells[used:]
     return pa.table({"block": table.column("block")[:1],
-                     "counts": pa.array([np.minimum(total, 0xFFFFFFFF).astype(np.uint32).tobytes()], pa.binary())})
+                     "counts": pa.array([np.minimum(total, 255).astype(np.uint8).tobytes()], pa.binary())})
 
 
 def _short_lists(size: int, percent: int, lengths):
@@ -156,7 +175,7 @@ def _search(size: int, percent: int):
 
 
 def jaccard_components(spark: SparkSession, docs: DataFrame, size: int = 5, percent: int = 80,
-                       task_shingles: int = 4_000_000) -> DataFrame:
+                       task_shingles: int = 6_000_000) -> DataFrame:
     """Link ``docs`` (doc_id, text) and return doc_id, n_shingles and component_id.
 
     ``component_id`` is the smallest doc_id reachable by links, the document's own
@@ -167,11 +186,10 @@ def jaccard_components(spark: SparkSession, docs: DataFrame, size: int = 5, perc
     """
     shared_dir(spark)
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    seen = docs.mapInArrow(_summaries(size), "doc_id long, n long, node long, block int, counts binary").checkpoint()
-    lengths = np.zeros((COUNTERS // BLOCK, BLOCK), np.uint32)
-    added = seen.where("block is not null").groupBy("block").applyInArrow(_add_counts, "block int, counts binary")
-    for row in added.collect():  # a table of fixed size, whatever the corpus
-        lengths[row["block"]] = np.frombuffer(row["counts"], np.uint32)
+    lengths = np.zeros((COUNTERS // BLOCK, BLOCK), np.uint8)
+    counted = docs.select("text").mapInArrow(_list_lengths(size), "block int, counts binary")
+    for row in counted.groupBy("block").applyInArrow(_add_counts, "block int, counts binary").collect():
+        lengths[row["block"]] = np.frombuffer(row["counts"], np.uint8)  # a table of fixed size, whatever the corpus
     lengths = spark.sparkContext.broadcast(lengths.ravel())
 
     lists = docs.mapInArrow(_short_lists(size, percent, lengths), "shingle long, node long")
@@ -179,7 +197,7 @@ def jaccard_components(spark: SparkSession, docs: DataFrame, size: int = 5, perc
             .where("node <> least").select(F.col("node").alias("a"), F.col("least").alias("b")))
     groups = components(spark, ties)
 
-    rows = seen.where("block is null").select("doc_id", "n", "node")
+    rows = docs.mapInArrow(_summaries(size), "doc_id long, n long, node long").checkpoint()
     sets = rows.where("node is not null").groupBy("node").agg(F.min("doc_id").alias("least_id"), F.first("n").alias("n"))
     member = sets.join(groups, "node")
     parts = F.ceil(F.sum("n").over(Window.partitionBy("root")) / task_shingles)
