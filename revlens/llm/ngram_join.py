@@ -126,8 +126,9 @@ def search_group(nodes: np.ndarray, sets: list[np.ndarray], percent: int) -> tup
     nodes, sets = np.asarray(nodes)[order], [sets[i] for i in order]
     sizes, m = np.array([len(s) for s in sets]), len(sets)
     _, token = np.unique(np.concatenate(sets), return_inverse=True)
-    owner = np.repeat(np.arange(m), sizes)
-    index = np.sort(token * m + owner)  # the inverted lists, one after another, each by document
+    index = token * m
+    index += np.repeat(np.arange(m), sizes)
+    index.sort()  # the inverted lists, one after another, each by document
     length = np.bincount(token)
     begin = np.concatenate([[0], np.cumsum(length)])
     first = np.concatenate([[0], np.cumsum(sizes)])
@@ -175,7 +176,7 @@ def _search(size: int, percent: int):
 
 
 def jaccard_components(spark: SparkSession, docs: DataFrame, size: int = 5, percent: int = 80,
-                       task_shingles: int = 6_000_000) -> DataFrame:
+                       task_shingles: int = 1_500_000) -> DataFrame:
     """Link ``docs`` (doc_id, text) and return doc_id, n_shingles and component_id.
 
     ``component_id`` is the smallest doc_id reachable by links, the document's own
