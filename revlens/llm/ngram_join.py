@@ -9,7 +9,8 @@ threshold; the result is every document with its connected component.
 2. A set of n shingles that must share T of them with a partner shares at least
    one of its n - T + 1 shortest lists with it.  Only those enter the shuffle, and
    each list ties its members to its smallest one.  The connected groups of these
-   ties are search groups: every linked pair lies within one.
+   ties are search groups: every linked pair lies within one.  A second turn over
+   the members alone makes them small.
 3. Each search group is indexed and searched for T occurrences: the short lists are
    merged, and the long ones, set aside, are probed by binary search only for
    documents that the short ones leave possible (DivideSkip).  A partner
@@ -59,8 +60,18 @@ def _summaries(size: int):
     return run
 
 
+def _packed(counts: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """A task's cells in blocks: all of them, or (position, count) of the used ones if that is shorter."""
+    for b in range(COUNTERS // BLOCK):
+        cells = counts[b * BLOCK: (b + 1) * BLOCK]
+        used = np.flatnonzero(cells)
+        if len(used):
+            packed = cells if 3 * len(used) >= BLOCK else np.concatenate([used.astype(np.uint16).view(np.uint8), cells[used]])
+            yield pa.record_batch({"block": pa.array([b], pa.int32()), "counts": pa.array([packed.tobytes()], pa.binary())})
+
+
 def _list_lengths(size: int):
-    """Per task the counters of its shingles, in blocks: all cells, or (position, count) of the used ones if shorter."""
+    """Per task the counters of its shingles."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts, waiting = np.zeros(COUNTERS, np.uint8), []
 
@@ -75,15 +86,17 @@ def _list_lengths(size: int):
                 add()
         if waiting:
             add()
-        for b in range(COUNTERS // BLOCK):
-            cells = counts[b * BLOCK: (b + 1) * BLOCK]
-            used = np.flatnonzero(cells)
-            if len(used):
-                packed = cells if 3 * len(used) >= BLOCK else np.concatenate([used.astype(np.uint16).view(np.uint8), cells[used]])
-                yield pa.record_batch({"block": pa.array([b], pa.int32()), "counts": pa.array([packed.tobytes()], pa.binary())})
+        yield from _packed(counts)
     return run
 
 
+def _mark_nodes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    marks = np.zeros(COUNTERS, np.uint8)
+    for batch in batches:
+        marks[batch.column("node").to_numpy() & (COUNTERS - 1)] = 1
+    yield from _packed(marks)
+
+
 def _add_counts(table: pa.Table) -> pa.Table:
     total = np.zeros(BLOCK, np.int64)
     for counts in table.column("counts"):
@@ -120,6 +133,46 @@ def _short_lists(size: int, percent: int, lengths):
     return run
 
 
+def _marked_texts(size: int, marks):
+    """(node, text) of the distinct sets of a task whose cell is marked: all members of a group, and a few others."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        marked, seen = marks.value, set()
+        for batch in slices(batches, "text"):
+            rows, nodes = [], []
+            for row, s in enumerate(shingle_sets(batch.column("text"), size)):
+                if len(s) and marked[(node := signature(s)) & (COUNTERS - 1)] and node not in seen:
+                    seen.add(node)
+                    rows.append(row)
+                    nodes.append(node)
+            yield pa.record_batch({"node": pa.array(nodes, pa.int64()), "text": batch.column("text").take(pa.array(rows, pa.int64()))})
+    return run
+
+
+def _cell_table(spark: SparkSession, packed: DataFrame):
+    """Add up packed cells and give them to all tasks: a table of fixed size, whatever the corpus."""
+    table = np.zeros((COUNTERS // BLOCK, BLOCK), np.uint8)
+    for row in packed.groupBy("block").applyInArrow(_add_counts, "block int, counts binary").collect():
+        table[row["block"]] = np.frombuffer(row["counts"], np.uint8)
+    return spark.sparkContext.broadcast(table.ravel())
+
+
+def search_groups(spark: SparkSession, texts: DataFrame, size: int, percent: int) -> tuple[DataFrame, DataFrame]:
+    """Groups (node, root) that hold every linked pair, and the texts (node, text) of their members.
+
+    Of the texts that share nothing with others, most go in the first turn.  The second counts lists among the
+    rest alone, which tells short lists from long ones more sharply and makes the groups small.
+    """
+    for _ in range(2):
+        lengths = _cell_table(spark, texts.select("text").mapInArrow(_list_lengths(size), "block int, counts binary"))
+        lists = texts.select("text").mapInArrow(_short_lists(size, percent, lengths), "shingle long, node long")
+        ties = (lists.withColumn("least", F.min("node").over(Window.partitionBy("shingle")))
+                .where("node <> least").select(F.col("node").alias("a"), F.col("least").alias("b")))
+        groups = components(spark, ties)
+        marks = _cell_table(spark, groups.select("node").mapInArrow(_mark_nodes, "block int, counts binary"))
+        texts = texts.select("text").mapInArrow(_marked_texts(size, marks), "node long, text string").checkpoint()
+    return groups, texts
+
+
 def search_group(nodes: np.ndarray, sets: list[np.ndarray], percent: int) -> tuple[np.ndarray, np.ndarray]:
     """Link the sets of one search group; returns each set's node and the least node of its component."""
     order = np.argsort([len(s) for s in sets], kind="stable")
@@ -167,10 +220,8 @@ def _search(size: int, percent: int):
         texts = table.column("text").combine_chunks()
         sets = [s for part in slices(iter([pa.record_batch({"text": texts})]), "text")
                 for s in shingle_sets(part.column("text"), size)]
-        # a repeated doc_id brings other texts along; only those that a node names count
-        of = {signature(s): s for s in sets}
-        nodes = [n for n in dict.fromkeys(table.column("node").to_pylist()) if n in of]
-        node, root = search_group(np.array(nodes), [of[n] for n in nodes], percent)
+        of = dict(zip(table.column("node").to_pylist(), sets))  # several tasks may have sent the same set
+        node, root = search_group(np.array(list(of)), list(of.values()), percent)
         return pa.table({"a": pa.array(node), "b": pa.array(root)})
     return run
 
@@ -187,28 +238,18 @@ def jaccard_components(spark: SparkSession, docs: DataFrame, size: int = 5, perc
     """
     shared_dir(spark)
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    lengths = np.zeros((COUNTERS // BLOCK, BLOCK), np.uint8)
-    counted = docs.select("text").mapInArrow(_list_lengths(size), "block int, counts binary")
-    for row in counted.groupBy("block").applyInArrow(_add_counts, "block int, counts binary").collect():
-        lengths[row["block"]] = np.frombuffer(row["counts"], np.uint8)  # a table of fixed size, whatever the corpus
-    lengths = spark.sparkContext.broadcast(lengths.ravel())
-
-    lists = docs.mapInArrow(_short_lists(size, percent, lengths), "shingle long, node long")
-    ties = (lists.withColumn("least", F.min("node").over(Window.partitionBy("shingle")))
-            .where("node <> least").select(F.col("node").alias("a"), F.col("least").alias("b")))
-    groups = components(spark, ties)
+    groups, members = search_groups(spark, docs, size, percent)
 
     rows = docs.mapInArrow(_summaries(size), "doc_id long, n long, node long").checkpoint()
     sets = rows.where("node is not null").groupBy("node").agg(F.min("doc_id").alias("least_id"), F.first("n").alias("n"))
     member = sets.join(groups, "node")
     parts = F.ceil(F.sum("n").over(Window.partitionBy("root")) / task_shingles)
-    member = member.select("node", "root", "least_id", parts.alias("parts"))
+    member = member.select("node", "root", parts.alias("parts"))
     one = F.pmod("node", "parts")
     pairs = F.when(F.col("parts") == 1, F.array(F.struct(F.lit(0).cast("long").alias("i"), F.lit(0).cast("long").alias("j")))).otherwise(
         F.transform(F.filter(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1), lambda x: x != one),
                     lambda x: F.struct(F.least(x, one).alias("i"), F.greatest(x, one).alias("j"))))
-    texts = (docs.join(member, docs["doc_id"].eqNullSafe(member["least_id"]))
-             .select("node", "root", F.explode(pairs).alias("pair"), "text"))
+    texts = members.join(member, "node").select("node", "root", F.explode(pairs).alias("pair"), "text")
     links = texts.groupBy("root", "pair").applyInArrow(_search(size, percent), "a long, b long")
     linked = components(spark, links)
 
