@@ -121,7 +121,8 @@ def rate_perplexity(spark: SparkSession, docs: DataFrame, labels: DataFrame, qua
     trusted = labels.where("quality = 1").select(F.col("doc_id").cast("long").alias("doc_id")).distinct().withColumn("trusted", F.lit(True))
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce(F.col("lang").cast("string"), F.lit("")).alias("lang"),
                         F.col("text").cast("string").alias("text"))
-    marked = texts.join(trusted, "doc_id", "left").withColumn("trusted", F.coalesce("trusted", F.lit(False)))
+    # labels grow with the corpus, so this join is planned as a shuffle at every size
+    marked = texts.join(trusted.hint("merge"), "doc_id", "left").withColumn("trusted", F.coalesce("trusted", F.lit(False)))
     grams = marked.select("lang", "text", "trusted").mapInArrow(_count, "lang string, gram long, n long").groupBy("lang", "gram").agg(F.sum("n").alias("n")).checkpoint()
     model = kneser_ney(grams).select("lang", "gram", F.log("p").alias("log")).checkpoint()
 
