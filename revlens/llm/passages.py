@@ -1,7 +1,7 @@
 """Find passages that repeat across documents, word for word or nearly so.
 
 1. Of the runs of ``SEED`` words of a text, those with the least hash among ``NEAR``
-   neighbours are its seeds: any shared run of 15 words shares one.  A seed is tied to
+   neighbours are its seeds: any shared run of 23 words shares one.  A seed is tied to
    the document with the least key that has it, first within a task, then among the
    tasks, so no list of all holders is ever formed and a seed has one row for each
    task at most in the shuffle.
@@ -27,9 +27,10 @@ from revlens.llm.text import Words, mix, slices, windows
 from revlens.session import shared_dir
 from revlens.sources.tables import table_path
 
-SEED, NEAR = 8, 8
+SEED, NEAR = 8, 16
 MARGIN = SEED + NEAR  # words beyond a chain's ends that no seed may have covered
 JUMP = 0.1  # cost of each word between two seeds, in words gained
+PASSAGE = "doc_id long, key long, to_key long, start long, end long, n_words long, n_alike long"
 TIE = "seed long, key long, pos int, to_key long, to_pos int"
 
 
@@ -163,16 +164,22 @@ def _chain(min_words: int):
 
 
 def _cut_sides(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The word hashes of the wanted stretch of each text, with the first word's place."""
+    """The word hashes of the wanted stretch of each text, with the first word's place.
+
+    For the side that may lose the passage, also where its words start and end in the text.
+    """
     for batch in slices(batches, "text"):
         words = Words(batch.column("text"))
         hashes = (words.hashes() >> np.uint64(32)).astype(np.uint32)
+        chars = np.concatenate([[0], np.cumsum(words.data & 0xC0 != 0x80)])
         first, last = words.first[:-1], words.first[1:]
         a = np.maximum(first + batch.column("a").to_numpy() - MARGIN, first)
         b = np.minimum(first + batch.column("b").to_numpy() + MARGIN, last)
+        edges = [np.concatenate([chars[words.starts[i:j]], chars[words.ends[i:j]]]).astype(np.uint32) - np.uint32(chars[zero]) if side == 0 else np.empty(0, np.uint32)
+                 for i, j, zero, side in zip(a, b, words.offsets, batch.column("side").to_pylist())]
         yield pa.record_batch({
-            "chain": batch.column("chain"), "side": batch.column("side"), "since": pa.array(a - first),
-            "words": pa.array([hashes[i:j].tobytes() for i, j in zip(a, b)], pa.binary())})
+            "chain": batch.column("chain"), "side": batch.column("side"), "doc_id": batch.column("doc_id"), "since": pa.array(a - first),
+            "words": pa.array([hashes[i:j].tobytes() for i, j in zip(a, b)], pa.binary()), "edges": pa.array([e.tobytes() for e in edges], pa.binary())})
 
 
 def alike(a: np.ndarray, b: np.ndarray, at: np.ndarray, to: np.ndarray) -> tuple[int, int, int]:
@@ -214,9 +221,10 @@ def _align(min_words: int, percent: int):
                 at, to = np.array(one["at"]) - one["since"], np.array(two["at"]) - two["since"]
                 start, end, match = alike(np.frombuffer(one["words"], np.uint32), np.frombuffer(two["words"], np.uint32), at, to)
                 if end - start >= min_words and 100 * match >= percent * (end - start):
-                    rows.append((one["key"], two["key"], start + one["since"], end + one["since"], match))
+                    edges = np.frombuffer(one["edges"], np.uint32).reshape(2, -1)
+                    rows.append((one["doc_id"], one["key"], two["key"], int(edges[0, start]), int(edges[1, end - 1]), end - start, match))
                 side = {}
-            yield pa.record_batch([pa.array([r[i] for r in rows], pa.int64()) for i in range(5)], names=["key", "to_key", "start_word", "end_word", "n_alike"])
+            yield pa.record_batch([pa.array([r[i] for r in rows], pa.int64()) for i in range(7)], names=PASSAGE.replace(" long", "").split(", "))
     return run
 
 
@@ -225,16 +233,16 @@ def document_key() -> Column:
 
 
 def repeated_passages(spark: SparkSession, docs: DataFrame, min_words: int = 50, percent: int = 80) -> DataFrame:
-    """Repeated passages of ``docs`` (doc_id, text): key, to_key, start_word, end_word and n_alike.
+    """Repeated passages of ``docs`` (doc_id, text): doc_id, key, to_key, start, end, n_words and n_alike.
 
-    ``key`` is ``document_key()`` of the document and ``to_key`` of the one that keeps the
+    ``start`` and ``end`` are characters of the text.  ``key`` is ``document_key()`` of the document and ``to_key`` of the one that keeps the
     passage.  Null, empty and short texts have none, nor has a table of one document; repeats
     within one document don't count.
     """
     shared_dir(spark)
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text")).select(document_key().alias("key"), "text")
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text")).select("doc_id", document_key().alias("key"), "text")
     least = F.min(F.struct("key", "pos")).over(Window.partitionBy("seed"))
-    ties = texts.mapInArrow(_seeds, TIE).withColumn("least", least)
+    ties = texts.select("key", "text").mapInArrow(_seeds, TIE).withColumn("least", least)
     ties = ties.select("key", "pos", F.coalesce("to_key", "least.key").alias("to_key"), F.coalesce("to_pos", "least.pos").alias("to_pos")).where("key <> to_key")
     ties = ties.repartition("key").sortWithinPartitions("key", "to_key", "pos", "to_pos")
     found = ties.mapInArrow(_chain(min_words), "key long, to_key long, at array<long>, to_at array<long>")
@@ -243,44 +251,31 @@ def repeated_passages(spark: SparkSession, docs: DataFrame, min_words: int = 50,
     sides = found.select("chain", F.explode(F.array(
         F.struct(F.lit(0).alias("side"), F.col("key"), F.col("at")), F.struct(F.lit(1).alias("side"), F.col("to_key").alias("key"), F.col("to_at").alias("at")))).alias("s")).select("chain", "s.*")
     wanted = sides.select("key", "chain", "side", F.element_at("at", 1).alias("a"), (F.element_at("at", -1) + SEED).alias("b"))
-    words = texts.join(wanted, "key").select("chain", "side", "a", "b", "text").mapInArrow(_cut_sides, "chain long, side int, since long, words binary")
+    words = texts.join(wanted, "key").select("chain", "side", "a", "b", "doc_id", "text").mapInArrow(
+        _cut_sides, "chain long, side int, doc_id long, since long, words binary, edges binary")
     words = words.join(sides, ["chain", "side"])
     words = words.repartition("chain").sortWithinPartitions("chain", "side")
-    return words.mapInArrow(_align(min_words, percent), "key long, to_key long, start_word long, end_word long, n_alike long")
-
-
-def _spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Turn spans of words into spans of characters; overlapping ones become one."""
-    for batch in slices(batches, "text"):
-        words = Words(batch.column("text"))
-        chars = np.concatenate([[0], np.cumsum(words.data & 0xC0 != 0x80)])
-        out = []
-        for doc, spans in enumerate(batch.column("spans").to_pylist()):
-            joined: list[list[int]] = []
-            for a, b in sorted((s["start_word"], s["end_word"]) for s in spans or []):
-                if joined and a <= joined[-1][1]:
-                    joined[-1][1] = max(b, joined[-1][1])
-                else:
-                    joined.append([a, b])
-            first, zero = words.first[doc], chars[words.offsets[doc]]
-            out.append([{"start": int(chars[words.starts[first + a]] - zero), "end": int(chars[words.ends[first + b - 1]] - zero), "n_words": int(b - a)}
-                        for a, b in joined])
-        span = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64()), ("n_words", pa.int64())]))
-        yield pa.record_batch({**{c: batch.column(c) for c in batch.schema.names if c not in ("text", "spans")}, "spans": pa.array(out, span)})
+    return words.mapInArrow(_align(min_words, percent), PASSAGE)
 
 
 def repeated_spans(spark: SparkSession, docs: DataFrame, min_words: int = 50, percent: int = 80) -> DataFrame:
     """The documents with passages that others keep: doc_id, key and spans.
 
-    ``spans`` is an array of (start, end, n_words) in characters of the text, in order and apart from each other.
+    ``spans`` is an array of (start, end) in characters of the text, in order and apart from each other.
     """
-    found = repeated_passages(spark, docs, min_words, percent).groupBy("key").agg(F.collect_set(F.struct("start_word", "end_word")).alias("spans"))
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text")).withColumn("key", document_key())
-    return texts.join(found, "key").select("doc_id", "key", "text", "spans").mapInArrow(
-        _spans, "doc_id long, key long, spans array<struct<start:long,end:long,n_words:long>>")
+    found = repeated_passages(spark, docs, min_words, percent).groupBy("doc_id", "key").agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("spans"))
+    none = F.array().cast("array<struct<start:bigint,end:bigint>>")
+
+    def join(done, span):  # a span that begins within the last one lengthens it
+        last = F.get(done, F.size(done) - 1)
+        longer = F.struct(last["start"].alias("start"), F.greatest(last["end"], span["end"]).alias("end"))
+        return F.when((F.size(done) > 0) & (span["start"] <= F.get(done, F.size(done) - 1)["end"]),
+                      F.concat(F.slice(done, F.lit(1), F.greatest(F.size(done) - 1, F.lit(0))), F.array(longer))).otherwise(F.concat(done, F.array(span)))
+
+    return found.select("doc_id", "key", F.aggregate("spans", none, join).alias("spans"))
 
 
 def run_repeated_passages(spark: SparkSession, root: str) -> DataFrame:
-    """Passages of 50 words or more that repeat across all documents: doc_id, start, end and n_words."""
+    """Passages of 50 words or more that repeat across all documents: doc_id, start and end."""
     spans = repeated_spans(spark, spark.read.parquet(table_path(root, "documents")))
     return spans.select("doc_id", F.explode("spans").alias("s")).select("doc_id", "s.*")
