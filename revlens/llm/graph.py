@@ -18,13 +18,16 @@ def components(spark: SparkSession, edges: DataFrame) -> DataFrame:
     """
     shared_dir(spark)
     edges = edges.select("a", "b").where("a <> b").distinct().checkpoint()
-    roots = edges.select(F.explode(F.array("a", "b")).alias("node")).distinct().withColumn("root", F.col("node"))
+    steps = []
     while not edges.isEmpty():
         both = edges.union(edges.select("b", "a"))
-        step = both.groupBy("a").agg(F.least(F.col("a"), F.min("b")).alias("to")).select(F.col("a").alias("from"), "to")
-        roots = (roots.join(step, roots["root"] == step["from"], "left")
-                 .select("node", F.coalesce("to", "root").alias("root")).checkpoint())
+        step = both.groupBy("a").agg(F.least(F.col("a"), F.min("b")).alias("to")).select(F.col("a").alias("from"), "to").checkpoint()
+        steps.append(step)
         for end in ("a", "b"):
             edges = edges.join(step, edges[end] == step["from"]).drop(end, "from").withColumnRenamed("to", end)
         edges = edges.where("a <> b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct().checkpoint()
-    return roots
+    # From the last pass back to the first: only nodes that a pass still had are looked up in the next.
+    roots = edges.select(F.col("a").alias("node"), F.col("b").alias("root"))
+    for step in reversed(steps):
+        roots = step.join(roots, step["to"] == roots["node"], "left").select(F.col("from").alias("node"), F.coalesce("root", "to").alias("root"))
+    return roots.checkpoint()

@@ -168,8 +168,10 @@ def search_groups(spark: SparkSession, texts: DataFrame, size: int, percent: int
         ties = (lists.withColumn("least", F.min("node").over(Window.partitionBy("shingle")))
                 .where("node <> least").select(F.col("node").alias("a"), F.col("least").alias("b")))
         groups = components(spark, ties)
+        lengths.destroy()
         marks = _cell_table(spark, groups.select("node").mapInArrow(_mark_nodes, "block int, counts binary"))
         texts = texts.select("text").mapInArrow(_marked_texts(size, marks), "node long, text string").checkpoint()
+        marks.destroy()
     return groups, texts
 
 
