@@ -28,7 +28,7 @@ from revlens.session import shared_dir
 from revlens.sources.tables import table_path
 
 SEED, NEAR = 8, 16
-MARGIN = SEED + NEAR  # words beyond a chain's ends that no seed may have covered
+MARGIN = 64  # words beyond a chain's ends in which the passage may go on; their seeds may be tied elsewhere
 JUMP = 0.1  # cost of each word between two seeds, in words gained
 PASSAGE = "doc_id long, key long, to_key long, start long, end long, n_words long, n_alike long"
 TIE = "seed long, key long, pos int, to_key long, to_pos int"
@@ -182,6 +182,13 @@ def _cut_sides(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             "words": pa.array([hashes[i:j].tobytes() for i, j in zip(a, b)], pa.binary()), "edges": pa.array([e.tobytes() for e in edges], pa.binary())})
 
 
+def reach(same: np.ndarray) -> int:
+    """How far to go on along two sides: a word alike is worth one, another costs four."""
+    worth = np.cumsum(np.where(same, 1, -4))
+    best = int(worth.argmax()) if len(worth) else 0
+    return best + 1 if len(worth) and worth[best] > 0 else 0
+
+
 def alike(a: np.ndarray, b: np.ndarray, at: np.ndarray, to: np.ndarray) -> tuple[int, int, int]:
     """Align two word sequences along a chain of seeds (at, to): start and end in ``a`` and the words alike.
 
@@ -202,11 +209,13 @@ def alike(a: np.ndarray, b: np.ndarray, at: np.ndarray, to: np.ndarray) -> tuple
                 same[x: x + ahead] = True
                 same[u - back: u] = True
     n = min(at[0], to[0])
-    start = at[0] - int(np.argmin(np.append((a[at[0] - n: at[0]] == b[to[0] - n: to[0]])[::-1], False)))
+    left = a[at[0] - n: at[0]] == b[to[0] - n: to[0]]
     x, y = at[-1] + SEED, to[-1] + SEED
     n = min(len(a) - x, len(b) - y)
-    end = x + int(np.argmin(np.append(a[x: x + n] == b[y: y + n], False)))
-    return int(start), int(end), int(np.count_nonzero(same[at[0]: x])) + int(at[0] - start) + int(end - x)
+    right = a[x: x + n] == b[y: y + n]
+    before, after = reach(left[::-1]), reach(right)
+    match = np.count_nonzero(same[at[0]: x]) + np.count_nonzero(left[len(left) - before:]) + np.count_nonzero(right[:after])
+    return int(at[0]) - before, int(x) + after, int(match)
 
 
 def _align(min_words: int, percent: int):

@@ -8,7 +8,7 @@ n-grams against one shard of probabilities after another, each of at most
 ``shard_rows`` rows, so no task ever holds more of the model than that.
 
 A document is kept if its perplexity is within a quantile of the trusted documents in its
-language.
+language, with some slack because the model knows those.
 """
 
 from __future__ import annotations
@@ -110,7 +110,7 @@ def _sum_logs(shard: dict[str, tuple[np.ndarray, np.ndarray]]):
 
 
 def rate_perplexity(spark: SparkSession, docs: DataFrame, labels: DataFrame, quantile: float = 0.99,
-                    shard_rows: int = 2_000_000) -> DataFrame:
+                    slack: float = 1.1, shard_rows: int = 2_000_000) -> DataFrame:
     """Perplexity of ``docs`` (doc_id, text, lang) by byte: doc_id, lang, perplexity, threshold and kept.
 
     Trusted are the documents that ``labels`` (doc_id, quality) give quality 1.  A text of fewer
@@ -140,7 +140,7 @@ def rate_perplexity(spark: SparkSession, docs: DataFrame, labels: DataFrame, qua
         scored = scored.mapInArrow(_sum_logs(part), "doc_id long, lang string, text string, logs double")
     runs = F.octet_length("text") - (ORDER - 1)
     rated = scored.select("doc_id", "lang", F.when(runs > 0, F.exp(-F.col("logs") / runs)).alias("perplexity")).checkpoint()
-    limits = rated.join(trusted, "doc_id").groupBy("lang").agg(F.percentile_approx("perplexity", quantile, 10000).alias("threshold"))
+    limits = rated.join(trusted, "doc_id").groupBy("lang").agg((slack * F.percentile_approx("perplexity", quantile, 10000)).alias("threshold"))
     return rated.join(limits, "lang", "left").select(
         "doc_id", "lang", "perplexity", "threshold",
         (F.col("perplexity").isNotNull() & F.coalesce(F.col("perplexity") <= F.col("threshold"), F.lit(True))).alias("kept"))

@@ -116,7 +116,7 @@ def _score(cells: np.ndarray, weights: np.ndarray, thresholds: np.ndarray):
             pairs = np.unique((row[:, None] * CELLS + found)[hit])  # a feature counts once in a text
             score = np.bincount(pairs // CELLS, table[pairs % CELLS], minlength=len(counts))
             above = 1 / (1 + np.exp(-np.clip(score[:, None] - thresholds, -30, 30)))
-            severity = above.sum(axis=1) * (counts > 0)
+            severity = above[:, np.isfinite(thresholds)].sum(axis=1) * (counts > 0)
             yield pa.record_batch({**{c: batch.column(c) for c in batch.schema.names if c != "text"}, "severity": pa.array(severity)})
     return run
 
