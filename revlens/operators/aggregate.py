@@ -8,7 +8,7 @@ the schema stable and skips Spark's value-discovery job.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -51,19 +51,21 @@ def group_aggregate(df: DataFrame, keys: Sequence[str], values: Mapping[str, str
 
 
 def pivot_metrics(df: DataFrame, keys: Sequence[str], group: str, group_values: Sequence,
-                  values: Mapping[str, str | Column], names: Sequence[str] | None = None) -> DataFrame:
+                  values: Mapping[str, str | Callable[[Column], Column]], names: Sequence[str] | None = None) -> DataFrame:
     """Keys by group values for several metrics, as columns ``<metric>_<name>``.
 
+    An aggregate is a name, or a function of the cell's column such as ``F.median``.
+
     Cells are conditional aggregates over the explicit ``group_values``; absent
     cells are null.  ``names`` gives the column suffix of each group value.
     """
     names = list(names) if names is not None else [str(v) for v in group_values]
     aggs = []
     for metric, how in values.items():
-        fn = AGGREGATES[how] if isinstance(how, str) else None
+        fn = AGGREGATES[how] if isinstance(how, str) else how
         for gv, gname in zip(group_values, names):
             cell = F.when(F.col(group) == F.lit(gv), F.col(metric))
-            aggs.append((fn(cell) if fn else how).alias(f"{metric}_{gname}"))
+            aggs.append(fn(cell).alias(f"{metric}_{gname}"))
     return df.groupBy(*keys).agg(*aggs) if keys else df.agg(*aggs)
 
 

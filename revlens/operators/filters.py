@@ -36,27 +36,25 @@ def member_filter(dim: str, kind: str, param) -> Column:
     raise ValueError(f"unknown member filter {kind!r}")
 
 
-def stored_filter_condition(filters: DataFrame, filter_col: str, max_distinct: int = 10000) -> Column:
-    """Each row's own stored SQL filter, as one CASE expression over the filter text.
+def stored_filter_condition(filters: DataFrame, filter_col: str) -> Column:
+    """Each row's own stored SQL filter, chosen by halving the sorted filter texts.
 
     ``filters`` holds the stored boolean Spark SQL expressions in ``filter_col``;
     the rows to be filtered must carry their own text in a column of the same
     name (joined from the registry).  A null or blank text keeps the row, and a
     row where its expression is null or false is dropped.  Only the distinct
-    expression texts reach the driver: they are configuration, and more than
-    ``max_distinct`` of them is an error.
+    expression texts reach the driver: they are configuration.  A row compares
+    its text with about log2 of them.
     """
     texts = [r[0] for r in (filters.select(F.trim(F.col(filter_col)).alias("f"))
-                            .filter("f IS NOT NULL AND f != ''").distinct()
-                            .limit(max_distinct + 1).collect())]
-    if len(texts) > max_distinct:
-        raise ValueError("too many distinct stored filters")
-    cond = F.lit(True)
-    branches = None
-    for text in sorted(texts):
-        test = F.coalesce(F.expr(text), F.lit(False))
-        hit = F.trim(F.col(filter_col)) == F.lit(text)
-        branches = F.when(hit, test) if branches is None else branches.when(hit, test)
-    if branches is not None:
-        cond = branches.otherwise(F.lit(True))
-    return cond
+                            .filter("f IS NOT NULL AND f != ''").distinct().collect())]
+    texts.sort()
+    own = F.trim(F.col(filter_col))
+
+    def among(low: int, high: int) -> Column:
+        if high - low == 1:
+            return F.coalesce(F.expr(texts[low]), F.lit(False))
+        middle = (low + high) // 2
+        return F.when(own < F.lit(texts[middle]), among(low, middle)).otherwise(among(middle, high))
+
+    return F.when(own != "", among(0, len(texts))).otherwise(F.lit(True)) if texts else F.lit(True)

@@ -115,11 +115,11 @@ def brand_share_by_month(market_rows: DataFrame, programs: DataFrame, label_maps
     return with_share_of_total(g, "revenue_resold", ["program_id", "month"], "share")
 
 
-def approx_distinct_brands(market_rows: DataFrame, programs: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Per program and month, an approximate distinct count of brand ids and the exact row count."""
+def approx_distinct_brands(market_rows: DataFrame, programs: DataFrame, log_entries: int = 15) -> DataFrame:
+    """Per program and month, a distinct count of brand ids (exact when small) and the exact row count."""
     rows = month_own_version(market_rows.select("program_id", "version", "day", "brand_id"), programs)
     return (rows.groupBy("program_id", "month")
-            .agg(F.approx_count_distinct("brand_id", rsd).alias("brands"), F.count(F.lit(1)).alias("n_rows")))
+            .agg(F.theta_sketch_estimate(F.theta_sketch_agg("brand_id", log_entries)).alias("brands"), F.count(F.lit(1)).alias("n_rows")))
 
 
 # ------------------------------------------------------------ quality views

@@ -17,7 +17,7 @@ from revlens.functions.metrics import cpm, fill_rate, rpm
 from revlens.functions.periods import iso_week_start, month_label
 from revlens.operators.compare import segment_vs_all, share_of_total
 from revlens.operators.filters import include_exclude, member_filter, stored_filter_condition
-from revlens.sources.auction_log import CURRENT_LINES_SQL, current_clean_lines, current_rows
+from revlens.sources.auction_log import CURRENT_LINES_SQL, current_clean_lines, latest_deliveries
 from revlens.sources.tables import Tables
 
 
@@ -206,10 +206,11 @@ def top_sites(lines: DataFrame, k: int = 10) -> DataFrame:
     shuffle (window group limit), so only the top rows of every task move.
     """
     g = lines.groupBy("seller_id", "site").agg(F.sum("revenue").alias("revenue"))
-    g = g.withColumn("share", share_of_total("revenue", ["seller_id"]))
+    totals = g.groupBy("seller_id").agg(F.sum("revenue").alias("total"))
     order = Window.partitionBy("seller_id").orderBy(F.col("revenue").desc_nulls_last(), F.col("site").asc())
     ranked = g.filter(F.col("site").isNotNull()).withColumn("rank", F.row_number().over(order))
-    return ranked.filter(F.col("rank") <= k).select("seller_id", "rank", "site", "revenue", "share")
+    return (ranked.filter(F.col("rank") <= k).join(totals, "seller_id")
+            .select("seller_id", "rank", "site", "revenue", F.try_divide("revenue", "total").alias("share")))
 
 
 # ------------------------------------------------------------ history and approximation
@@ -234,11 +235,15 @@ def revenue_anomalies(lines: DataFrame, days: int = 28, min_history: int = 7,
                     (F.abs("z") > threshold).alias("anomaly"))
 
 
-def approx_distinct_sites(rows: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Per seller and month, an approximate distinct count of sites (HyperLogLog++)."""
-    cur = current_rows(rows, ["seller_id", "date", "site"])
+def approx_distinct_sites(rows: DataFrame, log_entries: int = 15) -> DataFrame:
+    """Per seller and month, an approximate distinct count of sites.
+
+    A theta sketch is exact up to its number of entries.  Replayed lines don't change a
+    distinct count, so they stay in.
+    """
+    cur = rows.join(latest_deliveries(rows).select("delivery_id"), "delivery_id", "left_semi")
     return (cur.groupBy("seller_id", month_label("date").alias("month"))
-            .agg(F.approx_count_distinct("site", rsd).alias("sites")))
+            .agg(F.theta_sketch_estimate(F.theta_sketch_agg("site", log_entries)).alias("sites")))
 
 
 def approx_rpm_quantiles(lines: DataFrame, accuracy: int = 10000) -> DataFrame:

@@ -53,11 +53,6 @@ def stable(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def partition_values(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    return df.select(*columns).distinct()
-
-
-
 def _partition_path(path: str, values: Sequence[tuple[str, object]]) -> str:
     return "/".join([path.rstrip("/")] + [f"{c}={v}" for c, v in values])
 

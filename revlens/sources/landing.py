@@ -54,7 +54,9 @@ def scan_daily_logs(spark: SparkSession, root: str, catalog: DataFrame, start: d
         return spark.createDataFrame([], PARSED_SCHEMA)
     try:
         lines = read_log_files(spark, glob)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], PARSED_SCHEMA)
     return parse_log_lines(lines, catalog)
 
@@ -186,9 +188,9 @@ def scan_logs_by_header(spark: SparkSession, files: DataFrame, catalog: DataFram
                 taken.add(name)
                 raw = F.when(F.col(f"_f{i}") != EMPTY_FIELD, F.col(f"_f{i}"))
                 if kinds[name] == "int":
-                    raw = F.when(raw.rlike(INTEGER_PATTERN), raw.cast("bigint"))
+                    raw = F.when(raw.rlike(INTEGER_PATTERN), raw.try_cast("bigint"))
                 elif kinds[name] == "amount":
-                    raw = F.when(raw.rlike(AMOUNT_PATTERN), raw.cast("double"))
+                    raw = F.when(raw.rlike(AMOUNT_PATTERN), raw.try_cast("double"))
                 cols.append(raw.alias(name))
         rev = next((f for f in fields if f.startswith(REVENUE_HEADER_PREFIX) and f.endswith(")")), None)
         currency = F.lit(rev[len(REVENUE_HEADER_PREFIX):-1] if rev else None).cast("string")

@@ -54,9 +54,9 @@ def header_positions(lines: DataFrame, catalog: DataFrame) -> DataFrame:
 
 def _typed(raw: F.Column, kind: str) -> F.Column:
     if kind == "int":
-        return F.when(raw.rlike(INTEGER_PATTERN), raw.cast("bigint"))
+        return F.when(raw.rlike(INTEGER_PATTERN), raw.try_cast("bigint"))
     if kind == "amount":
-        return F.when(raw.rlike(AMOUNT_PATTERN), raw.cast("double"))
+        return F.when(raw.rlike(AMOUNT_PATTERN), raw.try_cast("double"))
     return raw
 
 
