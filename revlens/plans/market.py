@@ -115,6 +115,17 @@ def brand_share_by_month(market_rows: DataFrame, programs: DataFrame, label_maps
     return with_share_of_total(g, "revenue_resold", ["program_id", "month"], "share")
 
 
+def buyer_segment_vs_all(market_rows: DataFrame, programs: DataFrame, label_maps: DataFrame, text: str) -> DataFrame:
+    """Per program, the current month's resold revenue of buyers whose label contains ``text``, next to an ALL row."""
+    rows = newsletter_rows(market_rows, programs).filter("is_current")
+    pre = rows.groupBy("program_id", "buyer_id").agg(*_sums("revenue_resold"))
+    labelled = apply_labels(pre, label_dictionary(label_maps), {"buyer_id": "buyer_id"})
+    everyone = F.lit("ALL")
+    tags = F.when(F.contains("buyer_id", F.lit(text)), F.array(everyone, F.col("buyer_id"))).otherwise(F.array(everyone))
+    return (labelled.withColumn("buyer", F.explode(tags)).groupBy("program_id", "buyer")
+            .agg(*_sums("revenue_resold")))
+
+
 def approx_distinct_brands(market_rows: DataFrame, programs: DataFrame, log_entries: int = 15) -> DataFrame:
     """Per program and month, a distinct count of brand ids (exact when small) and the exact row count."""
     rows = month_own_version(market_rows.select("program_id", "version", "day", "brand_id"), programs)
@@ -312,6 +323,11 @@ def run_brand_share_by_month(spark: SparkSession, root: str) -> DataFrame:
     return brand_share_by_month(t.market_rows, t.programs, t.label_maps)
 
 
+def run_buyer_segment_vs_all(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return buyer_segment_vs_all(t.market_rows, t.programs, t.label_maps, "Tri")
+
+
 def run_approx_distinct_brands(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     return approx_distinct_brands(t.market_rows, t.programs)
@@ -614,3 +630,22 @@ s AS (SELECT *, revenue_resold / nullif(sum(CASE WHEN NOT group_total THEN reven
 SELECT program_id, brand, period, key_total, group_total, revenue_resold, share_of_brand,
        CASE WHEN NOT group_total THEN (revenue_resold - b) / nullif(b, 0) END AS evolution
 FROM s"""
+
+
+BUYER_SEGMENT_VS_ALL_SQL = """
+WITH last AS (SELECT program_id, date_trunc('month', max(day)) AS month FROM market_rows GROUP BY 1),
+want AS (
+  SELECT l.program_id, l.month, p.first_version_id + date_diff('month', date_trunc('month', p.first_version_date), l.month) AS version
+  FROM last l JOIN programs p USING (program_id)),
+cur AS (
+  SELECT DISTINCT m.* FROM market_rows m JOIN want w
+  ON m.program_id = w.program_id AND m.version = w.version AND date_trunc('month', m.day) = w.month
+  WHERE m.buyer_id IS NOT NULL AND m.brand_id IS NOT NULL AND m.sales_channel IS NOT NULL),
+names AS (
+  SELECT CASE map_type WHEN 'house' THEN 'house' ELSE platform_code END || '-' || id AS buyer_id, min(trim(label)) AS label
+  FROM label_maps WHERE trim(label) <> '' AND (map_type = 'house' OR dimension = 'buyer_id') GROUP BY 1),
+named AS (SELECT program_id, coalesce(label, buyer_id) AS buyer, revenue_resold FROM cur LEFT JOIN names USING (buyer_id))
+SELECT program_id, buyer, sum(revenue_resold) AS revenue_resold FROM named WHERE contains(buyer, 'Tri') GROUP BY 1, 2
+UNION ALL
+SELECT program_id, 'ALL', sum(revenue_resold) FROM named GROUP BY 1
+"""

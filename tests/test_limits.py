@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 
+from compare import assert_same
+from conftest import data_dir, duck
+
 from revlens.operators.aggregate import pivot_metrics
 from revlens.operators.filters import stored_filter_condition
-from revlens.plans import analytics
+from revlens.plans import analytics, market
 from revlens.plans.reporting import approx_distinct_sites, top_sites
 
 
@@ -45,3 +49,9 @@ def test_segments_settle_whatever_the_first_limit(spark, sf001):
     few, many = ({r["seller_id"]: r["segment"] for r in analytics.seller_segments(daily, max_iter=n).collect()} for n in (1, 100))
     assert few == many
 
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_chosen_buyers_next_to_all(spark, scale):
+    root = data_dir(scale)
+    assert_same(market.run_buyer_segment_vs_all(spark, root), duck(root), market.BUYER_SEGMENT_VS_ALL_SQL)
