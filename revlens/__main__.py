@@ -2,8 +2,10 @@
 
     python -m revlens list
     python -m revlens <report> <table root> <output folder> [--master local[8]]
+        [--start 2024-01-01] [--end 2024-01-31] [--seller ID ...] [--month 2024-01]
 
-Reports are the ``run_<name>`` functions of the report modules.
+Reports are the ``run_<name>`` functions of the report modules.  Reports on the
+auction log take a period and sellers, and newsletter reports take a month.
 """
 
 from __future__ import annotations
@@ -11,9 +13,11 @@ from __future__ import annotations
 import argparse
 import inspect
 import sys
+from datetime import date
 
 from revlens.plans import analytics, market, presentation, quality, reporting, uplift
 from revlens.sources import registry
+from revlens.sources.tables import Scope
 from revlens.streaming import ingest
 
 MODULES = [uplift, reporting, market, quality, presentation, analytics, registry, ingest]
@@ -29,12 +33,24 @@ def reports() -> dict:
     return out
 
 
+def _day(text: str) -> str:
+    return date.fromisoformat(text).isoformat()
+
+
+def _month(text: str) -> str:
+    return _day(f"{text}-01")[:7]
+
+
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="revlens", description=__doc__.split("\n")[0])
     parser.add_argument("report", help="report name, or 'list'")
     parser.add_argument("root", nargs="?", help="folder holding <table>.parquet")
     parser.add_argument("out", nargs="?", help="output folder (Parquet)")
     parser.add_argument("--master", default=None, help="Spark master; the default uses the platform's session")
+    parser.add_argument("--start", type=_day, help="first day of an auction log report")
+    parser.add_argument("--end", type=_day, help="last day of an auction log report")
+    parser.add_argument("--seller", action="append", default=[], help="seller id; may be given several times")
+    parser.add_argument("--month", type=_month, help="month of a newsletter report; the latest if left out")
     args = parser.parse_args(argv)
     known = reports()
     if args.report == "list":
@@ -42,10 +58,17 @@ def main(argv: list[str] | None = None) -> int:
         return 0
     if args.report not in known or not args.root or not args.out:
         parser.error("give a known report, a table root and an output folder")
+    options = {}
+    if args.start or args.end or args.seller:
+        options["scope"] = Scope(args.start, args.end, tuple(args.seller))
+    if args.month:
+        options["month"] = args.month
+    for name in options.keys() - inspect.signature(known[args.report]).parameters.keys():
+        parser.error(f"{args.report} takes no {'period or sellers' if name == 'scope' else name}")
     from pyspark.sql import SparkSession
     from revlens.session import build_session
     spark = build_session(master=args.master) if args.master else SparkSession.builder.getOrCreate()
-    known[args.report](spark, args.root).write.mode("overwrite").parquet(args.out)
+    known[args.report](spark, args.root, **options).write.mode("overwrite").parquet(args.out)
     return 0
 
 

@@ -168,21 +168,22 @@ def _channel_month_sums(rows: DataFrame, label_maps: DataFrame) -> DataFrame:
     return labelled.groupBy("program_id", "month", "is_current", "sales_channel").agg(*_sums())
 
 
-def newsletter_cube(market_rows: DataFrame, programs: DataFrame) -> DataFrame:
+def newsletter_cube(market_rows: DataFrame, programs: DataFrame, month: str | None = None) -> DataFrame:
     """Newsletter rows summed by program, month and the three raw dimension ids.
 
     Every newsletter table is a roll-up of this small table, so a job writing
     several of them computes it once (and may checkpoint it).
     """
-    rows = newsletter_rows(market_rows, programs)
+    rows = newsletter_rows(market_rows, programs, month)
     return rows.groupBy("program_id", "month", "is_current", "current_month", "sales_channel", "brand_id",
                         "buyer_id").agg(*_sums())
 
 
-def market_figures(market_rows: DataFrame, programs: DataFrame, label_maps: DataFrame) -> DataFrame:
+def market_figures(market_rows: DataFrame, programs: DataFrame, label_maps: DataFrame,
+                   month: str | None = None) -> DataFrame:
     """Per program and current-month sales channel (plus a total row): revenue, CPM,
     evolution against the base month and revenue share."""
-    return figures_from_rows(newsletter_rows(market_rows, programs), label_maps)
+    return figures_from_rows(newsletter_rows(market_rows, programs, month), label_maps)
 
 
 def figures_from_rows(rows: DataFrame, label_maps: DataFrame) -> DataFrame:
@@ -219,11 +220,11 @@ def figures_from_rows(rows: DataFrame, label_maps: DataFrame) -> DataFrame:
 
 
 def top_by_deal_share(market_rows: DataFrame, programs: DataFrame, label_maps: DataFrame,
-                      dim: str, k: int = 5, hidden: str = "Unknown") -> DataFrame:
+                      dim: str, k: int = 5, hidden: str = "Unknown", month: str | None = None) -> DataFrame:
     """Per program, the ``k`` members of ``dim`` with the largest deal revenue as a share
     of the current month's resold revenue.  The member labelled ``hidden`` is never
     listed but stays in the denominator."""
-    return top_from_rows(newsletter_rows(market_rows, programs), label_maps, dim, k, hidden)
+    return top_from_rows(newsletter_rows(market_rows, programs, month), label_maps, dim, k, hidden)
 
 
 def top_from_rows(rows: DataFrame, label_maps: DataFrame, dim: str, k: int = 5,
@@ -241,9 +242,9 @@ def top_from_rows(rows: DataFrame, label_maps: DataFrame, dim: str, k: int = 5,
     return ranked.filter(F.col("rank") <= k).select("program_id", "rank", name, "revenue_deal", "deal_share")
 
 
-def period_summary(market_rows: DataFrame, programs: DataFrame) -> DataFrame:
+def period_summary(market_rows: DataFrame, programs: DataFrame, month: str | None = None) -> DataFrame:
     """Per program and headline metric: base and current month values and change in percent."""
-    rows = newsletter_rows(market_rows, programs)
+    rows = newsletter_rows(market_rows, programs, month)
     g = rows.groupBy("program_id").agg(
         *[F.sum(F.when(F.col("is_current"), F.col(m))).alias(f"{m}_cur") for m in MEASURES],
         *[F.sum(F.when(~F.col("is_current"), F.col(m))).alias(f"{m}_base") for m in MEASURES])
@@ -257,9 +258,10 @@ def period_summary(market_rows: DataFrame, programs: DataFrame) -> DataFrame:
     return out.withColumn("change_pct", safe_div(F.lit(100) * (F.col("current") - F.col("base")), F.col("base")))
 
 
-def market_margins_pivot(market_rows: DataFrame, programs: DataFrame, label_maps: DataFrame) -> DataFrame:
+def market_margins_pivot(market_rows: DataFrame, programs: DataFrame, label_maps: DataFrame,
+                         month: str | None = None) -> DataFrame:
     """Sales channel by month cells with channel totals, month totals and a grand total."""
-    cells = _channel_month_sums(newsletter_rows(market_rows, programs), label_maps)
+    cells = _channel_month_sums(newsletter_rows(market_rows, programs, month), label_maps)
     keys = ["program_id", "sales_channel", "month"]
     sets = [keys, ["program_id", "month"], ["program_id", "sales_channel"], ["program_id"]]
     g = cells.groupingSets(sets, *keys).agg(
@@ -341,37 +343,37 @@ def run_market_row_audit(spark: SparkSession, root: str) -> DataFrame:
     return market_row_audit(Tables(spark, root).market_rows)
 
 
-def run_market_figures(spark: SparkSession, root: str) -> DataFrame:
+def run_market_figures(spark: SparkSession, root: str, month: str | None = None) -> DataFrame:
     t = Tables(spark, root)
-    return market_figures(t.market_rows, t.programs, t.label_maps)
+    return market_figures(t.market_rows, t.programs, t.label_maps, month=month)
 
 
-def run_top_brands_by_deal_share(spark: SparkSession, root: str) -> DataFrame:
+def run_top_brands_by_deal_share(spark: SparkSession, root: str, month: str | None = None) -> DataFrame:
     t = Tables(spark, root)
-    return top_by_deal_share(t.market_rows, t.programs, t.label_maps, "brand_id")
+    return top_by_deal_share(t.market_rows, t.programs, t.label_maps, "brand_id", month=month)
 
 
-def run_top_buyers_by_deal_share(spark: SparkSession, root: str) -> DataFrame:
+def run_top_buyers_by_deal_share(spark: SparkSession, root: str, month: str | None = None) -> DataFrame:
     t = Tables(spark, root)
-    return top_by_deal_share(t.market_rows, t.programs, t.label_maps, "buyer_id")
+    return top_by_deal_share(t.market_rows, t.programs, t.label_maps, "buyer_id", month=month)
 
 
-def run_period_summary(spark: SparkSession, root: str) -> DataFrame:
+def run_period_summary(spark: SparkSession, root: str, month: str | None = None) -> DataFrame:
     t = Tables(spark, root)
-    return period_summary(t.market_rows, t.programs)
+    return period_summary(t.market_rows, t.programs, month=month)
 
 
-def run_market_margins_pivot(spark: SparkSession, root: str) -> DataFrame:
+def run_market_margins_pivot(spark: SparkSession, root: str, month: str | None = None) -> DataFrame:
     t = Tables(spark, root)
-    return market_margins_pivot(t.market_rows, t.programs, t.label_maps)
+    return market_margins_pivot(t.market_rows, t.programs, t.label_maps, month=month)
 
 
-def run_market_newsletter_tables(spark: SparkSession, root: str) -> DataFrame:
+def run_market_newsletter_tables(spark: SparkSession, root: str, month: str | None = None) -> DataFrame:
     t = Tables(spark, root)
-    figures = market_figures(t.market_rows, t.programs, t.label_maps)
-    brands = top_by_deal_share(t.market_rows, t.programs, t.label_maps, "brand_id")
-    buyers = top_by_deal_share(t.market_rows, t.programs, t.label_maps, "buyer_id")
-    return newsletter_summary(figures, brands, buyers, report_months(t.market_rows))
+    figures = market_figures(t.market_rows, t.programs, t.label_maps, month=month)
+    brands = top_by_deal_share(t.market_rows, t.programs, t.label_maps, "brand_id", month=month)
+    buyers = top_by_deal_share(t.market_rows, t.programs, t.label_maps, "buyer_id", month=month)
+    return newsletter_summary(figures, brands, buyers, report_months(t.market_rows, month))
 
 
 # ------------------------------------------------------------ checking SQL

@@ -2,8 +2,8 @@
 report tables that the reports are sent from.
 
 All writers replace only the partitions of their run (dynamic partition
-overwrite), so reruns are idempotent and runs for a subset of sellers or
-months leave the rest untouched.
+overwrite), so reruns are idempotent and runs for a period, a subset of sellers
+or a month leave the rest untouched.
 """
 
 from __future__ import annotations
@@ -16,23 +16,27 @@ from revlens.plans.quality import hold_back_failed, validate_auction_files
 from revlens.functions.metrics import derived
 from revlens.operators.benchmark import channel_rollup, measured_vs_control
 from revlens.plans.uplift import DAILY_METRICS, UPLIFT_COLUMNS
-from revlens.sinks.writers import existing_partitions, stable, write_partitions, write_with_empty_partitions
+from revlens.sinks.writers import stable, table_exists, write_partitions, write_with_empty_partitions
 from revlens.sources.registry import name_or_id, product_channels, seller_registry
 from revlens.sources.auction_log import curate_auction_log, current_clean_lines
 from revlens.sources.legacy_logs import parse_log_lines, rejected_log_lines
 from revlens.sources.market import report_months
-from revlens.sources.tables import Tables
+from revlens.sources.tables import EVERYTHING, Scope, Tables
 
 
 def publish_curated_auction_log(spark: SparkSession, root: str, out: str, validation_out: str | None = None,
-                                hold_back: bool = True) -> DataFrame:
+                                hold_back: bool = True, scope: Scope = EVERYTHING) -> DataFrame:
     """Write the curated auction log partitioned by seller and day.
 
     With ``hold_back`` files failing validation are left out; the validation
     results are written too when ``validation_out`` is given.  A rerun
     replaces each seller-day partition it covers, never appending twice.
+
+    A file held back leaves one row with its name and no line number, so a
+    seller-day whose only file now fails replaces what an earlier run published.
+    ``read_curated_lines`` leaves these rows out.
     """
-    rows = Tables(spark, root).auction_rows
+    rows = Tables(spark, root, scope).auction_rows
     curated = curate_auction_log(rows)
     if hold_back or validation_out:
         validation = validate_auction_files(rows)
@@ -40,6 +44,9 @@ def publish_curated_auction_log(spark: SparkSession, root: str, out: str, valida
             write_partitions(validation, validation_out, ["date"])
         if hold_back:
             curated = hold_back_failed(curated, validation)
+            held = validation.filter(~F.col("passed")).select("seller_id", "date", "source_file")
+            write_partitions(curated.unionByName(held, allowMissingColumns=True), out, ["seller_id", "date"])
+            return curated
     write_partitions(curated, out, ["seller_id", "date"])
     return curated
 
@@ -80,8 +87,8 @@ def publish_market_months_from_landing(spark: SparkSession, landing_root: str, r
     return monthly
 
 
-def publish_newsletter_tables(spark: SparkSession, root: str, out: str) -> None:
-    """Write figures, top brands and top buyers per program and current month.
+def publish_newsletter_tables(spark: SparkSession, root: str, out: str, month: str | None = None) -> None:
+    """Write figures, top brands and top buyers per program and current month, or for ``month`` (yyyy-MM).
 
     Every registered program's current month gets all three tables, empty
     ones included, and a rerun overwrites only those program-months.  The
@@ -89,9 +96,9 @@ def publish_newsletter_tables(spark: SparkSession, root: str, out: str) -> None:
     rows are read once.
     """
     t = Tables(spark, root)
-    months = report_months(t.market_rows).select("program_id", F.col("current_month").alias("month"))
+    months = report_months(t.market_rows, month).select("program_id", F.col("current_month").alias("month"))
     expected = t.programs.select("program_id").join(months, "program_id")
-    cube = stable(newsletter_cube(t.market_rows, t.programs))
+    cube = stable(newsletter_cube(t.market_rows, t.programs, month))
     tables = {
         "figures": figures_from_rows(cube, t.label_maps),
         "top_brands": top_from_rows(cube, t.label_maps, "brand_id"),
@@ -102,21 +109,23 @@ def publish_newsletter_tables(spark: SparkSession, root: str, out: str) -> None:
         write_with_empty_partitions(with_month, f"{out.rstrip('/')}/{name}", ["program_id", "month"], expected)
 
 
-def publish_seller_reports(spark: SparkSession, root: str, out: str, resume: bool = False) -> list[str]:
+def publish_seller_reports(spark: SparkSession, root: str, out: str, run: str | None = None,
+                           scope: Scope = EVERYTHING) -> DataFrame:
     """Write every mailed seller's daily uplift table and period summary, one folder per seller.
 
     One job serves all sellers.  Sellers without rows still get empty tables
-    with the full schema.  With ``resume`` the sellers whose folders already
-    exist (a stopped earlier run) are skipped.  Returns the sellers written.
+    with the full schema.  ``run`` names a run, such as the month it reports: its
+    sellers are recorded under ``<out>/written`` once both tables are complete,
+    and the same run started again writes only sellers not recorded yet.  Another
+    run writes all sellers anew.  Returns the sellers written (seller_id).
     """
-    t = Tables(spark, root)
+    t = Tables(spark, root, scope)
     sellers = t.sellers.filter(F.coalesce("send_mail", F.lit(True)))
-    daily_dir, summary_dir = f"{out.rstrip('/')}/daily", f"{out.rstrip('/')}/summary"
-    if resume:
-        done = set(existing_partitions(spark, daily_dir, "seller_id")) & set(
-            existing_partitions(spark, summary_dir, "seller_id"))
-        if done:
-            sellers = sellers.filter(~F.col("seller_id").isin(sorted(done)))
+    daily_dir, summary_dir, written_dir = (f"{out.rstrip('/')}/{name}" for name in ("daily", "summary", "written"))
+    if run is not None and table_exists(spark, written_dir):
+        written = spark.read.schema("seller_id string, run string").parquet(written_dir)
+        sellers = sellers.join(written.filter(F.col("run") == run), "seller_id", "left_anti")
+    sellers = stable(sellers)
     # Both tables are roll-ups of one checkpointed per-channel daily aggregate,
     # so the log is read and de-duplicated once.
     lines = current_clean_lines(t.auction_rows, UPLIFT_COLUMNS)
@@ -132,4 +141,6 @@ def publish_seller_reports(spark: SparkSession, root: str, out: str, resume: boo
     expected = sellers.select("seller_id")
     write_with_empty_partitions(daily, daily_dir, ["seller_id"], expected)
     write_with_empty_partitions(summary, summary_dir, ["seller_id"], expected)
-    return [r[0] for r in expected.collect()]
+    if run is not None:
+        expected.withColumn("run", F.lit(run)).write.mode("append").partitionBy("run").parquet(written_dir)
+    return expected

@@ -18,11 +18,11 @@ from revlens.functions.periods import iso_week_start, month_label
 from revlens.operators.compare import segment_vs_all, share_of_total
 from revlens.operators.filters import include_exclude, member_filter, stored_filter_condition
 from revlens.sources.auction_log import CURRENT_LINES_SQL, current_clean_lines, latest_deliveries
-from revlens.sources.tables import Tables
+from revlens.sources.tables import EVERYTHING, Scope, Tables
 
 
-def _lines(spark: SparkSession, root: str, *columns: str) -> DataFrame:
-    return current_clean_lines(Tables(spark, root).auction_rows, columns)
+def _lines(spark: SparkSession, root: str, scope: Scope, *columns: str) -> DataFrame:
+    return current_clean_lines(Tables(spark, root, scope).auction_rows, columns)
 
 
 # ------------------------------------------------------------ plain aggregates
@@ -258,18 +258,18 @@ def approx_rpm_quantiles(lines: DataFrame, accuracy: int = 10000) -> DataFrame:
 
 # ------------------------------------------------------------ table level
 
-def run_channel_daily_metrics(spark: SparkSession, root: str) -> DataFrame:
-    return channel_daily_metrics(_lines(spark, root, "seller_id", "date", "channel", "ad_requests",
+def run_channel_daily_metrics(spark: SparkSession, root: str, scope: Scope = EVERYTHING) -> DataFrame:
+    return channel_daily_metrics(_lines(spark, root, scope, "seller_id", "date", "channel", "ad_requests",
                                         "imps", "ad_e_cpm", "estimated_revenue"))
 
 
-def run_revenue_repair_audit(spark: SparkSession, root: str) -> DataFrame:
-    return revenue_repair_audit(_lines(spark, root, "seller_id", "date", "imps", "ad_e_cpm",
+def run_revenue_repair_audit(spark: SparkSession, root: str, scope: Scope = EVERYTHING) -> DataFrame:
+    return revenue_repair_audit(_lines(spark, root, scope, "seller_id", "date", "imps", "ad_e_cpm",
                                        "estimated_revenue"))
 
 
-def run_orphan_sellers(spark: SparkSession, root: str) -> DataFrame:
-    t = Tables(spark, root)
+def run_orphan_sellers(spark: SparkSession, root: str, scope: Scope = EVERYTHING) -> DataFrame:
+    t = Tables(spark, root, scope)
     lines = current_clean_lines(t.auction_rows, ["seller_id", "date", "imps", "ad_e_cpm", "estimated_revenue"])
     return orphan_sellers(lines, t.sellers)
 
@@ -277,79 +277,79 @@ def run_orphan_sellers(spark: SparkSession, root: str) -> DataFrame:
 _SEGMENT_COLS = ("seller_id", "country", "ad_requests", "imps", "ad_e_cpm", "estimated_revenue")
 
 
-def run_segment_vs_all(spark: SparkSession, root: str) -> DataFrame:
-    return segment_report(_lines(spark, root, *_SEGMENT_COLS))
+def run_segment_vs_all(spark: SparkSession, root: str, scope: Scope = EVERYTHING) -> DataFrame:
+    return segment_report(_lines(spark, root, scope, *_SEGMENT_COLS))
 
 
-def run_segment_group_vs_all(spark: SparkSession, root: str) -> DataFrame:
-    return segment_report(_lines(spark, root, *_SEGMENT_COLS), merged_label="FR+DE")
+def run_segment_group_vs_all(spark: SparkSession, root: str, scope: Scope = EVERYTHING) -> DataFrame:
+    return segment_report(_lines(spark, root, scope, *_SEGMENT_COLS), merged_label="FR+DE")
 
 
-def run_segment_vs_all_wide(spark: SparkSession, root: str) -> DataFrame:
-    return segment_vs_all_wide(_lines(spark, root, "date", *_SEGMENT_COLS))
+def run_segment_vs_all_wide(spark: SparkSession, root: str, scope: Scope = EVERYTHING) -> DataFrame:
+    return segment_vs_all_wide(_lines(spark, root, scope, "date", *_SEGMENT_COLS))
 
 
-def run_buyer_filter_contains(spark: SparkSession, root: str) -> DataFrame:
-    return buyer_filter_contains(_lines(spark, root, "seller_id", "buyer", "imps", "ad_e_cpm",
+def run_buyer_filter_contains(spark: SparkSession, root: str, scope: Scope = EVERYTHING) -> DataFrame:
+    return buyer_filter_contains(_lines(spark, root, scope, "seller_id", "buyer", "imps", "ad_e_cpm",
                                         "estimated_revenue"))
 
 
-def run_include_exclude_filter(spark: SparkSession, root: str) -> DataFrame:
-    return include_exclude_report(_lines(spark, root, "seller_id", "device", "country", "ad_requests",
+def run_include_exclude_filter(spark: SparkSession, root: str, scope: Scope = EVERYTHING) -> DataFrame:
+    return include_exclude_report(_lines(spark, root, scope, "seller_id", "device", "country", "ad_requests",
                                          "imps", "ad_e_cpm", "estimated_revenue"))
 
 
-def run_device_pivot_row(spark: SparkSession, root: str) -> DataFrame:
-    return device_pivot_row(_lines(spark, root, "device", "imps", "ad_e_cpm", "estimated_revenue"))
+def run_device_pivot_row(spark: SparkSession, root: str, scope: Scope = EVERYTHING) -> DataFrame:
+    return device_pivot_row(_lines(spark, root, scope, "device", "imps", "ad_e_cpm", "estimated_revenue"))
 
 
-def run_custom_filter_revenue(spark: SparkSession, root: str) -> DataFrame:
-    t = Tables(spark, root)
+def run_custom_filter_revenue(spark: SparkSession, root: str, scope: Scope = EVERYTHING) -> DataFrame:
+    t = Tables(spark, root, scope)
     lines = current_clean_lines(t.auction_rows, ["seller_id", "date", "channel", "site", "device",
                                                  "country", "buyer", "ad_requests", "imps",
                                                  "ad_e_cpm", "estimated_revenue"])
     return custom_filter_revenue(lines, t.sellers)
 
 
-def run_weekly_reaggregate(spark: SparkSession, root: str) -> DataFrame:
-    return weekly_reaggregate(_lines(spark, root, "seller_id", "date", "channel", "ad_requests",
+def run_weekly_reaggregate(spark: SparkSession, root: str, scope: Scope = EVERYTHING) -> DataFrame:
+    return weekly_reaggregate(_lines(spark, root, scope, "seller_id", "date", "channel", "ad_requests",
                                      "imps", "ad_e_cpm", "estimated_revenue"))
 
 
-def run_custom_metric(spark: SparkSession, root: str) -> DataFrame:
-    t = Tables(spark, root)
+def run_custom_metric(spark: SparkSession, root: str, scope: Scope = EVERYTHING) -> DataFrame:
+    t = Tables(spark, root, scope)
     lines = current_clean_lines(t.auction_rows, ["seller_id", "date", "channel", "ad_requests", "imps",
                                                  "ad_e_cpm", "estimated_revenue", "bids", "won_imps"])
     return custom_metric(spark, lines, t.column_catalog)
 
 
-def run_device_share_of_day(spark: SparkSession, root: str) -> DataFrame:
-    return device_share_of_day(_lines(spark, root, "seller_id", "date", "device", "imps", "ad_e_cpm",
+def run_device_share_of_day(spark: SparkSession, root: str, scope: Scope = EVERYTHING) -> DataFrame:
+    return device_share_of_day(_lines(spark, root, scope, "seller_id", "date", "device", "imps", "ad_e_cpm",
                                       "estimated_revenue"))
 
 
-def run_buyer_revenue_mix(spark: SparkSession, root: str) -> DataFrame:
-    return buyer_revenue_mix(_lines(spark, root, "seller_id", "buyer", "imps", "ad_e_cpm",
+def run_buyer_revenue_mix(spark: SparkSession, root: str, scope: Scope = EVERYTHING) -> DataFrame:
+    return buyer_revenue_mix(_lines(spark, root, scope, "seller_id", "buyer", "imps", "ad_e_cpm",
                                     "estimated_revenue"))
 
 
-def run_top_sites(spark: SparkSession, root: str) -> DataFrame:
-    return top_sites(_lines(spark, root, "seller_id", "site", "imps", "ad_e_cpm", "estimated_revenue"))
+def run_top_sites(spark: SparkSession, root: str, scope: Scope = EVERYTHING) -> DataFrame:
+    return top_sites(_lines(spark, root, scope, "seller_id", "site", "imps", "ad_e_cpm", "estimated_revenue"))
 
 
-def run_revenue_anomalies(spark: SparkSession, root: str) -> DataFrame:
-    t = Tables(spark, root)
+def run_revenue_anomalies(spark: SparkSession, root: str, scope: Scope = EVERYTHING) -> DataFrame:
+    t = Tables(spark, root, scope)
     lines = current_clean_lines(t.auction_rows, ["seller_id", "date", "imps", "ad_e_cpm", "estimated_revenue"])
     lines = lines.join(t.sellers.select("seller_id"), "seller_id", "left_semi")
     return revenue_anomalies(lines)
 
 
-def run_approx_distinct_sites(spark: SparkSession, root: str) -> DataFrame:
-    return approx_distinct_sites(Tables(spark, root).auction_rows)
+def run_approx_distinct_sites(spark: SparkSession, root: str, scope: Scope = EVERYTHING) -> DataFrame:
+    return approx_distinct_sites(Tables(spark, root, scope).auction_rows)
 
 
-def run_approx_rpm_quantiles(spark: SparkSession, root: str) -> DataFrame:
-    return approx_rpm_quantiles(_lines(spark, root, "seller_id", "ad_requests", "imps", "ad_e_cpm",
+def run_approx_rpm_quantiles(spark: SparkSession, root: str, scope: Scope = EVERYTHING) -> DataFrame:
+    return approx_rpm_quantiles(_lines(spark, root, scope, "seller_id", "ad_requests", "imps", "ad_e_cpm",
                                        "estimated_revenue"))
 
 

@@ -17,7 +17,7 @@ from revlens.functions.periods import iso_week_start, month_label
 from revlens.operators.benchmark import channel_rollup, measured_vs_control, uplift_table
 from revlens.sources.auction_log import CURRENT_LINES_SQL, current_clean_lines
 from revlens.sources.registry import SELLER_ARMS_SQL, name_or_id, product_channels, seller_registry
-from revlens.sources.tables import Tables
+from revlens.sources.tables import EVERYTHING, Scope, Tables
 
 DAILY_METRICS = ["baseline_revenue", "uplift_cur", "uplift_perc", "rpm", "rpm_bc",
                  "cpm", "cpm_bc", "fill_rate", "fill_rate_bc"]
@@ -30,8 +30,9 @@ UPLIFT_COLUMNS = ("seller_id", "date", "channel", "ad_requests", "imps", "ad_e_c
 class UpliftInputs:
     """Current lines and the registered sellers' arms of one table root."""
 
-    def __init__(self, spark: SparkSession, root: str, extra_columns: tuple[str, ...] = ()):
-        t = Tables(spark, root)
+    def __init__(self, spark: SparkSession, root: str, extra_columns: tuple[str, ...] = (),
+                 scope: Scope = EVERYTHING):
+        t = Tables(spark, root, scope)
         self.sellers = t.sellers
         self.products = t.products
         self.lines = current_clean_lines(t.auction_rows, UPLIFT_COLUMNS + tuple(extra_columns))
@@ -170,68 +171,68 @@ def format_report_table(lines: DataFrame, arms: DataFrame) -> DataFrame:
 
 # ------------------------------------------------------------------- table level
 
-def run_uplift_summary(spark: SparkSession, root: str) -> DataFrame:
-    i = UpliftInputs(spark, root)
+def run_uplift_summary(spark: SparkSession, root: str, scope: Scope = EVERYTHING) -> DataFrame:
+    i = UpliftInputs(spark, root, scope=scope)
     return uplift_summary(i.lines, i.sellers, i.products)
 
 
-def run_uplift_daily(spark: SparkSession, root: str) -> DataFrame:
-    i = UpliftInputs(spark, root)
+def run_uplift_daily(spark: SparkSession, root: str, scope: Scope = EVERYTHING) -> DataFrame:
+    i = UpliftInputs(spark, root, scope=scope)
     return uplift_daily(i.lines, i.arms)
 
 
-def run_uplift_by_product(spark: SparkSession, root: str) -> DataFrame:
-    i = UpliftInputs(spark, root)
+def run_uplift_by_product(spark: SparkSession, root: str, scope: Scope = EVERYTHING) -> DataFrame:
+    i = UpliftInputs(spark, root, scope=scope)
     return uplift_by_product(i.lines, i.sellers)
 
 
-def run_uplift_daily_pooled(spark: SparkSession, root: str) -> DataFrame:
-    i = UpliftInputs(spark, root)
+def run_uplift_daily_pooled(spark: SparkSession, root: str, scope: Scope = EVERYTHING) -> DataFrame:
+    i = UpliftInputs(spark, root, scope=scope)
     return uplift_daily_pooled(i.lines, i.sellers)
 
 
-def run_uplift_by_arm(spark: SparkSession, root: str) -> DataFrame:
-    i = UpliftInputs(spark, root)
+def run_uplift_by_arm(spark: SparkSession, root: str, scope: Scope = EVERYTHING) -> DataFrame:
+    i = UpliftInputs(spark, root, scope=scope)
     return uplift_by_arm(i.lines, i.arms)
 
 
-def run_uplift_by_device(spark: SparkSession, root: str) -> DataFrame:
-    i = UpliftInputs(spark, root, ("device",))
+def run_uplift_by_device(spark: SparkSession, root: str, scope: Scope = EVERYTHING) -> DataFrame:
+    i = UpliftInputs(spark, root, ("device",), scope=scope)
     return uplift_by_dimension(i.lines, i.arms, "device", with_share=True)
 
 
-def run_uplift_by_country(spark: SparkSession, root: str) -> DataFrame:
-    i = UpliftInputs(spark, root, ("country",))
+def run_uplift_by_country(spark: SparkSession, root: str, scope: Scope = EVERYTHING) -> DataFrame:
+    i = UpliftInputs(spark, root, ("country",), scope=scope)
     return uplift_by_dimension(i.lines, i.arms, "country")
 
 
-def run_uplift_weekly(spark: SparkSession, root: str) -> DataFrame:
-    i = UpliftInputs(spark, root)
+def run_uplift_weekly(spark: SparkSession, root: str, scope: Scope = EVERYTHING) -> DataFrame:
+    i = UpliftInputs(spark, root, scope=scope)
     return uplift_weekly(i.lines, i.arms)
 
 
-def run_seller_month_summary(spark: SparkSession, root: str) -> DataFrame:
-    i = UpliftInputs(spark, root)
+def run_seller_month_summary(spark: SparkSession, root: str, scope: Scope = EVERYTHING) -> DataFrame:
+    i = UpliftInputs(spark, root, scope=scope)
     return seller_month_summary(i.lines, i.arms)
 
 
-def run_control_gaps(spark: SparkSession, root: str) -> DataFrame:
-    i = UpliftInputs(spark, root)
+def run_control_gaps(spark: SparkSession, root: str, scope: Scope = EVERYTHING) -> DataFrame:
+    i = UpliftInputs(spark, root, scope=scope)
     return control_gaps(i.lines, i.arms)
 
 
-def run_all_sellers_report_tables(spark: SparkSession, root: str) -> DataFrame:
-    i = UpliftInputs(spark, root)
+def run_all_sellers_report_tables(spark: SparkSession, root: str, scope: Scope = EVERYTHING) -> DataFrame:
+    i = UpliftInputs(spark, root, scope=scope)
     return report_tables(i.lines, i.sellers, i.products)
 
 
-def run_kpi_messages(spark: SparkSession, root: str) -> DataFrame:
-    i = UpliftInputs(spark, root, ("currency",))
+def run_kpi_messages(spark: SparkSession, root: str, scope: Scope = EVERYTHING) -> DataFrame:
+    i = UpliftInputs(spark, root, ("currency",), scope=scope)
     return kpi_messages(i.lines, i.sellers, i.products)
 
 
-def run_format_report_table(spark: SparkSession, root: str) -> DataFrame:
-    i = UpliftInputs(spark, root, ("currency",))
+def run_format_report_table(spark: SparkSession, root: str, scope: Scope = EVERYTHING) -> DataFrame:
+    i = UpliftInputs(spark, root, ("currency",), scope=scope)
     return format_report_table(i.lines, i.arms)
 
 
@@ -363,9 +364,9 @@ FROM u"""
 
 # ------------------------------------------------------------ added reports
 
-def run_uplift_by_site(spark: SparkSession, root: str) -> DataFrame:
+def run_uplift_by_site(spark: SparkSession, root: str, scope: Scope = EVERYTHING) -> DataFrame:
     """Per seller and site, uplift against the same site's control arm and the site's revenue share."""
-    i = UpliftInputs(spark, root, ("site",))
+    i = UpliftInputs(spark, root, ("site",), scope=scope)
     return uplift_by_dimension(i.lines, i.arms, "site", with_share=True)
 
 

@@ -53,8 +53,11 @@ def stable(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def _partition_path(path: str, values: Sequence[tuple[str, object]]) -> str:
-    return "/".join([path.rstrip("/")] + [f"{c}={v}" for c, v in values])
+def _partition_path(spark: SparkSession, path: str, values: Sequence[tuple[str, object]]) -> str:
+    """Folder of one partition, with special characters and nulls written as Spark writes them."""
+    names = spark.sparkContext._jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils
+    return "/".join([path.rstrip("/")] + [
+        names.getPartitionPathString(c, None if v is None else str(v)) for c, v in values])
 
 
 def write_with_empty_partitions(df: DataFrame, path: str, partition_by: Sequence[str],
@@ -71,20 +74,4 @@ def write_with_empty_partitions(df: DataFrame, path: str, partition_by: Sequence
                .join(df.select(*partition_by).distinct(), list(partition_by), "left_anti").collect())
     empty = df.limit(0).drop(*partition_by).coalesce(1)
     for row in missing:
-        empty.write.mode("overwrite").format(fmt).save(_partition_path(path, [(c, row[c]) for c in partition_by]))
-
-
-def existing_partitions(spark: SparkSession, path: str, column: str) -> list[str]:
-    """Values of the ``column=value`` folders directly under ``path`` (a listing, no data read)."""
-    if not table_exists(spark, path):
-        return []
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    prefix = f"{column}="
-    out = []
-    for status in fs.listStatus(hpath):
-        name = status.getPath().getName()
-        if status.isDirectory() and name.startswith(prefix):
-            out.append(name[len(prefix):])
-    return out
+        empty.write.mode("overwrite").format(fmt).save(_partition_path(df.sparkSession, path, [(c, row[c]) for c in partition_by]))

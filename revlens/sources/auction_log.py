@@ -124,6 +124,6 @@ def read_curated_lines(spark, path: str) -> DataFrame:
 
     Reports run from it skip the per-delivery selection and the removal of
     replays, which the publishing job did once; filters on seller and day
-    prune its partition folders.
+    prune its partition folders.  Rows that only name a file held back are left out.
     """
-    return spark.read.schema(CURATED_SCHEMA).option("basePath", path).parquet(path)
+    return spark.read.schema(CURATED_SCHEMA).option("basePath", path).parquet(path).filter("line_no IS NOT NULL")

@@ -112,21 +112,29 @@ def drop_incomplete(rows: DataFrame) -> DataFrame:
     return rows.filter(cond)
 
 
-def report_months(rows: DataFrame) -> DataFrame:
-    """Per program: the current month (of its latest day, any version) and the base month before it."""
+def report_months(rows: DataFrame, month: str | None = None) -> DataFrame:
+    """Per program: the current month (of its latest day, any version) and the base month before it.
+
+    With ``month`` (yyyy-MM) that month is the current one, for the programs that have rows in it.
+    """
+    if month:
+        first = F.to_date(F.lit(f"{month}-01"))
+        rows = rows.filter(F.col("day").between(first, F.last_day(first)))
     return (rows.groupBy("program_id").agg(F.max("day").alias("_last_day"))
             .select("program_id", month_label("_last_day").alias("current_month"))
             .withColumn("base_month", previous_month("current_month")))
 
 
-def newsletter_rows(rows: DataFrame, programs: DataFrame) -> DataFrame:
+def newsletter_rows(rows: DataFrame, programs: DataFrame, month: str | None = None) -> DataFrame:
     """Rows of the base and current month, both read from the current month's version.
 
+    The current month is each program's latest, or ``month`` to run an earlier one again.
+
     Identical rows count once and rows without buyer, brand or sales channel
     are dropped.  Adds ``month`` and ``is_current``.  The per-program months
     are one row per program, so they are broadcast.
     """
-    months = F.broadcast(report_months(rows))
+    months = F.broadcast(report_months(rows, month))
     progs = F.broadcast(programs.select("program_id", "first_version_id", "first_version_date"))
     wanted = (months.join(progs, "program_id")
               .withColumn("want_version", program_version("first_version_id", "first_version_date",

@@ -8,7 +8,10 @@ into the scan.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 # Declared schemas of the tables the jobs read (DDL strings, in stored order).
 SCHEMAS = {
@@ -54,14 +57,41 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(root, name))
 
 
+@dataclass(frozen=True)
+class Scope:
+    """What a report covers: days ``start`` to ``end`` (yyyy-MM-dd, both included) and chosen sellers.
+
+    What is left out is not limited.  A log file holds one day of one seller, so
+    the limits apply at the scan, before the latest delivery of a file is chosen.
+    """
+
+    start: str | None = None
+    end: str | None = None
+    sellers: tuple[str, ...] = ()
+
+    def of(self, rows: DataFrame) -> DataFrame:
+        """The rows in scope, by whichever of ``date`` and ``seller_id`` the table has."""
+        if "date" in rows.columns and self.start:
+            rows = rows.filter(F.col("date") >= F.lit(self.start).cast("date"))
+        if "date" in rows.columns and self.end:
+            rows = rows.filter(F.col("date") <= F.lit(self.end).cast("date"))
+        if "seller_id" in rows.columns and self.sellers:
+            rows = rows.filter(F.col("seller_id").isin(*self.sellers))
+        return rows
+
+
+EVERYTHING = Scope()
+
+
 class Tables:
-    """Lazy accessors for the tables under one root folder."""
+    """Lazy accessors for the tables under one root folder, limited to a scope."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, scope: Scope = EVERYTHING):
         self.spark = spark
         self.root = root
+        self.scope = scope
 
     def __getattr__(self, name: str) -> DataFrame:
         if name in SCHEMAS:
-            return read_table(self.spark, self.root, name)
+            return self.scope.of(read_table(self.spark, self.root, name))
         raise AttributeError(name)

@@ -17,7 +17,7 @@ from revlens.plans import reporting as R
 from revlens.plans import uplift as U
 from revlens.sources.market import drop_incomplete
 from revlens.sources.registry import product_channels
-from revlens.sources.tables import Tables
+from revlens.sources.tables import EVERYTHING, Tables
 
 SCALES = ["sf0.01", "odd"]
 
@@ -80,7 +80,7 @@ def test_all_sellers_equal_separate_runs(spark, sf001):
 
 
 def test_margins_equal_sums_of_cells(spark, sf001):
-    lines = R._lines(spark, sf001, "seller_id", "date", "device", "imps", "ad_e_cpm", "estimated_revenue")
+    lines = R._lines(spark, sf001, EVERYTHING, "seller_id", "date", "device", "imps", "ad_e_cpm", "estimated_revenue")
     m = with_margins(lines.withColumn("month", F.date_format("date", "yyyy-MM")), ["device"], ["month"],
                      {"revenue": "sum"}).collect()
     cells = sum(r["revenue"] or 0 for r in m if not r["key_total"] and not r["group_total"])

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import os
 import tempfile
+from datetime import date, datetime
 
+import pytest
 from pyspark.sql import functions as F
 
 from compare import assert_same
@@ -12,7 +14,10 @@ from conftest import duck
 from revlens.plans import market as M
 from revlens.plans import publish as P
 from revlens.plans import uplift as U
-from revlens.sources.auction_log import CURATED_AUCTION_LOG_SQL
+from revlens.sinks.writers import write_with_empty_partitions
+from revlens.sources.auction_log import CURATED_AUCTION_LOG_SQL, read_curated_lines
+from revlens.sources.market import report_months
+from revlens.sources.tables import SCHEMAS, Tables
 
 
 def _fresh():
@@ -42,16 +47,69 @@ def test_hold_back_leaves_out_failed_files(spark, sf001):
     assert curated.select("source_file").distinct().count() == passed
 
 
-def test_seller_reports_full_schema_and_resume(spark, sf001):
+def _log(spark, root, deliveries):
+    """A made-up log: one seller, one file a day; (day, delivery, channel, revenue) a line."""
+    rows = [("s:1/a", date.fromisoformat(day), channel, "x.com", "mobile", "FR", "b", 100, 50, 1.0, revenue, 10, 5, "$",
+             f"logs/s:1/{day}/a.csv", line, delivery, datetime(2024, 3, 1, delivery))
+            for line, (day, delivery, channel, revenue) in enumerate(deliveries, 2)]
+    spark.createDataFrame(rows, SCHEMAS["auction_rows"]).write.mode("overwrite").parquet(f"{root}/auction_rows.parquet")
+
+
+def test_a_failed_redelivery_replaces_what_was_published(spark):
+    root, out = _fresh(), _fresh() + "/curated"
+    good = [("2024-01-01", 1, "ad_opt", 70.0), ("2024-01-02", 2, "ad_opt", 80.0)]
+    _log(spark, root, good)
+    P.publish_curated_auction_log(spark, root, out)
+    assert read_curated_lines(spark, out).count() == 2
+    _log(spark, root, good + [("2024-01-02", 3, "no such channel", -5.0)])
+    P.publish_curated_auction_log(spark, root, out)
+    assert [(str(r["date"]), r["revenue"]) for r in read_curated_lines(spark, out).collect()] == [("2024-01-01", 70.0)]
+
+
+def test_partition_folders_are_named_as_spark_names_them(spark):
+    out = _fresh() + "/t"
+    wanted = spark.createDataFrame([("a:b/c",), ("d e",), (None,)], "k string")
+    write_with_empty_partitions(spark.createDataFrame([("d e", 1)], "k string, v int"), out, ["k"], wanted)
+    assert {f for f in os.listdir(out) if f.startswith("k=")} == {"k=a%3Ab%2Fc", "k=d e", "k=__HIVE_DEFAULT_PARTITION__"}
+
+
+def test_newsletter_of_an_earlier_month_leaves_the_latest_alone(spark, sf001):
+    out = _fresh()
+    P.publish_newsletter_tables(spark, sf001, out)
+    latest = {r[0] for r in spark.read.parquet(out + "/figures").select("month").distinct().collect()}
+    rows = Tables(spark, sf001).market_rows
+    earlier = report_months(rows).agg(F.min("base_month")).first()[0]
+    P.publish_newsletter_tables(spark, sf001, out, month=earlier)
+    figures = spark.read.parquet(out + "/figures")
+    assert {r[0] for r in figures.select("month").distinct().collect()} == latest | {earlier}
+    # as if the table had ended with that month
+    cut = rows.filter(F.date_format("day", "yyyy-MM") <= earlier)
+    t = Tables(spark, sf001)
+    want = M.market_figures(cut, t.programs, t.label_maps).join(report_months(rows, earlier), "program_id", "left_semi")
+    got = M.run_market_figures(spark, sf001, month=earlier)
+    assert got.count() > 0 and got.select("program_id", "sales_channel", "is_total").exceptAll(
+        want.select("program_id", "sales_channel", "is_total")).count() == 0 and got.count() == want.count()
+
+
+def test_seller_reports_full_schema_and_restart(spark, sf001, monkeypatch):
     out = _fresh()
-    written = P.publish_seller_reports(spark, sf001, out)
+    written = {r[0] for r in P.publish_seller_reports(spark, sf001, out, run="2024-02").collect()}
     daily = spark.read.parquet(out + "/daily")
     want = U.run_all_sellers_report_tables(spark, sf001)
     assert daily.count() == want.count()
     folders = {f.split("=", 1)[1] for f in os.listdir(out + "/daily") if f.startswith("seller_id=")}
-    assert folders == set(written)
-    # A resumed run finds every seller written and writes nothing more.
-    assert P.publish_seller_reports(spark, sf001, out, resume=True) == []
+    assert folders == written
+    # The same run finds every seller written; the next one writes all of them.
+    assert P.publish_seller_reports(spark, sf001, out, run="2024-02").count() == 0
+
+    def stop(*args, **kwargs):
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as m:  # stopped before its tables are complete, a run has written nobody
+        m.setattr(P, "write_with_empty_partitions", stop)
+        with pytest.raises(RuntimeError, match="stopped"):
+            P.publish_seller_reports(spark, sf001, out, run="2024-03")
+    assert P.publish_seller_reports(spark, sf001, out, run="2024-03").count() == len(written)
 
 
 def test_newsletter_tables_per_program_month(spark, sf001):
@@ -106,8 +164,6 @@ def test_newsletter_tables_equal_the_queries(spark, sf001):
 
 
 def test_reports_from_the_published_curated_table(spark, sf001):
-    from revlens.sources.auction_log import read_curated_lines
-    from revlens.sources.tables import Tables
     out = _fresh() + "/curated"
     P.publish_curated_auction_log(spark, sf001, out, hold_back=False)
     t = Tables(spark, sf001)
@@ -118,7 +174,6 @@ def test_reports_from_the_published_curated_table(spark, sf001):
 def test_market_months_from_landing_read_only_their_versions(spark, sf001):
     import pyarrow as pa
     import pyarrow.parquet as pq
-    from revlens.sources.tables import Tables
     landing = _fresh()
     rows = Tables(spark, sf001).market_rows.toPandas()
     cols = ["buyer_id", "brand_id", "sales_channel", "device_type", "format", "revenue_resold",

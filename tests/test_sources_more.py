@@ -6,6 +6,7 @@ import datetime as dt
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from compare import assert_same
@@ -130,3 +131,29 @@ def test_command_line_lists_and_runs(spark, sf001, capsys):
     out = _tmp() + "/summary"
     assert main(["uplift_summary", sf001, out]) == 0
     assert spark.read.parquet(out).count() > 0
+
+
+def test_command_line_takes_period_sellers_and_month(spark, sf001):
+    from revlens.__main__ import main
+    seller = spark.read.parquet(f"{sf001}/sellers.parquet").join(
+        spark.read.parquet(f"{sf001}/auction_rows.parquet"), "seller_id", "left_semi").agg({"seller_id": "min"}).first()[0]
+    out = _tmp() + "/daily"
+    assert main(["channel_daily_metrics", sf001, out, "--start", "2024-02-01", "--end", "2024-02-10", "--seller", seller]) == 0
+    got = spark.read.parquet(out)
+    from revlens.plans.reporting import run_channel_daily_metrics
+    want = run_channel_daily_metrics(spark, sf001).filter(
+        f"seller_id = '{seller}' AND date BETWEEN '2024-02-01' AND '2024-02-10'")
+    keys = ["date", "channel", "ad_requests", "imps", "n_rows"]
+    assert got.count() == want.count() > 0 and got.select(*keys).exceptAll(want.select(*keys)).count() == 0
+    with pytest.raises(SystemExit):
+        main(["market_figures", sf001, out, "--start", "2024-02-01"])
+    with pytest.raises(SystemExit):
+        main(["market_figures", sf001, out, "--month", "2024-13"])
+
+
+def test_period_and_sellers_reach_both_scans_of_the_log(spark, sf001):
+    from revlens.plans.uplift import run_uplift_daily
+    from revlens.sources.tables import Scope
+    plan = run_uplift_daily(spark, sf001, Scope("2024-02-01", "2024-02-10", ("1", "2")))._jdf.queryExecution().executedPlan().toString()
+    scans = [line for line in plan.splitlines() if "FileScan" in line and "delivery_id" in line]
+    assert len(scans) == 2 and all("GreaterThanOrEqual(date" in line and "seller_id" in line.split("PushedFilters")[1] for line in scans)
