@@ -113,9 +113,10 @@ def scan_mixed_files(spark: SparkSession, paths: Sequence[str], fmt: str = "csv"
     """Many files read as one table, aligned by column name.
 
     Parquet files are merged by name with schema merging.  Delimited files are
-    read whole and split, each by its own header line, and the union of all
-    header names becomes the columns (text); a file without a column gets
-    nulls.  Only the distinct header lines reach the driver.
+    read whole and split into lines, each parsed by its own header line, and the
+    union of all header names becomes the columns (text).  A quoted field may hold
+    the separator; an empty field and a column that a file lacks are null.
+    Only the distinct header lines reach the driver.
     """
     if fmt == "parquet":
         return spark.read.option("mergeSchema", "true").parquet(*paths)
@@ -123,21 +124,23 @@ def scan_mixed_files(spark: SparkSession, paths: Sequence[str], fmt: str = "csv"
     lines = files.select(F.col("_metadata.file_path").alias("source_file"),
                          F.posexplode(F.split(F.regexp_replace("value", "\r?\n$", ""), "\r?\n", -1))
                          .alias("i", "line"))
-    pattern = "\\Q" + sep + "\\E"
+    # no line has more fields than parts between separators
+    width = F.max(F.size(F.split("line", "\\Q" + sep + "\\E", -1)))
+    n = (lines if not header else lines.filter(F.col("i") == 0)).agg(width).first()[0] or 0
+    parsed = F.from_csv("line", ", ".join(f"_{i} string" for i in range(max(n, 1))), {"sep": sep})
+    fields = F.array(*[parsed[f"_{i}"] for i in range(max(n, 1))])
     if not header:
-        n = lines.agg(F.max(F.size(F.split("line", pattern, -1)))).first()[0] or 0
-        cols = [f"_c{i}" for i in range(n)]
-        fields = F.split("line", pattern, -1)
+        used = lines.agg(F.max(F.array_max(F.transform(fields, lambda x, i: F.when(x.isNotNull(), i + 1))))).first()[0] or 0
+        cols = [f"_c{i}" for i in range(used)]
         return lines.select("source_file", (F.col("i") + 1).alias("line_no"),
                             *[F.try_element_at(fields, F.lit(i + 1)).alias(c) for i, c in enumerate(cols)])
-    heads = lines.filter(F.col("i") == 0).select("source_file", F.split("line", pattern, -1).alias("names"))
+    heads = lines.filter(F.col("i") == 0).select("source_file", fields.alias("names"))
     names = []
     for (hdr,) in heads.select("names").distinct().collect():
         for n in hdr:
-            if n not in names:
+            if n is not None and n not in names:
                 names.append(n)
     body = lines.filter((F.col("i") > 0) & (F.col("line") != "")).join(heads, "source_file")
-    fields = F.split("line", pattern, -1)
     cols = []
     for n in names:
         pos = F.array_position("names", F.lit(n)).cast("int")
@@ -145,22 +148,17 @@ def scan_mixed_files(spark: SparkSession, paths: Sequence[str], fmt: str = "csv"
     return body.select("source_file", (F.col("i") + 1).alias("line_no"), *cols)
 
 
-# Marks an empty field while reading, so that "empty" and "absent" differ.
-EMPTY_FIELD = "\u0000"
-
-
 def scan_logs_by_header(spark: SparkSession, files: DataFrame, catalog: DataFrame,
                         path_names: dict[str, int] | None = None) -> DataFrame:
-    """Headed tab-separated log files read with Spark's splittable CSV reader, aligned by name.
+    """Headed tab-separated log files read line by line, aligned by name.
 
     ``files`` lists ``path`` and the file's ``header`` line (the delivery
     manifest has both).  Files are grouped by header and each group is one
-    CSV read whose columns are that header's fields in order, so reordered
-    headers never swap values and a large file is split over many tasks.  A
-    sentinel column after the last field catches lines with more fields than
-    the header, which are left out; shorter lines get nulls; blank lines are
-    skipped by the reader.  Fields map to canonical columns through the
-    catalog (unknown ones are dropped), numbers that are not plain decimals
+    read whose columns are that header's fields in order, so reordered
+    headers never swap values and a large file is split over many tasks.
+    Lines with more fields than the header are left out, even if the extra ones
+    are empty; shorter lines get nulls; blank lines are skipped.  Fields map to
+    canonical columns through the catalog (unknown ones are dropped), numbers that are not plain decimals
     become null, the currency comes from the revenue header, and seller and
     day come from the path.  Only the distinct headers and their path lists
     reach the driver.
@@ -175,18 +173,15 @@ def scan_logs_by_header(spark: SparkSession, files: DataFrame, catalog: DataFram
     frames = []
     for g in groups:
         fields = g["header"].split("\t")
-        names = [f"_f{i}" for i in range(len(fields))] + ["_extra"]
-        schema = ", ".join(f"{n} string" for n in names)
-        df = (spark.read.schema(schema).option("sep", "\t").option("header", "true")
-              .option("mode", "PERMISSIVE").option("emptyValue", EMPTY_FIELD).option("quote", "\u0001")
-              .csv(g["paths"]))
-        df = df.filter(F.col("_extra").isNull())
+        lines = spark.read.text(g["paths"]).filter(~F.col("value").isin("", g["header"]))
+        df = (lines.select(F.col("_metadata.file_path").alias("path"), F.split("value", "\t", -1).alias("fields"))
+              .filter(F.size("fields") <= len(fields)))
         cols, taken = [], set()
         for i, field in enumerate(fields):
             name = cat.canonical(field)
             if name in kinds and name not in taken:
                 taken.add(name)
-                raw = F.when(F.col(f"_f{i}") != EMPTY_FIELD, F.col(f"_f{i}"))
+                raw = F.nullif(F.try_element_at("fields", F.lit(i + 1)), F.lit(""))
                 if kinds[name] == "int":
                     raw = F.when(raw.rlike(INTEGER_PATTERN), raw.try_cast("bigint"))
                 elif kinds[name] == "amount":
@@ -194,7 +189,7 @@ def scan_logs_by_header(spark: SparkSession, files: DataFrame, catalog: DataFram
                 cols.append(raw.alias(name))
         rev = next((f for f in fields if f.startswith(REVENUE_HEADER_PREFIX) and f.endswith(")")), None)
         currency = F.lit(rev[len(REVENUE_HEADER_PREFIX):-1] if rev else None).cast("string")
-        df = df.select(F.col("_metadata.file_path").alias("path"), *cols, currency.alias("currency"))
+        df = df.select("path", *cols, currency.alias("currency"))
         frames.append(path_columns(df, path_names or DAILY_LOG_PATH, F.col("path")))
     if not frames:
         cols = ", ".join(f"{n} {'bigint' if k == 'int' else 'double' if k == 'amount' else 'string'}"

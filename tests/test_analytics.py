@@ -47,6 +47,14 @@ def test_forecast_holds_out_last_week_reasonably(spark, sf001):
     assert err < naive
 
 
+def test_every_forecast_day_has_an_uplift_when_control_rows_end_early(spark):
+    # Made-up series: the control arm is silent for the last ten days.
+    rows = [("s1", dt.date(2024, 1, 1) + dt.timedelta(days=i), 100.0 + i, 1000, 500, 10.0 if i < 30 else None,
+             200 if i < 30 else None, i < 30) for i in range(40)]
+    got = A.revenue_forecast(_daily(spark, rows)).collect()
+    assert len(got) == 14 and all(r["uplift_cur_forecast"] is not None for r in got)
+
+
 def test_segments_are_a_fixed_point(spark, sf001):
     seg = A.seller_segments(A._daily(spark, sf001)).collect()
     feats = np.array([r["features"].toArray() for r in seg])

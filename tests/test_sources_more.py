@@ -157,3 +157,25 @@ def test_period_and_sellers_reach_both_scans_of_the_log(spark, sf001):
     plan = run_uplift_daily(spark, sf001, Scope("2024-02-01", "2024-02-10", ("1", "2")))._jdf.queryExecution().executedPlan().toString()
     scans = [line for line in plan.splitlines() if "FileScan" in line and "delivery_id" in line]
     assert len(scans) == 2 and all("GreaterThanOrEqual(date" in line and "seller_id" in line.split("PushedFilters")[1] for line in scans)
+
+
+def test_quoted_separators_stay_in_their_field(spark):
+    base = _tmp()
+    with open(f"{base}/a.csv", "w") as fh:
+        fh.write('k,v\n"x,1",2\n,3\n')
+    with open(f"{base}/b.csv", "w") as fh:
+        fh.write('v,"w, z"\n5,6\n')
+    got = L.scan_mixed_files(spark, [f"{base}/a.csv", f"{base}/b.csv"])
+    assert {(r["k"], r["v"], r["w, z"]) for r in got.collect()} == {("x,1", "2", None), (None, "3", None), (None, "5", "6")}
+
+
+def test_lines_with_extra_fields_are_left_out_even_if_empty(spark, sf001):
+    # Made-up log: full, one empty field too many, two too many, one missing, and a 20-digit integer.
+    folder = f"{_tmp()}/1/2024-01-01/rtb/auctions"
+    os.makedirs(folder)
+    header = "Channels\tAd requests\tSites"
+    with open(f"{folder}/x.tsv", "w") as fh:
+        fh.write(f"{header}\na\t1\ts\nb\t1\ts\t\nc\t1\ts\t\t9\n\nd\t1\ne\t12345678901234567890\ts\n")
+    files = spark.createDataFrame([(f"{folder}/x.tsv", header)], "path string, header string")
+    got = L.scan_logs_by_header(spark, files, Tables(spark, sf001).column_catalog)
+    assert {(r["channel"], r["ad_requests"], r["site"]) for r in got.collect()} == {("a", 1, "s"), ("d", 1, None), ("e", None, "s")}
