@@ -8,7 +8,8 @@
 2. The ties of a document with another are chained in order on both sides; a jump
    costs more the longer it is, and a Fenwick tree finds the best chain to extend.
 3. The words of both sides of a chain are compared between its seeds and beyond its
-   ends; a passage of ``min_words`` with ``percent`` of its words alike is repeated.
+   ends; each stretch of ``min_words`` with ``percent`` of its words alike is repeated,
+   whatever own text lies between it and the next.
 
 The document with the least key keeps a passage; it is reported for all others.  The
 key is a hash of id and text, so repeated rows are one document.
@@ -182,18 +183,11 @@ def _cut_sides(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             "words": pa.array([hashes[i:j].tobytes() for i, j in zip(a, b)], pa.binary()), "edges": pa.array([e.tobytes() for e in edges], pa.binary())})
 
 
-def reach(same: np.ndarray) -> int:
-    """How far to go on along two sides: a word alike is worth one, another costs four."""
-    worth = np.cumsum(np.where(same, 1, -4))
-    best = int(worth.argmax()) if len(worth) else 0
-    return best + 1 if len(worth) and worth[best] > 0 else 0
+def alike(a: np.ndarray, b: np.ndarray, at: np.ndarray, to: np.ndarray) -> np.ndarray:
+    """Which words of ``a`` have their like in ``b``, aligned along a chain of seeds (at, to).
 
-
-def alike(a: np.ndarray, b: np.ndarray, at: np.ndarray, to: np.ndarray) -> tuple[int, int, int]:
-    """Align two word sequences along a chain of seeds (at, to): start and end in ``a`` and the words alike.
-
-    Between two seeds, words match from the left seed on and back from the right one,
-    which allows one insertion or deletion there, or word by word if both sides are as long.
+    Between two seeds that an insertion or deletion sets apart, words are compared in step
+    with the left seed up to the best place to change over, and with the right one from there.
     """
     same = np.zeros(len(a), bool)
     turns = np.flatnonzero(np.diff(to - at)) + 1
@@ -204,18 +198,45 @@ def alike(a: np.ndarray, b: np.ndarray, at: np.ndarray, to: np.ndarray) -> tuple
             x, y, u, v = at[j - 1] + SEED, to[j - 1] + SEED, at[j], to[j]
             n = min(u - x, v - y)
             if n > 0:
-                ahead = int(np.argmin(np.append(a[x: x + n] == b[y: y + n], False)))
-                back = int(np.argmin(np.append((a[u - n: u] == b[v - n: v])[::-1], False)))
-                same[x: x + ahead] = True
-                same[u - back: u] = True
+                left, right = a[x: x + n] == b[y: y + n], a[u - n: u] == b[v - n: v]
+                k = int((np.append(0, np.cumsum(left)) + np.append(np.cumsum(right[::-1])[::-1], 0)).argmax())
+                same[x: x + k] |= left[:k]
+                same[u - n + k: u] |= right[k:]
     n = min(at[0], to[0])
-    left = a[at[0] - n: at[0]] == b[to[0] - n: to[0]]
+    same[at[0] - n: at[0]] |= a[at[0] - n: at[0]] == b[to[0] - n: to[0]]
     x, y = at[-1] + SEED, to[-1] + SEED
     n = min(len(a) - x, len(b) - y)
-    right = a[x: x + n] == b[y: y + n]
-    before, after = reach(left[::-1]), reach(right)
-    match = np.count_nonzero(same[at[0]: x]) + np.count_nonzero(left[len(left) - before:]) + np.count_nonzero(right[:after])
-    return int(at[0]) - before, int(x) + after, int(match)
+    same[x: x + n] |= a[x: x + n] == b[y: y + n]
+    return same
+
+
+def stretches(same: np.ndarray, min_words: int, percent: int) -> list[tuple[int, int]]:
+    """All stretches of ``min_words`` or more with ``percent`` of their words alike, apart from each other.
+
+    The longest comes first, without ends that are mostly the text's own: there a word
+    alike is worth two others.  What lies on either side is searched by itself.
+    """
+    found, todo = [], [(0, len(same))]
+    while todo:
+        a, b = todo.pop()
+        if b - a < min_words or 100 * np.count_nonzero(same[a:b]) < percent * min_words:
+            continue
+        worth = np.append(0, np.cumsum(np.where(same[a:b], 100 - percent, -percent)))
+        ahead = np.maximum.accumulate(worth[::-1])[::-1]
+        last = np.searchsorted(-ahead, -worth, "right") - 1  # the furthest end that each start can have
+        start = int((last - np.arange(len(last))).argmax())
+        a, b, left, right = a + start, a + int(last[start]), a, b
+        if b - a < min_words:
+            continue
+        worth = np.append(0, np.cumsum(np.where(same[a:b], 2, -1)))
+        low = np.minimum.accumulate(worth)
+        end = len(worth) - 1 - int((worth - low)[::-1].argmax())
+        start = int((worth == low[end]).argmax())
+        if end - start >= min_words:
+            found.append((a + start, a + end))
+        if end > start:
+            todo += [(left, a + start), (a + end, right)]
+    return sorted(found)
 
 
 def _align(min_words: int, percent: int):
@@ -228,10 +249,10 @@ def _align(min_words: int, percent: int):
                     continue
                 one, two = side[0], side[1]
                 at, to = np.array(one["at"]) - one["since"], np.array(two["at"]) - two["since"]
-                start, end, match = alike(np.frombuffer(one["words"], np.uint32), np.frombuffer(two["words"], np.uint32), at, to)
-                if end - start >= min_words and 100 * match >= percent * (end - start):
-                    edges = np.frombuffer(one["edges"], np.uint32).reshape(2, -1)
-                    rows.append((one["doc_id"], one["key"], two["key"], int(edges[0, start]), int(edges[1, end - 1]), end - start, match))
+                same = alike(np.frombuffer(one["words"], np.uint32), np.frombuffer(two["words"], np.uint32), at, to)
+                edges = np.frombuffer(one["edges"], np.uint32).reshape(2, -1)
+                for start, end in stretches(same, min_words, percent):
+                    rows.append((one["doc_id"], one["key"], two["key"], int(edges[0, start]), int(edges[1, end - 1]), end - start, int(np.count_nonzero(same[start:end]))))
                 side = {}
             yield pa.record_batch([pa.array([r[i] for r in rows], pa.int64()) for i in range(7)], names=PASSAGE.replace(" long", "").split(", "))
     return run

@@ -8,7 +8,7 @@ from itertools import combinations
 
 from revlens.llm.graph import components
 from revlens.llm.ngram_join import jaccard_components
-from revlens.llm.passages import chains, repeated_spans
+from revlens.llm.passages import chains, repeated_spans, stretches
 
 SCHEMA = "doc_id long, text string"
 
@@ -97,6 +97,29 @@ def test_repeated_passage_is_cut_everywhere_but_once(spark):
         assert begin - 20 <= span["start"] <= begin and end <= span["end"] <= end + 20
 
 
+def test_passages_with_own_text_between_are_both_found(spark):
+    rng = random.Random(6)
+    for size, between in ((60, 100), (300, 500)):
+        one, two = words(rng, size), words(rng, size)
+        rows = [(i, " ".join(words(rng, 40) + one + words(rng, between) + two + words(rng, 40))) for i in range(2)]
+        (found,) = repeated_spans(spark, spark.createDataFrame(rows, SCHEMA)).collect()
+        text = rows[found["doc_id"]][1]
+        assert len(found["spans"]) == 2
+        for span, passage in zip(found["spans"], (one, two)):
+            begin = text.index(" ".join(passage))
+            end = begin + len(" ".join(passage))
+            assert begin - 20 <= span["start"] <= begin and end <= span["end"] <= end + 20
+
+
+def test_stretches_keep_to_the_wanted_share():
+    import numpy as np
+    fifth = np.arange(100) % 5 != 2  # four words in five alike
+    own = np.zeros(70, bool)
+    assert stretches(np.concatenate([own, fifth, own, fifth[:60], own]), 50, 80) == [(70, 170), (240, 300)]
+    assert stretches(np.arange(200) % 4 != 2, 50, 80) == []
+    assert stretches(np.concatenate([own, np.ones(45, bool), own]), 50, 80) == []
+
+
 def test_chains_rise_on_both_sides():
     import numpy as np
     pos = np.array([0, 10, 20, 30, 40, 41])
