@@ -1,12 +1,14 @@
 """Find passages that repeat across documents, word for word or nearly so.
 
 1. Of the runs of ``SEED`` words of a text, those with the least hash among ``NEAR``
-   neighbours are its seeds: any shared run of 23 words shares one.  A seed is tied to
+   neighbours are its seeds: any shared run of seven words shares one, and 50 words with
+   every fifth changed at random share two but for about one case in 250.  A seed is tied to
    the document with the least key that has it, first within a task, then among the
    tasks, so no list of all holders is ever formed and a seed has one row for each
    task at most in the shuffle.
 2. The ties of a document with another are chained in order on both sides; a jump
-   costs more the longer it is, and a Fenwick tree finds the best chain to extend.
+   costs more the longer it is, and a Fenwick tree finds the best chain to extend.  A
+   seed that stands alone is a common phrase.
 3. The words of both sides of a chain are compared between its seeds and beyond its
    ends; each stretch of ``min_words`` with ``percent`` of its words alike is repeated,
    whatever own text lies between it and the next.
@@ -28,9 +30,9 @@ from revlens.llm.text import Words, mix, slices, windows
 from revlens.session import shared_dir
 from revlens.sources.tables import table_path
 
-SEED, NEAR = 8, 16
+SEED, NEAR = 5, 3
 MARGIN = 64  # words beyond a chain's ends in which the passage may go on; their seeds may be tied elsewhere
-JUMP = 0.1  # cost of each word between two seeds, in words gained
+JUMP = 0.05  # cost of each word between two seeds, in words gained; two seeds can be 50 words apart
 PASSAGE = "doc_id long, key long, to_key long, start long, end long, n_words long, n_alike long"
 TIE = "seed long, key long, pos int, to_key long, to_pos int"
 
@@ -144,24 +146,21 @@ def chains(pos: np.ndarray, to: np.ndarray) -> list[list[int]]:
     return found
 
 
-def _chain(min_words: int):
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table in runs_of(batches, "key", "to_key"):
-            key, to_key = table.column("key").to_numpy(), table.column("to_key").to_numpy()
-            pos, to = table.column("pos").to_numpy().astype(np.int64), table.column("to_pos").to_numpy().astype(np.int64)
-            edge = np.flatnonzero(np.concatenate([[True], (key[1:] != key[:-1]) | (to_key[1:] != to_key[:-1]), [True]]))
-            rows = []
-            for a, b in zip(edge[:-1], edge[1:]):
-                if pos[b - 1] - pos[a] + SEED + 2 * MARGIN < min_words:
-                    continue
-                for chain in chains(pos[a:b], to[a:b]):
-                    p, t = pos[a:b][chain], to[a:b][chain]
-                    if p[-1] - p[0] + SEED + 2 * MARGIN >= min_words:
-                        rows.append((int(key[a]), int(to_key[a]), p, t))
-            yield pa.record_batch({
-                "key": pa.array([r[0] for r in rows], pa.int64()), "to_key": pa.array([r[1] for r in rows], pa.int64()),
-                "at": pa.array([r[2] for r in rows], pa.list_(pa.int64())), "to_at": pa.array([r[3] for r in rows], pa.list_(pa.int64()))})
-    return run
+def _chain(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for table in runs_of(batches, "key", "to_key"):
+        key, to_key = table.column("key").to_numpy(), table.column("to_key").to_numpy()
+        pos, to = table.column("pos").to_numpy().astype(np.int64), table.column("to_pos").to_numpy().astype(np.int64)
+        edge = np.flatnonzero(np.concatenate([[True], (key[1:] != key[:-1]) | (to_key[1:] != to_key[:-1]), [True]]))
+        rows = []
+        for a, b in zip(edge[:-1], edge[1:]):
+            if b - a < 2:
+                continue
+            for chain in chains(pos[a:b], to[a:b]):
+                if len(chain) > 1:
+                    rows.append((int(key[a]), int(to_key[a]), pos[a:b][chain], to[a:b][chain]))
+        yield pa.record_batch({
+            "key": pa.array([r[0] for r in rows], pa.int64()), "to_key": pa.array([r[1] for r in rows], pa.int64()),
+            "at": pa.array([r[2] for r in rows], pa.list_(pa.int64())), "to_at": pa.array([r[3] for r in rows], pa.list_(pa.int64()))})
 
 
 def _cut_sides(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -275,7 +274,7 @@ def repeated_passages(spark: SparkSession, docs: DataFrame, min_words: int = 50,
     ties = texts.select("key", "text").mapInArrow(_seeds, TIE).withColumn("least", least)
     ties = ties.select("key", "pos", F.coalesce("to_key", "least.key").alias("to_key"), F.coalesce("to_pos", "least.pos").alias("to_pos")).where("key <> to_key")
     ties = ties.repartition("key").sortWithinPartitions("key", "to_key", "pos", "to_pos")
-    found = ties.mapInArrow(_chain(min_words), "key long, to_key long, at array<long>, to_at array<long>")
+    found = ties.mapInArrow(_chain, "key long, to_key long, at array<long>, to_at array<long>")
     found = found.withColumn("chain", F.xxhash64("key", "to_key", F.get("at", F.lit(0)), F.get("to_at", F.lit(0)))).checkpoint()
 
     sides = found.select("chain", F.explode(F.array(

@@ -111,6 +111,19 @@ def test_passages_with_own_text_between_are_both_found(spark):
             assert begin - 20 <= span["start"] <= begin and end <= span["end"] <= end + 20
 
 
+def test_passages_with_every_fifth_word_changed_are_found(spark):
+    rng = random.Random(7)
+    rows = []
+    for i in range(0, 200, 2):
+        passage = words(rng, 60)
+        edited = list(passage)
+        for at in rng.sample(range(3, 57), 11):
+            edited[at] = "edit"
+        rows += [(i, " ".join(words(rng, 40) + passage + words(rng, 40))), (i + 1, " ".join(words(rng, 40) + edited + words(rng, 40)))]
+    found = repeated_spans(spark, spark.createDataFrame(rows, SCHEMA)).collect()
+    assert len({r["doc_id"] // 2 for r in found}) >= 98
+
+
 def test_stretches_keep_to_the_wanted_share():
     import numpy as np
     fifth = np.arange(100) % 5 != 2  # four words in five alike
