@@ -23,10 +23,10 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from revlens.llm.text import Words, mix, slices, windows
+from revlens.llm.text import Words, slices, windows
 from revlens.session import shared_dir
 from revlens.sources.tables import table_path
 
@@ -35,6 +35,27 @@ MARGIN = 64  # words beyond a chain's ends in which the passage may go on; their
 JUMP = 0.05  # cost of each word between two seeds, in words gained; two seeds can be 50 words apart
 PASSAGE = "doc_id long, key long, to_key long, start long, end long, n_words long, n_alike long"
 TIE = "seed long, key long, pos int, to_key long, to_pos int"
+TIE_NAMES = ["seed", "key", "pos", "to_key", "to_pos"]
+
+
+def keepers(seed: np.ndarray, key: np.ndarray, pos: np.ndarray) -> np.ndarray:
+    """For each place of a seed, the row of the place it is tied to in the text with the least key.
+
+    Rows are in order of seed, key and pos.  The second place in a text is tied to the
+    keeper's second, and so on, so copies of a text that repeats itself match from start to
+    end; if the keeper has fewer places, they are gone through again.
+    """
+    new = np.concatenate([[True], seed[1:] != seed[:-1]])
+    text = np.concatenate([[True], new[1:] | (key[1:] != key[:-1])])
+    first, begin = np.flatnonzero(new)[np.cumsum(new) - 1], np.flatnonzero(text)
+    which = np.cumsum(text) - 1
+    places = np.diff(begin, append=len(seed))[which]
+    return first + (np.arange(len(seed)) - begin[which]) % places[first]
+
+
+def once(seed: np.ndarray, key: np.ndarray, pos: np.ndarray) -> np.ndarray:
+    """Mask of sorted places without those that a repeated row has again."""
+    return np.concatenate([[True], (seed[1:] != seed[:-1]) | (key[1:] != key[:-1]) | (pos[1:] != pos[:-1])])
 
 
 def _seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -45,22 +66,12 @@ def _seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         waiting.clear()
         order = np.lexsort((pos, key, seed))
         seed, key, pos = seed[order], key[order], pos[order]
-        # the second, third, ... time that a text has a seed are seeds of their own, so copies of a text
-        # that repeats itself match from start to end
-        fresh = np.concatenate([[True], (seed[1:] != seed[:-1]) | (key[1:] != key[:-1])])
-        time = np.arange(len(seed)) - np.flatnonzero(fresh)[np.cumsum(fresh) - 1]
-        seed = (seed.view(np.uint64) + mix(time.astype(np.uint64)) * (time > 0)).view(np.int64)
-        order = np.lexsort((pos, key, seed))
-        seed, key, pos = seed[order], key[order], pos[order]
-        new = np.concatenate([[True], seed[1:] != seed[:-1]])
-        least = np.flatnonzero(new)[np.cumsum(new) - 1]
-        held = key != key[least]
+        rows = once(seed, key, pos)
+        seed, key, pos = seed[rows], key[rows], pos[rows]
+        to = keepers(seed, key, pos)
         # rows that already have their tie need no company in the shuffle: any number spreads them
-        name = np.where(held, seed ^ key * 31 ^ pos, seed)
-        rows = new | held
-        return pa.record_batch({
-            "seed": pa.array(name[rows]), "key": pa.array(key[rows]), "pos": pa.array(pos[rows].astype(np.int32)),
-            "to_key": pa.array(key[least][rows], mask=~held[rows]), "to_pos": pa.array(pos[least][rows].astype(np.int32), mask=~held[rows])})
+        name = np.where(key != key[to], seed ^ key * 31 ^ pos, seed)
+        return pa.record_batch([pa.array(name), pa.array(key), pa.array(pos.astype(np.int32)), pa.array(key[to]), pa.array(pos[to].astype(np.int32))], names=TIE_NAMES)
 
     for batch in slices(batches, "text"):
         words = Words(batch.column("text"))
@@ -80,6 +91,21 @@ def _seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield tied()
 
 
+def _tie(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Tie what each task kept to the least key of all tasks; rows that have their tie stay as they are."""
+    for table in runs_of(batches, "seed"):
+        seed, key, pos, to_key, to_pos = (table.column(c).to_numpy() for c in TIE_NAMES)
+        open_ = np.flatnonzero(key == to_key)
+        if len(open_):
+            rows = once(seed[open_], key[open_], pos[open_])
+            open_ = open_[rows]  # the others stay tied to themselves and go
+            to = open_[keepers(seed[open_], key[open_], pos[open_])]
+            to_key, to_pos = to_key.copy(), to_pos.copy()
+            to_key[open_], to_pos[open_] = key[to], pos[to]
+        held = key != to_key
+        yield pa.record_batch([pa.array(x[held]) for x in (key, pos, to_key, to_pos)], names=TIE_NAMES[1:])
+
+
 def runs_of(batches: Iterator[pa.RecordBatch], *keys: str) -> Iterator[pa.Table]:
     """Tables of whole runs of equal keys from sorted batches; only an open run is carried on."""
     rest = None
@@ -270,9 +296,8 @@ def repeated_passages(spark: SparkSession, docs: DataFrame, min_words: int = 50,
     """
     shared_dir(spark)
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text")).select("doc_id", document_key().alias("key"), "text")
-    least = F.min(F.struct("key", "pos")).over(Window.partitionBy("seed"))
-    ties = texts.select("key", "text").mapInArrow(_seeds, TIE).withColumn("least", least)
-    ties = ties.select("key", "pos", F.coalesce("to_key", "least.key").alias("to_key"), F.coalesce("to_pos", "least.pos").alias("to_pos")).where("key <> to_key")
+    ties = texts.select("key", "text").mapInArrow(_seeds, TIE).repartition("seed").sortWithinPartitions("seed", "key", "pos")
+    ties = ties.mapInArrow(_tie, TIE.removeprefix("seed long, "))
     ties = ties.repartition("key").sortWithinPartitions("key", "to_key", "pos", "to_pos")
     found = ties.mapInArrow(_chain, "key long, to_key long, at array<long>, to_at array<long>")
     found = found.withColumn("chain", F.xxhash64("key", "to_key", F.get("at", F.lit(0)), F.get("to_at", F.lit(0)))).checkpoint()

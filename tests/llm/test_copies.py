@@ -124,6 +124,23 @@ def test_passages_with_every_fifth_word_changed_are_found(spark):
     assert len({r["doc_id"] // 2 for r in found}) >= 98
 
 
+def test_every_place_of_a_passage_is_found(spark):
+    rng = random.Random(8)
+    rows = []
+    for i in range(0, 20, 2):
+        passage = words(rng, 60)
+        rows += [(i, " ".join(words(rng, 40) + passage + words(rng, 40))),
+                 (i + 1, " ".join(words(rng, 40) + passage + words(rng, 90) + passage + passage + words(rng, 40) + passage))]
+    for parts in (1, 7):
+        found = {r["doc_id"]: r["spans"] for r in repeated_spans(spark, spark.createDataFrame(rows, SCHEMA).repartition(parts)).collect()}
+        assert len(found) == 10 and any(i % 2 for i in found)
+        for i, spans in found.items():
+            passage, text = " ".join(rows[i - i % 2][1].split(" ")[40:100]), rows[i][1]
+            places = [m.start() for m in re.finditer(re.escape(passage), text)]
+            assert len(places) == (4 if i % 2 else 1)
+            assert all(any(s["start"] <= at and at + len(passage) <= s["end"] for s in spans) for at in places)
+
+
 def test_stretches_keep_to_the_wanted_share():
     import numpy as np
     fifth = np.arange(100) % 5 != 2  # four words in five alike
