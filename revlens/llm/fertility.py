@@ -4,7 +4,7 @@ Text in a language that the vocabulary knows splits into long tokens, few of the
 single bytes, in a varied mix.  Each document gets characters per token, the share
 of byte-fallback tokens and the entropy of its tokens as a share of the most that
 so many tokens can have.  Every language has its own bands for the three, drawn
-around the middle half of all its documents; a document outside one is rejected.
+around the middle half of all its distinct texts; a document outside one is rejected.
 Plain counts of words, symbols, repeated lines and repeated passages come along, and
 two fixed rules on them go first.
 """
@@ -25,8 +25,10 @@ from revlens.sources.tables import table_path
 
 SYMBOLS = "#*$%&|<>"
 RUN = 8  # words of a passage that counts as repeated
-MEASURES = ("chars_per_token", "byte_share", "entropy")
-COLUMNS = ("doc_id long, lang string, n_words long, word_chars long, n_symbols long, n_dup_lines long, "
+# The least spread that the middle half counts with, so that many near copies don't close a band:
+# three times as much to either side of the middle holds nearly all ordinary texts of a language.
+MEASURES = {"chars_per_token": 0.15, "byte_share": 0.01, "entropy": 0.1}
+COLUMNS = ("doc_id long, lang string, text_key long, n_words long, word_chars long, n_symbols long, n_dup_lines long, "
            "n_repeat_words long, n_tokens long, chars_per_token double, byte_share double, entropy double")
 
 
@@ -72,7 +74,7 @@ def _measure(model: bytes):
             texts = [t or "" for t in batch.column("text").to_pylist()]
             tokens = [np.array(t, np.int64) for t in pieces.encode(texts, num_threads=1)]
             yield pa.record_batch({
-                "doc_id": batch.column("doc_id"), "lang": batch.column("lang"),
+                "doc_id": batch.column("doc_id"), "lang": batch.column("lang"), "text_key": batch.column("text_key"),
                 "n_words": np.diff(words.first), "word_chars": np.diff(inside), "n_symbols": np.diff(symbols),
                 "n_dup_lines": pa.array([dup_lines(t) for t in texts], pa.int64()),
                 "n_repeat_words": pa.array([repeat_words(hashes[a:b]) for a, b in zip(words.first[:-1], words.first[1:])], pa.int64()),
@@ -87,26 +89,27 @@ def fertility_verdicts(spark: SparkSession, docs: DataFrame, model_file: str, wi
     """Measure ``docs`` (doc_id, text, lang) and decide which to keep.
 
     A band reaches ``width`` times the middle half's spread beyond it on either side,
-    per language over all documents that pass the fixed rules (fewer than 20 words, or
+    per language over all distinct texts that pass the fixed rules (fewer than 20 words, or
     over 30% of the words in repeated passages, fails).  A null language has bands of
     its own.  A null or empty text has zero counts, null measures and fails.
     """
     shared_dir(spark)
     with open(model_file, "rb") as f:
         model = f.read()
-    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("lang").cast("string").alias("lang"), F.col("text").cast("string").alias("text"))
+    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("lang").cast("string").alias("lang"), F.col("text").cast("string").alias("text")).withColumn("text_key", F.xxhash64("text"))
     rows = docs.mapInArrow(_measure(model), COLUMNS)
     failed = (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
     rows = rows.withColumn("base_failed", failed).checkpoint()
     quarters = [F.percentile_approx(m, [0.25, 0.75], 10000).alias(f"{m}_mid") for m in MEASURES]
-    bands = rows.where("not base_failed").groupBy(F.col("lang").alias("band_lang")).agg(*quarters)
+    texts = rows.where("not base_failed").select("lang", "text_key", *MEASURES).distinct()
+    bands = texts.groupBy(F.col("lang").alias("band_lang")).agg(*quarters)
     judged = rows.join(bands, F.col("lang").eqNullSafe(F.col("band_lang")), "left")
     inside = ~F.col("base_failed")
-    for m in MEASURES:
+    for m, least in MEASURES.items():
         low, high = F.col(f"{m}_mid")[0], F.col(f"{m}_mid")[1]
-        reach = width * (high - low)
+        reach = width * F.greatest(high - low, F.lit(least))
         inside &= F.coalesce(F.col(m).between(low - reach, high + reach), F.lit(True))
-    return judged.withColumn("kept", inside).drop("band_lang", *[f"{m}_mid" for m in MEASURES])
+    return judged.withColumn("kept", inside).drop("text_key", "band_lang", *[f"{m}_mid" for m in MEASURES])
 
 
 def run_fertility_verdicts(spark: SparkSession, root: str, model_file: str | None = None) -> DataFrame:

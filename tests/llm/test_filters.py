@@ -127,3 +127,14 @@ def test_tokenizer_rules(spark):
     assert sum(found[i]["kept"] for i in range(60)) >= 57
     assert found[101]["n_words"] == 0 and found[102]["n_dup_lines"] == 2 and found[103]["n_repeat_words"] == 150
     assert not any(found[i]["kept"] for i in (101, 102, 103))
+
+
+def test_copies_do_not_close_the_bands(spark):
+    rng = random.Random(9)
+    model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    others = [(i, sentence(rng, 80), "en") for i in range(60)]
+    copied = sentence(rng, 80)
+    for copies in ([copied] * 100, [f"{copied} {sentence(rng, 1)}" for _ in range(100)]):
+        rows = others + [(100 + i, text, "en") for i, text in enumerate(copies)]
+        found = fertility_verdicts(spark, spark.createDataFrame(rows, "doc_id long, text string, lang string"), model).collect()
+        assert len(found) == 160 and sum(r["kept"] for r in found if r["doc_id"] < 60) >= 57
