@@ -1,8 +1,7 @@
-"""Shared fixtures: one local Spark session and DuckDB views over the test tables."""
+"""Shared fixtures: one local Spark session and the folders of the test tables."""
 
 from __future__ import annotations
 
-import os
 import sys
 from pathlib import Path
 
@@ -11,14 +10,7 @@ import pytest
 sys.path.insert(0, str(Path(__file__).resolve().parents[1]))
 
 from revlens.session import build_session
-
-TABLES = ["auction_rows", "auction_files", "log_lines", "market_rows", "label_maps",
-          "sellers", "programs", "products", "column_catalog"]
-
-
-def data_dir(scale: str) -> str:
-    """Folder of one scale of the test tables; the parent comes from TEST_DATA_DIR."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], scale)
+from views import data_dir
 
 
 @pytest.fixture(scope="session")
@@ -38,15 +30,3 @@ def sf001() -> str:
 @pytest.fixture(scope="session")
 def odd() -> str:
     return data_dir("odd")
-
-
-def duck(root: str):
-    """A DuckDB connection with one view per table under ``root``."""
-    import duckdb
-    con = duckdb.connect()
-    con.execute("SET TimeZone = 'UTC'")
-    for t in TABLES:
-        path = os.path.join(root, f"{t}.parquet")
-        if os.path.exists(path):
-            con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
-    return con

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from compare import assert_same
-from conftest import data_dir, duck
+from views import data_dir, duck
 
 from revlens.operators.aggregate import pivot_metrics
 from revlens.operators.filters import stored_filter_condition

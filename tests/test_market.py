@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from compare import assert_same
-from conftest import data_dir, duck
+from views import data_dir, duck
 from revlens.plans import market as M
 
 CASES = [

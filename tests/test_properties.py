@@ -7,7 +7,7 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import data_dir
+from views import data_dir
 from revlens.functions.metrics import derived
 from revlens.operators.aggregate import with_margins
 from revlens.operators.benchmark import channel_rollup

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from compare import assert_same
-from conftest import duck
+from views import duck
 from revlens.plans import market as M
 from revlens.plans import publish as P
 from revlens.plans import uplift as U

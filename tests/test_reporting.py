@@ -7,7 +7,7 @@ import math
 import pytest
 
 from compare import assert_same
-from conftest import data_dir, duck
+from views import data_dir, duck
 from revlens.plans import reporting as R
 from revlens.sources import auction_log as A
 from revlens.sources import registry as G

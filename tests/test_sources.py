@@ -7,7 +7,7 @@ import os
 import tempfile
 
 from compare import assert_same
-from conftest import duck
+from views import duck
 from revlens.plans import quality as Q
 from revlens.sources import landing as L
 from revlens.sources.legacy_logs import parse_log_lines, read_log_files

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from compare import assert_same
-from conftest import duck
+from views import duck
 from revlens.sources import landing as L
 from revlens.sources import market as MK
 from revlens.sources import registry as G

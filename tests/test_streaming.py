@@ -13,7 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from compare import assert_same
-from conftest import data_dir, duck
+from views import data_dir, duck
 from revlens.plans import uplift as U
 from revlens.sources.auction_log import CURATED_AUCTION_LOG_SQL
 from revlens.sources.tables import Tables

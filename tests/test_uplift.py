@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from compare import assert_same
-from conftest import duck
+from views import duck
 from revlens.plans import uplift as U
 
 CASES = [
