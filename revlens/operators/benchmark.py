@@ -39,6 +39,14 @@ def channel_rollup(lines: DataFrame, keys: Sequence[str], measures: Sequence[str
     return lines.groupBy("seller_id", "channel", *keys).agg(*aggs)
 
 
+def measured_and_control(measures: Sequence[str] = MEASURES) -> list[Column]:
+    """Aggregates of rolled-up lines joined to their arms: measured sums, control sums with suffix ``_bc``,
+    ``n_rows`` of measured lines and ``has_control``."""
+    return [*[_sum(m, m) for m in measures],
+            *[_sum(F.when(F.col("is_control"), F.col(m)), f"{m}_bc") for m in measures],
+            _sum("n_rows", "n_rows"), F.bool_or("is_control").alias("has_control")]
+
+
 def measured_vs_control(rollup: DataFrame, arms: DataFrame, keys: Sequence[str],
                         measures: Sequence[str] = MEASURES, extra_aggs: Sequence[Column] = ()) -> DataFrame:
     """Measured and control sums per ``(seller_id, *keys)``.
@@ -51,12 +59,7 @@ def measured_vs_control(rollup: DataFrame, arms: DataFrame, keys: Sequence[str],
     beyond the join keys (such as ``arm`` or ``prefix``) may serve as keys.
     """
     joined = rollup.join(arms, ["seller_id", "channel"])
-    aggs = [_sum(m, m) for m in measures]
-    aggs += [_sum(F.when(F.col("is_control"), F.col(m)), f"{m}_bc") for m in measures]
-    aggs.append(_sum("n_rows", "n_rows"))
-    aggs.append(F.bool_or("is_control").alias("has_control"))
-    aggs.extend(extra_aggs)
-    return joined.groupBy("seller_id", *keys).agg(*aggs)
+    return joined.groupBy("seller_id", *keys).agg(*measured_and_control(measures), *extra_aggs)
 
 
 def uplift_table(lines: DataFrame, arms: DataFrame, keys: Sequence[str],

@@ -33,10 +33,10 @@ def share_of_total(value: str, partition_by: Sequence[str], denominator: str | N
 def evolution(value: str, partition_by: Sequence[str], is_base: Column) -> Column:
     """(cell - base) / base, with base the value of the row marked ``is_base`` in the partition.
 
-    A missing or zero base gives null.
+    The base row itself has not moved (0); a missing or zero base gives null elsewhere.
     """
     base = F.max(F.when(is_base, F.col(value))).over(Window.partitionBy(*partition_by))
-    return F.try_divide(F.col(value) - base, base)
+    return F.when(is_base, F.lit(0.0)).otherwise(F.try_divide(F.col(value) - base, base))
 
 
 def segment_vs_all(df: DataFrame, keys: Sequence[str], dim: str, members: Sequence[str],

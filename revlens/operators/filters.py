@@ -7,6 +7,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from revlens.functions.stored import null_on_zero_division
+
 
 def include_exclude(rules: Mapping[str, tuple[bool, Sequence[str]]]) -> Column:
     """AND of one IN (include) or NOT IN (exclude) test per dimension.
@@ -58,3 +60,9 @@ def stored_filter_condition(filters: DataFrame, filter_col: str) -> Column:
         return F.when(own < F.lit(texts[middle]), among(low, middle)).otherwise(among(middle, high))
 
     return F.when(own != "", among(0, len(texts))).otherwise(F.lit(True)) if texts else F.lit(True)
+
+
+def with_stored_filter(rows: DataFrame, filters: DataFrame, filter_col: str, name: str) -> DataFrame:
+    """Add ``name``, whether a row passes its own stored filter; a division by zero in a filter counts as null."""
+    with null_on_zero_division(rows.sparkSession):
+        return rows.withColumn(name, stored_filter_condition(filters, filter_col))

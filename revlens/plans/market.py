@@ -630,7 +630,7 @@ s AS (SELECT *, revenue_resold / nullif(sum(CASE WHEN NOT group_total THEN reven
                  OVER (PARTITION BY program_id, key_total, brand) AS b
       FROM g)
 SELECT program_id, brand, period, key_total, group_total, revenue_resold, share_of_brand,
-       CASE WHEN NOT group_total THEN (revenue_resold - b) / nullif(b, 0) END AS evolution
+       CASE WHEN group_total THEN NULL WHEN period = 'base' THEN 0 ELSE (revenue_resold - b) / nullif(b, 0) END AS evolution
 FROM s"""
 
 

@@ -16,9 +16,11 @@ from revlens.plans.quality import hold_back_failed, validate_auction_files
 from revlens.functions.metrics import derived
 from revlens.operators.benchmark import channel_rollup, measured_vs_control
 from revlens.plans.uplift import DAILY_METRICS, UPLIFT_COLUMNS
-from revlens.sinks.writers import stable, table_exists, write_partitions, write_with_empty_partitions
-from revlens.sources.registry import name_or_id, product_channels, seller_registry
-from revlens.sources.auction_log import curate_auction_log, current_clean_lines
+from revlens.sinks.writers import (
+    read_partitions, stable, table_exists, write_partitions, write_with_empty_partitions,
+)
+from revlens.sources.registry import mailed_sellers, name_or_id, product_channels, seller_registry
+from revlens.sources.auction_log import CURATED_SCHEMA, curate_auction_log, curate_parsed_lines, current_clean_lines
 from revlens.sources.legacy_logs import parse_log_lines, rejected_log_lines
 from revlens.sources.market import report_months
 from revlens.sources.tables import EVERYTHING, Scope, Tables
@@ -65,6 +67,24 @@ def publish_legacy_logs(spark: SparkSession, root: str, out: str, quarantine_out
     return parsed
 
 
+def publish_raw_logs(spark: SparkSession, root: str, out: str) -> None:
+    """Parse the raw log exports under ``root`` and load them, cleaned, into the curated table ``out``.
+
+    Only the seller-days that the exports touch are written: lines of their other files stay, and a
+    file loaded before is replaced, so loading it again stores no line twice.
+    """
+    t = Tables(spark, root)
+    lines = curate_parsed_lines(parse_log_lines(t.log_lines, t.column_catalog))
+    if table_exists(spark, out):
+        days = lines.select(F.struct("seller_id", "date").alias("loaded_day")).distinct()
+        files = lines.select("source_file").distinct()
+        table = read_partitions(spark, out, CURATED_SCHEMA)
+        stored = (table.join(days, F.struct("seller_id", "date").eqNullSafe(F.col("loaded_day")), "left_semi")
+                  .join(files, "source_file", "left_anti"))
+        lines = stable(stored.unionByName(lines))
+    write_partitions(lines, out, ["seller_id", "date"])
+
+
 def publish_market_months(spark: SparkSession, root: str, out: str) -> DataFrame:
     """Write the labelled monthly market rollup partitioned by program and month."""
     t = Tables(spark, root)
@@ -120,7 +140,7 @@ def publish_seller_reports(spark: SparkSession, root: str, out: str, run: str |
     run writes all sellers anew.  Returns the sellers written (seller_id).
     """
     t = Tables(spark, root, scope)
-    sellers = t.sellers.filter(F.coalesce("send_mail", F.lit(True)))
+    sellers = mailed_sellers(t.sellers)
     daily_dir, summary_dir, written_dir = (f"{out.rstrip('/')}/{name}" for name in ("daily", "summary", "written"))
     if run is not None and table_exists(spark, written_dir):
         written = spark.read.schema("seller_id string, run string").parquet(written_dir)

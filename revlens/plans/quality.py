@@ -157,8 +157,33 @@ def redelivery_changes(rows: DataFrame) -> DataFrame:
                     (F.col("l.revenue") - F.col("f.revenue")).alias("revenue_change")))
 
 
+def delivery_reconciliation(files: DataFrame, rows: DataFrame) -> DataFrame:
+    """Every log file listed in the manifest or loaded, with its newest delivery on both sides.
+
+    ``status`` is ``current`` when both are the same delivery, ``mismatch`` when they differ (a newest
+    delivery that arrived empty, or wasn't loaded), ``no_rows`` when only listed and ``unlisted`` when only loaded.
+    """
+    newest = F.max_by(F.struct("delivery_id", "size_bytes"), F.struct("delivered_at", "delivery_id"))
+    listed = (data_objects(files).groupBy("path").agg(newest.alias("l"))
+              .select("path", F.col("l.delivery_id").alias("listed_delivery"), "l.size_bytes"))
+    current = latest_deliveries(rows).select("source_file", F.col("delivery_id").alias("loaded_delivery"))
+    lines = (rows.select("source_file", "delivery_id", "line_no").distinct()
+             .groupBy("source_file", F.col("delivery_id").alias("loaded_delivery")).agg(F.count("line_no").alias("n_lines")))
+    loaded = current.join(lines, ["source_file", "loaded_delivery"]).withColumnRenamed("source_file", "path")
+    status = (F.when(F.col("listed_delivery").isNull(), "unlisted").when(F.col("loaded_delivery").isNull(), "no_rows")
+              .when(F.col("listed_delivery") == F.col("loaded_delivery"), "current").otherwise("mismatch"))
+    return listed.join(loaded, "path", "full").select(
+        "path", status.alias("status"), "listed_delivery", "loaded_delivery", "size_bytes",
+        F.coalesce("n_lines", F.lit(0)).alias("n_lines"))
+
+
 # ------------------------------------------------------------ table level
 
+def run_delivery_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return delivery_reconciliation(t.auction_files, t.auction_rows)
+
+
 def run_file_inventory(spark: SparkSession, root: str) -> DataFrame:
     return file_inventory(Tables(spark, root).auction_files)
 
@@ -348,3 +373,17 @@ SELECT source_file, line_no, split_part(source_file, '/', 2) AS seller_id,
        (SELECT x[20:length(x) - 1] FROM unnest(hf) WITH ORDINALITY t(x, i)
         WHERE starts_with(x, 'Estimated revenue (') AND ends_with(x, ')') ORDER BY i LIMIT 1) AS currency
 FROM body WHERE field_count > 0 AND field_count <= header_count"""
+
+DELIVERY_RECONCILIATION_SQL = """
+WITH l AS (
+    SELECT path, arg_max(delivery_id, (delivered_at, delivery_id)) AS listed_delivery,
+           arg_max(size_bytes, (delivered_at, delivery_id)) AS size_bytes
+    FROM auction_files WHERE file_name <> '_SUCCESS' GROUP BY path),
+r AS (
+    SELECT source_file AS path, delivery_id, max(loaded_at) AS last_load, count(DISTINCT line_no) AS n
+    FROM auction_rows GROUP BY ALL),
+d AS (SELECT path, delivery_id AS loaded_delivery, n FROM r QUALIFY row_number() OVER (PARTITION BY path ORDER BY last_load DESC, delivery_id DESC) = 1)
+SELECT path, CASE WHEN listed_delivery IS NULL THEN 'unlisted' WHEN loaded_delivery IS NULL THEN 'no_rows'
+                  WHEN listed_delivery = loaded_delivery THEN 'current' ELSE 'mismatch' END AS status,
+       listed_delivery, loaded_delivery, size_bytes, coalesce(n, 0) AS n_lines
+FROM l FULL JOIN d USING (path)"""

@@ -8,15 +8,14 @@ report grain first (partial aggregation before every shuffle), and windows
 
 from __future__ import annotations
 
-from contextlib import contextmanager
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from revlens.functions.metrics import cpm, fill_rate, rpm
 from revlens.functions.periods import iso_week_start, month_label
+from revlens.functions.stored import null_on_zero_division
 from revlens.operators.compare import segment_vs_all, share_of_total
-from revlens.operators.filters import include_exclude, member_filter, stored_filter_condition
+from revlens.operators.filters import include_exclude, member_filter, with_stored_filter
 from revlens.sources.auction_log import CURRENT_LINES_SQL, current_clean_lines, latest_deliveries
 from revlens.sources.tables import EVERYTHING, Scope, Tables
 
@@ -114,8 +113,7 @@ def device_pivot_row(lines: DataFrame) -> DataFrame:
 def custom_filter_revenue(lines: DataFrame, sellers: DataFrame) -> DataFrame:
     """Per registered seller, period revenue after the seller's own stored filter."""
     filters = sellers.select("seller_id", "custom_filter")
-    keep = stored_filter_condition(filters, "custom_filter")
-    tagged = lines.join(filters, "seller_id").withColumn("_keep", keep)
+    tagged = with_stored_filter(lines.join(filters, "seller_id"), filters, "custom_filter", "_keep")
     return tagged.groupBy("seller_id").agg(
         F.sum(F.when(F.col("_keep"), F.col("revenue"))).alias("revenue"),
         F.sum(F.when(F.col("_keep"), F.col("ad_requests"))).alias("ad_requests"),
@@ -141,22 +139,6 @@ def weekly_reaggregate(lines: DataFrame) -> DataFrame:
     return weekly.select("seller_id", "week", "revenue", "ad_requests", "avg_daily_rpm", rpm().alias("rpm"))
 
 
-@contextmanager
-def _null_on_zero_division(spark: SparkSession):
-    """Build stored formulas so that a division by zero yields null.
-
-    Arithmetic captures the session's ANSI setting when an expression is
-    built, so formulas parsed here evaluate x / 0 to null; the setting is
-    restored afterwards.
-    """
-    old = spark.conf.get("spark.sql.ansi.enabled")
-    spark.conf.set("spark.sql.ansi.enabled", "false")
-    try:
-        yield
-    finally:
-        spark.conf.set("spark.sql.ansi.enabled", old)
-
-
 def calculated_metrics(spark: SparkSession, catalog: DataFrame, available: list[str]) -> list[tuple[str, str, list[str]]]:
     """Calculated catalog metrics whose required fields are all in ``available``.
 
@@ -177,7 +159,7 @@ def custom_metric(spark: SparkSession, lines: DataFrame, catalog: DataFrame) ->
     metrics = calculated_metrics(spark, catalog, lines.columns)
     fields = sorted({f for _, _, fs in metrics for f in fs})
     sums = lines.groupBy("seller_id", "date").agg(*[F.sum(f).alias(f) for f in fields])
-    with _null_on_zero_division(spark):
+    with null_on_zero_division(spark):
         cells = [F.struct(F.lit(name).alias("metric"), F.expr(calc).cast("double").alias("value"))
                  for name, calc, _ in metrics]
         out = sums.select("seller_id", "date", F.explode(F.array(*cells)).alias("m"))

@@ -16,7 +16,7 @@ from revlens.functions.metrics import ARMS, CONTROL_ARM, PREFIXES, derived, rpm
 from revlens.functions.periods import iso_week_start, month_label
 from revlens.operators.benchmark import channel_rollup, measured_vs_control, uplift_table
 from revlens.sources.auction_log import CURRENT_LINES_SQL, current_clean_lines
-from revlens.sources.registry import SELLER_ARMS_SQL, name_or_id, product_channels, seller_registry
+from revlens.sources.registry import SELLER_ARMS_SQL, mailed_sellers, name_or_id, product_channels, seller_registry
 from revlens.sources.tables import EVERYTHING, Scope, Tables
 
 DAILY_METRICS = ["baseline_revenue", "uplift_cur", "uplift_perc", "rpm", "rpm_bc",
@@ -132,7 +132,7 @@ def control_gaps(lines: DataFrame, arms: DataFrame) -> DataFrame:
 
 def report_tables(lines: DataFrame, sellers: DataFrame, products: DataFrame) -> DataFrame:
     """Daily uplift tables of every seller to be mailed, with the display name."""
-    mailed = sellers.filter(F.coalesce("send_mail", F.lit(True)))
+    mailed = mailed_sellers(sellers)
     daily = uplift_daily(lines, product_channels(mailed, products))
     names = mailed.select("seller_id", name_or_id().alias("seller_name"))
     return daily.join(names, "seller_id").select("seller_id", "seller_name", *daily.columns[1:])
@@ -241,7 +241,7 @@ def run_format_report_table(spark: SparkSession, root: str, scope: Scope = EVERY
 # DuckDB statements of what each report returns, over views named after the
 # tables.  Tests compare the Spark reports with them.
 
-_MEASURED_SQL = ("WITH " + CURRENT_LINES_SQL + "," + SELLER_ARMS_SQL + """,
+MEASURED_LINES_SQL = ("WITH " + CURRENT_LINES_SQL + "," + SELLER_ARMS_SQL + """,
 m AS (SELECT l.*, a.arm, a.is_control FROM lines l JOIN arms a USING (seller_id, channel))""")
 
 _SUMS_SQL = """
@@ -258,12 +258,12 @@ _DAILY_SQL = """R AS revenue, Q * Rb / nullif(Qb, 0) AS baseline_revenue, """ +
     1000 * R / nullif(I, 0) AS cpm, 1000 * Rb / nullif(Ib, 0) AS cpm_bc,
     I / nullif(Q, 0) AS fill_rate, Ib / nullif(Qb, 0) AS fill_rate_bc"""
 
-UPLIFT_SUMMARY_SQL = _MEASURED_SQL + """,
+UPLIFT_SUMMARY_SQL = MEASURED_LINES_SQL + """,
 g AS (SELECT seller_id, """ + _SUMS_SQL + """ FROM m GROUP BY seller_id)
 SELECT g.seller_id, r.product_or_default AS product, R AS revenue, """ + _UPLIFT_SQL + """
 FROM g JOIN reg r USING (seller_id)"""
 
-UPLIFT_DAILY_SQL = _MEASURED_SQL + """,
+UPLIFT_DAILY_SQL = MEASURED_LINES_SQL + """,
 g AS (SELECT seller_id, date, """ + _SUMS_SQL + """ FROM m GROUP BY seller_id, date)
 SELECT seller_id, date, """ + _DAILY_SQL + """ FROM g WHERE has_control"""
 
@@ -285,7 +285,7 @@ UPLIFT_DAILY_POOLED_SQL = _POOLED_SQL + """,
 g AS (SELECT seller_id, date, """ + _SUMS_SQL + """ FROM m GROUP BY seller_id, date)
 SELECT seller_id, date, """ + _DAILY_SQL + " FROM g WHERE has_control"
 
-UPLIFT_BY_ARM_SQL = _MEASURED_SQL + """,
+UPLIFT_BY_ARM_SQL = MEASURED_LINES_SQL + """,
 c AS (SELECT seller_id, sum(revenue) AS Rb, sum(ad_requests)::BIGINT AS Qb
       FROM m WHERE is_control GROUP BY seller_id),
 g AS (SELECT seller_id, arm, sum(revenue) AS R, sum(ad_requests)::BIGINT AS Q
@@ -293,33 +293,33 @@ g AS (SELECT seller_id, arm, sum(revenue) AS R, sum(ad_requests)::BIGINT AS Q
 SELECT seller_id, arm, R AS revenue, Q AS ad_requests, 1000 * R / nullif(Q, 0) AS rpm, """ + _UPLIFT_SQL + """
 FROM g LEFT JOIN c USING (seller_id)"""
 
-UPLIFT_BY_DEVICE_SQL = _MEASURED_SQL + """,
+UPLIFT_BY_DEVICE_SQL = MEASURED_LINES_SQL + """,
 g AS (SELECT seller_id, device, """ + _SUMS_SQL + """
       FROM m WHERE device IS NOT NULL GROUP BY seller_id, device),
 s AS (SELECT *, R / nullif(sum(R) OVER (PARTITION BY seller_id), 0) AS share FROM g)
 SELECT seller_id, device, R AS revenue, """ + _UPLIFT_SQL + """, share FROM s WHERE has_control"""
 
-UPLIFT_BY_COUNTRY_SQL = _MEASURED_SQL + """,
+UPLIFT_BY_COUNTRY_SQL = MEASURED_LINES_SQL + """,
 g AS (SELECT seller_id, country, """ + _SUMS_SQL + """
       FROM m WHERE country IS NOT NULL GROUP BY seller_id, country)
 SELECT seller_id, country, R AS revenue, """ + _UPLIFT_SQL + " FROM g WHERE has_control"
 
-UPLIFT_WEEKLY_SQL = _MEASURED_SQL + """,
+UPLIFT_WEEKLY_SQL = MEASURED_LINES_SQL + """,
 g AS (SELECT seller_id, date_trunc('week', date)::DATE AS week, """ + _SUMS_SQL + """
       FROM m GROUP BY seller_id, week)
 SELECT seller_id, week, R AS revenue, """ + _UPLIFT_SQL + " FROM g WHERE has_control"
 
-SELLER_MONTH_SUMMARY_SQL = _MEASURED_SQL + """,
+SELLER_MONTH_SUMMARY_SQL = MEASURED_LINES_SQL + """,
 g AS (SELECT seller_id, strftime(date, '%Y-%m') AS month, """ + _SUMS_SQL + """
       FROM m GROUP BY seller_id, month)
 SELECT seller_id, month, R AS revenue, Q AS ad_requests, I AS imps, 1000 * R / nullif(Q, 0) AS rpm,
        """ + _UPLIFT_SQL + " FROM g"
 
-CONTROL_GAPS_SQL = _MEASURED_SQL + """,
+CONTROL_GAPS_SQL = MEASURED_LINES_SQL + """,
 g AS (SELECT seller_id, date, """ + _SUMS_SQL + """ FROM m GROUP BY seller_id, date)
 SELECT seller_id, date, R AS revenue, Q AS ad_requests, n_rows FROM g WHERE NOT has_control"""
 
-ALL_SELLERS_REPORT_TABLES_SQL = _MEASURED_SQL + """,
+ALL_SELLERS_REPORT_TABLES_SQL = MEASURED_LINES_SQL + """,
 g AS (SELECT seller_id, date, """ + _SUMS_SQL + """ FROM m GROUP BY seller_id, date)
 SELECT g.seller_id,
        CASE WHEN r.seller_name IS NULL OR trim(r.seller_name) = '' THEN r.seller_id
@@ -339,7 +339,7 @@ def _percent_sql(v: str) -> str:
     return f"CASE WHEN {v} IS NULL THEN '' ELSE format('{{:.1f}}', 100 * {v}) || '%' END"
 
 
-KPI_MESSAGES_SQL = _MEASURED_SQL + """,
+KPI_MESSAGES_SQL = MEASURED_LINES_SQL + """,
 g AS (SELECT seller_id, """ + _SUMS_SQL + ", " + _SYMBOL_SQL + """ AS symbol FROM m GROUP BY seller_id),
 u AS (SELECT g.seller_id, symbol,
              CASE WHEN r.seller_name IS NULL OR trim(r.seller_name) = '' THEN r.seller_id
@@ -351,7 +351,7 @@ SELECT seller_id,
        CASE WHEN uplift_cur > 0 THEN 'good' ELSE 'bad' END AS tone
 FROM u"""
 
-FORMAT_REPORT_TABLE_SQL = _MEASURED_SQL + """,
+FORMAT_REPORT_TABLE_SQL = MEASURED_LINES_SQL + """,
 s AS (SELECT seller_id, """ + _SYMBOL_SQL + """ AS symbol FROM lines GROUP BY seller_id),
 g AS (SELECT seller_id, date, """ + _SUMS_SQL + """ FROM m GROUP BY seller_id, date),
 u AS (SELECT g.*, s.symbol, """ + _UPLIFT_SQL + """, 1000 * R / nullif(Q, 0) AS rpm

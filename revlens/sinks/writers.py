@@ -13,8 +13,10 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from revlens.session import shared_dir
+from revlens.session import scratch_path, shared_dir
 
 
 def write_partitions(df: DataFrame, path: str, partition_by: Sequence[str], fmt: str = "parquet") -> None:
@@ -66,12 +68,35 @@ def write_with_empty_partitions(df: DataFrame, path: str, partition_by: Sequence
 
     ``expected`` lists the partition values the run covers; those without rows
     get a folder holding an empty file with the full schema, so readers of a
-    covered partition always find a table.  Only the distinct missing
+    covered partition always find a table.  All partitions are written by one
+    job, in which an empty one holds a single row of nulls; its file is then
+    replaced by a copy of one empty file.  Only the distinct missing
     partition values (bounded by the run's scope) reach the driver.
     """
-    write_partitions(df, path, partition_by, fmt)
-    missing = (expected.select(*partition_by).distinct()
-               .join(df.select(*partition_by).distinct(), list(partition_by), "left_anti").collect())
-    empty = df.limit(0).drop(*partition_by).coalesce(1)
-    for row in missing:
-        empty.write.mode("overwrite").format(fmt).save(_partition_path(df.sparkSession, path, [(c, row[c]) for c in partition_by]))
+    spark, keys = df.sparkSession, list(partition_by)
+    present = df.select(F.struct(*keys).alias("present")).distinct()
+    missing = (expected.select(*keys).distinct()
+               .join(present, F.struct(*keys).eqNullSafe(F.col("present")), "left_anti").collect())
+    schema = StructType([f for f in df.schema if f.name in keys])
+    placeholders = spark.createDataFrame([tuple(row[f.name] for f in schema) for row in missing], schema)
+    write_partitions(df.unionByName(placeholders, allowMissingColumns=True) if missing else df, path, keys, fmt)
+    if missing:
+        template = scratch_path(spark, "empty-table")
+        df.limit(0).drop(*keys).coalesce(1).write.format(fmt).save(template)
+        _replace_files(spark, template, [_partition_path(spark, path, [(c, row[c]) for c in keys]) for row in missing])
+
+
+def _replace_files(spark: SparkSession, template: str, folders: Sequence[str]) -> None:
+    """Overwrite every data file in ``folders`` by the one data file in ``template``."""
+    hadoop, conf = spark.sparkContext._jvm.org.apache.hadoop.fs, spark.sparkContext._jsc.hadoopConfiguration()
+
+    def data_files(folder: str):
+        where = hadoop.Path(folder)
+        fs = where.getFileSystem(conf)
+        return fs, [f.getPath() for f in fs.listStatus(where) if not f.getPath().getName().startswith(("_", "."))]
+
+    source, (empty,) = data_files(template)
+    for folder in folders:
+        target, files = data_files(folder)
+        for file in files:
+            hadoop.FileUtil.copy(source, empty, target, file, False, True, conf)

@@ -86,6 +86,11 @@ def curate_auction_log(rows: DataFrame) -> DataFrame:
     return current_clean_lines(rows, needed).select(*CURATED_COLUMNS)
 
 
+def curate_parsed_lines(parsed: DataFrame) -> DataFrame:
+    """Lines of raw log exports in the shape of the curated table.  They know no deliveries."""
+    return clean_lines(parsed).withColumn("delivery_id", F.lit(None).cast("bigint")).select(*CURATED_COLUMNS)
+
+
 # Checking SQL (DuckDB) of the current, clean lines, as common table
 # expressions ``latest``, ``cur`` and ``lines`` over a view ``auction_rows``;
 # the report checks build on it.

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revlens.sources.legacy_logs import parse_log_lines, read_log_files
+from revlens.sources.text_files import numbered_lines
 
 SUCCESS_MARKER = "_SUCCESS"
 PARSED_SCHEMA = (
@@ -112,40 +113,37 @@ def scan_mixed_files(spark: SparkSession, paths: Sequence[str], fmt: str = "csv"
                      header: bool = True) -> DataFrame:
     """Many files read as one table, aligned by column name.
 
-    Parquet files are merged by name with schema merging.  Delimited files are
-    read whole and split into lines, each parsed by its own header line, and the
+    Parquet files are merged by name with schema merging.  Each line of a
+    delimited file is parsed by the file's own header line, and the
     union of all header names becomes the columns (text).  A quoted field may hold
     the separator; an empty field and a column that a file lacks are null.
     Only the distinct header lines reach the driver.
     """
     if fmt == "parquet":
         return spark.read.option("mergeSchema", "true").parquet(*paths)
-    files = spark.read.text(list(paths), wholetext=True)
-    lines = files.select(F.col("_metadata.file_path").alias("source_file"),
-                         F.posexplode(F.split(F.regexp_replace("value", "\r?\n$", ""), "\r?\n", -1))
-                         .alias("i", "line"))
+    lines = numbered_lines(spark, paths).withColumnRenamed("file_path", "source_file")
     # no line has more fields than parts between separators
     width = F.max(F.size(F.split("line", "\\Q" + sep + "\\E", -1)))
-    n = (lines if not header else lines.filter(F.col("i") == 0)).agg(width).first()[0] or 0
+    n = (lines if not header else lines.filter(F.col("line_no") == 1)).agg(width).first()[0] or 0
     parsed = F.from_csv("line", ", ".join(f"_{i} string" for i in range(max(n, 1))), {"sep": sep})
     fields = F.array(*[parsed[f"_{i}"] for i in range(max(n, 1))])
     if not header:
         used = lines.agg(F.max(F.array_max(F.transform(fields, lambda x, i: F.when(x.isNotNull(), i + 1))))).first()[0] or 0
         cols = [f"_c{i}" for i in range(used)]
-        return lines.select("source_file", (F.col("i") + 1).alias("line_no"),
+        return lines.select("source_file", "line_no",
                             *[F.try_element_at(fields, F.lit(i + 1)).alias(c) for i, c in enumerate(cols)])
-    heads = lines.filter(F.col("i") == 0).select("source_file", fields.alias("names"))
+    heads = lines.filter(F.col("line_no") == 1).select("source_file", fields.alias("names"))
     names = []
     for (hdr,) in heads.select("names").distinct().collect():
         for n in hdr:
             if n is not None and n not in names:
                 names.append(n)
-    body = lines.filter((F.col("i") > 0) & (F.col("line") != "")).join(heads, "source_file")
+    body = lines.filter((F.col("line_no") > 1) & (F.col("line") != "")).join(heads, "source_file")
     cols = []
     for n in names:
         pos = F.array_position("names", F.lit(n)).cast("int")
         cols.append(F.when(pos > 0, F.try_element_at(fields, pos)).alias(n))
-    return body.select("source_file", (F.col("i") + 1).alias("line_no"), *cols)
+    return body.select("source_file", "line_no", *cols)
 
 
 def scan_logs_by_header(spark: SparkSession, files: DataFrame, catalog: DataFrame,

@@ -15,6 +15,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from revlens.sources.text_files import numbered_lines
+
 # Canonical columns of the parsed log, with their semantic type.
 CANONICAL = [
     ("channel", "string"), ("ad_requests", "int"), ("imps", "int"), ("ad_e_cpm", "amount"),
@@ -87,7 +89,7 @@ def parse_log_lines(lines: DataFrame, catalog: DataFrame) -> DataFrame:
     return kept.select(
         "source_file", "line_no",
         F.element_at(path, 2).alias("seller_id"),
-        F.to_date(F.element_at(path, 3)).alias("date"),
+        F.try_to_date(F.element_at(path, 3), "yyyy-MM-dd").alias("date"),
         *cols, "currency")
 
 
@@ -104,17 +106,11 @@ def rejected_log_lines(lines: DataFrame) -> DataFrame:
 
 
 def read_log_files(spark: SparkSession, path_glob: str) -> DataFrame:
-    """``(source_file, line_no, line)`` of tab-separated log files under a glob.
+    """``(source_file, line_no, line)`` of tab-separated log files of any size under a glob.
 
-    Each file is read whole (log files are daily and bounded) so its lines keep
-    their numbers; ``source_file`` is the path from the first segment that
-    follows ``root``-relative layouts (``<kind>/<seller>/<date>/...``).
+    ``source_file`` is the path from the first segment that follows
+    ``root``-relative layouts (``<kind>/<seller>/<date>/...``).
     """
-    files = spark.read.text(path_glob, wholetext=True)
-    path = F.col("_metadata.file_path")
-    parts = F.split(path, "/")
-    n = F.size(parts)
-    rel = F.array_join(F.slice(parts, n - 5, 6), "/")
-    text = F.regexp_replace("value", "\r?\n$", "")
-    return (files.select(rel.alias("source_file"), F.posexplode(F.split(text, "\r?\n", -1)).alias("i", "line"))
-            .select("source_file", (F.col("i") + 1).cast("int").alias("line_no"), "line"))
+    parts = F.split("file_path", "/")
+    rel = F.array_join(F.slice(parts, F.size(parts) - 5, 6), "/")
+    return numbered_lines(spark, path_glob).select(rel.alias("source_file"), F.col("line_no").cast("int").alias("line_no"), "line")

@@ -48,12 +48,16 @@ def product_channels(sellers: DataFrame, products: DataFrame) -> DataFrame:
                     (F.col("arm") == CONTROL_ARM).alias("is_control")))
 
 
+def mailed_sellers(sellers: DataFrame) -> DataFrame:
+    """Sellers whose reports are sent; a missing choice means yes."""
+    return sellers.filter(F.coalesce("send_mail", F.lit(True)))
+
+
 def report_recipients(sellers: DataFrame) -> DataFrame:
     """Sellers to be mailed, one row per distinct address, with the attachment choice."""
-    mailed = sellers.filter(F.coalesce("send_mail", F.lit(True)))
-    return (mailed.select("seller_id", name_or_id().alias("seller_name"), "tam",
-                          F.coalesce("attach_file", F.lit(True)).alias("attach_file"),
-                          F.explode(F.array_distinct("email")).alias("email"))
+    return (mailed_sellers(sellers).select("seller_id", name_or_id().alias("seller_name"), "tam",
+                                           F.coalesce("attach_file", F.lit(True)).alias("attach_file"),
+                                           F.explode(F.array_distinct("email")).alias("email"))
             .filter(F.col("email").isNotNull())
             .select("seller_id", "email", "seller_name", "tam", "attach_file"))
 

@@ -8,7 +8,9 @@ into the scan.
 
 from __future__ import annotations
 
+from calendar import monthrange
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -69,6 +71,12 @@ class Scope:
     end: str | None = None
     sellers: tuple[str, ...] = ()
 
+    @classmethod
+    def of_month(cls, month: str) -> "Scope":
+        """The days of one month (yyyy-MM)."""
+        first = date.fromisoformat(f"{month}-01")
+        return cls(first.isoformat(), first.replace(day=monthrange(first.year, first.month)[1]).isoformat())
+
     def of(self, rows: DataFrame) -> DataFrame:
         """The rows in scope, by whichever of ``date`` and ``seller_id`` the table has."""
         if "date" in rows.columns and self.start:
