@@ -71,7 +71,10 @@ def _seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         to = keepers(seed, key, pos)
         # rows that already have their tie need no company in the shuffle: any number spreads them
         name = np.where(key != key[to], seed ^ key * 31 ^ pos, seed)
-        return pa.record_batch([pa.array(name), pa.array(key), pa.array(pos.astype(np.int32)), pa.array(key[to]), pa.array(pos[to].astype(np.int32))], names=TIE_NAMES)
+        # by text and place, so that neighbouring rows differ little and shuffle files compress well
+        order = np.lexsort((pos, key))
+        rows = (name, key, pos.astype(np.int32), key[to], pos[to].astype(np.int32))
+        return pa.record_batch([pa.array(x[order]) for x in rows], names=TIE_NAMES)
 
     for batch in slices(batches, "text"):
         words = Words(batch.column("text"))
