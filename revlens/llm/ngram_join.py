@@ -162,16 +162,20 @@ def search_groups(spark: SparkSession, texts: DataFrame, size: int, percent: int
     Of the texts that share nothing with others, most go in the first turn.  The second counts lists among the
     rest alone, which tells short lists from long ones more sharply and makes the groups small.
     """
-    for _ in range(2):
+    for turn in (1, 2):
         lengths = _cell_table(spark, texts.select("text").mapInArrow(_list_lengths(size), "block int, counts binary"))
         lists = texts.select("text").mapInArrow(_short_lists(size, percent, lengths), "shingle long, node long")
         ties = (lists.withColumn("least", F.min("node").over(Window.partitionBy("shingle")))
                 .where("node <> least").select(F.col("node").alias("a"), F.col("least").alias("b")))
-        groups = components(spark, ties)
-        lengths.destroy()
-        marks = _cell_table(spark, groups.select("node").mapInArrow(_mark_nodes, "block int, counts binary"))
+        if turn == 1:  # who has a tie at all is enough
+            members = ties.select(F.explode(F.array("a", "b")).alias("node"))
+        else:
+            groups = components(spark, ties)
+            members = groups.select("node")
+        marks = _cell_table(spark, members.mapInArrow(_mark_nodes, "block int, counts binary"))
         texts = texts.select("text").mapInArrow(_marked_texts(size, marks), "node long, text string").checkpoint()
         marks.destroy()
+        lengths.destroy()
     return groups, texts
 
 
