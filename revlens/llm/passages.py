@@ -10,7 +10,8 @@
    costs more the longer it is, and a Fenwick tree finds the best chain to extend.  A
    seed that stands alone is a common phrase.
 3. The words of both sides of a chain are compared between its seeds and beyond its
-   ends; each stretch of ``min_words`` with ``percent`` of its words alike is repeated,
+   ends, for as long as the text has seeds tied to any document: they may belong to the
+   same passage, though another document has them too.  Each stretch of ``min_words`` with ``percent`` of its words alike is repeated,
    whatever own text lies between it and the next.
 
 The document with the least key keeps a passage; it is reported for all others.  The
@@ -26,12 +27,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from revlens.llm.text import Words, slices, windows
+from revlens.llm.text import WORD, Words, slices, windows
 from revlens.session import shared_dir
 from revlens.sources.tables import table_path
 
 SEED, NEAR = 5, 3
-MARGIN = 64  # words beyond a chain's ends in which the passage may go on; their seeds may be tied elsewhere
+MARGIN = 64  # words without a seed after which a text no longer repeats others
 JUMP = 0.05  # cost of each word between two seeds, in words gained; two seeds can be 50 words apart
 PASSAGE = "doc_id long, key long, to_key long, start long, end long, n_words long, n_alike long"
 TIE = "seed long, key long, pos int, to_key long, to_pos int"
@@ -175,10 +176,22 @@ def chains(pos: np.ndarray, to: np.ndarray) -> list[list[int]]:
     return found
 
 
+def zones(key: np.ndarray, pos: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each seed of a text the first and last of the seeds around it that lie at most ``MARGIN`` words apart."""
+    order = np.lexsort((pos, key))
+    k, p = key[order], pos[order]
+    new = np.concatenate([[True], (k[1:] != k[:-1]) | (p[1:] - p[:-1] > MARGIN)])
+    zone, first = np.cumsum(new) - 1, np.flatnonzero(new)
+    low, high = np.empty_like(pos), np.empty_like(pos)
+    low[order], high[order] = p[first][zone], p[np.append(first[1:], len(p)) - 1][zone]
+    return low, high
+
+
 def _chain(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for table in runs_of(batches, "key", "to_key"):
+    for table in runs_of(batches, "key"):
         key, to_key = table.column("key").to_numpy(), table.column("to_key").to_numpy()
         pos, to = table.column("pos").to_numpy().astype(np.int64), table.column("to_pos").to_numpy().astype(np.int64)
+        low, high = zones(key, pos)
         edge = np.flatnonzero(np.concatenate([[True], (key[1:] != key[:-1]) | (to_key[1:] != to_key[:-1]), [True]]))
         rows = []
         for a, b in zip(edge[:-1], edge[1:]):
@@ -186,10 +199,13 @@ def _chain(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 continue
             for chain in chains(pos[a:b], to[a:b]):
                 if len(chain) > 1:
-                    rows.append((int(key[a]), int(to_key[a]), pos[a:b][chain], to[a:b][chain]))
+                    first, last = a + chain[0], a + chain[-1]
+                    rows.append((int(key[a]), int(to_key[a]), pos[a:b][chain], to[a:b][chain],
+                                 int(pos[first] - low[first]) + MARGIN, int(high[last] - pos[last]) + MARGIN))
         yield pa.record_batch({
             "key": pa.array([r[0] for r in rows], pa.int64()), "to_key": pa.array([r[1] for r in rows], pa.int64()),
-            "at": pa.array([r[2] for r in rows], pa.list_(pa.int64())), "to_at": pa.array([r[3] for r in rows], pa.list_(pa.int64()))})
+            "at": pa.array([r[2] for r in rows], pa.list_(pa.int64())), "to_at": pa.array([r[3] for r in rows], pa.list_(pa.int64())),
+            "before": pa.array([r[4] for r in rows], pa.int64()), "after": pa.array([r[5] for r in rows], pa.int64())})
 
 
 def _cut_sides(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -202,8 +218,8 @@ def _cut_sides(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = (words.hashes() >> np.uint64(32)).astype(np.uint32)
         chars = np.concatenate([[0], np.cumsum(words.data & 0xC0 != 0x80)])
         first, last = words.first[:-1], words.first[1:]
-        a = np.maximum(first + batch.column("a").to_numpy() - MARGIN, first)
-        b = np.minimum(first + batch.column("b").to_numpy() + MARGIN, last)
+        a = np.maximum(first + batch.column("a").to_numpy(), first)
+        b = np.minimum(first + batch.column("b").to_numpy(), last)
         edges = [np.concatenate([chars[words.starts[i:j]], chars[words.ends[i:j]]]).astype(np.uint32) - np.uint32(chars[zero]) if side == 0 else np.empty(0, np.uint32)
                  for i, j, zero, side in zip(a, b, words.offsets, batch.column("side").to_pylist())]
         yield pa.record_batch({
@@ -302,15 +318,16 @@ def repeated_passages(spark: SparkSession, docs: DataFrame, min_words: int = 50,
     ties = texts.select("key", "text").mapInArrow(_seeds, TIE).repartition("seed").sortWithinPartitions("seed", "key", "pos")
     ties = ties.mapInArrow(_tie, TIE.removeprefix("seed long, "))
     ties = ties.repartition("key").sortWithinPartitions("key", "to_key", "pos", "to_pos")
-    found = ties.mapInArrow(_chain, "key long, to_key long, at array<long>, to_at array<long>")
+    found = ties.mapInArrow(_chain, "key long, to_key long, at array<long>, to_at array<long>, before long, after long")
     found = found.withColumn("chain", F.xxhash64("key", "to_key", F.get("at", F.lit(0)), F.get("to_at", F.lit(0)))).checkpoint()
 
-    sides = found.select("chain", F.explode(F.array(
-        F.struct(F.lit(0).alias("side"), F.col("key"), F.col("at")), F.struct(F.lit(1).alias("side"), F.col("to_key").alias("key"), F.col("to_at").alias("at")))).alias("s")).select("chain", "s.*")
-    wanted = sides.select("key", "chain", "side", F.element_at("at", 1).alias("a"), (F.element_at("at", -1) + SEED).alias("b"))
+    sides = found.select("chain", "before", "after", F.explode(F.array(
+        F.struct(F.lit(0).alias("side"), F.col("key"), F.col("at")), F.struct(F.lit(1).alias("side"), F.col("to_key").alias("key"), F.col("to_at").alias("at")))).alias("s")).select("chain", "before", "after", "s.*")
+    wanted = sides.select("key", "chain", "side", (F.element_at("at", 1) - F.col("before")).alias("a"),
+                          (F.element_at("at", -1) + SEED + F.col("after")).alias("b"))
     words = texts.join(wanted, "key").select("chain", "side", "a", "b", "doc_id", "text").mapInArrow(
         _cut_sides, "chain long, side int, doc_id long, since long, words binary, edges binary")
-    words = words.join(sides, ["chain", "side"])
+    words = words.join(sides.drop("before", "after"), ["chain", "side"])
     words = words.repartition("chain").sortWithinPartitions("chain", "side")
     return words.mapInArrow(_align(min_words, percent), PASSAGE)
 
@@ -332,6 +349,24 @@ def repeated_spans(spark: SparkSession, docs: DataFrame, min_words: int = 50, pe
     return found.select("doc_id", "key", F.aggregate("spans", none, join).alias("spans"))
 
 
+def cut_passages(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """``docs`` without the passages that another document keeps; one of which no word is left goes.
+
+    All columns stay, whatever their names; ``n_chars``, if there, follows the text.  Null, empty and short
+    texts stay as they are, repeated rows are cut alike.
+    """
+    spans = repeated_spans(spark, docs).select("key", "spans").dropDuplicates(["key"])
+    rows = docs.select(F.struct("*").alias("doc"), document_key().alias("key")).join(spans, "key", "left")
+    text, cut = F.col("doc").getField("text"), F.col("spans").isNotNull()
+    starts = F.concat(F.array(F.lit(0).cast("long")), F.transform("spans", lambda s: s["end"]))
+    ends = F.concat(F.transform("spans", lambda s: s["start"]), F.array(F.length(text).cast("long")))
+    rest = F.array_join(F.zip_with(starts, ends, lambda a, b: F.substring(text, a.cast("int") + 1, (b - a).cast("int"))), "")
+    rows = rows.withColumn("rest", F.when(cut, rest)).where(~cut | F.col("rest").rlike(WORD))
+    new = {"text": F.col("rest"), "n_chars": F.length("rest")}
+    return rows.select(*[(F.when(cut, new[f.name].cast(f.dataType)).otherwise(F.col("doc").getField(f.name)) if f.name in new
+                          else F.col("doc").getField(f.name)).alias(f.name) for f in docs.schema])
+
+
 def run_repeated_passages(spark: SparkSession, root: str) -> DataFrame:
     """Passages of 50 words or more that repeat across all documents: doc_id, start and end."""
     spans = repeated_spans(spark, spark.read.parquet(table_path(root, "documents")))

@@ -6,9 +6,11 @@ import random
 import re
 from itertools import combinations
 
+from pyspark.sql import functions as F
+
 from revlens.llm.graph import components
 from revlens.llm.ngram_join import jaccard_components
-from revlens.llm.passages import chains, repeated_spans, stretches
+from revlens.llm.passages import chains, cut_passages, repeated_spans, stretches
 
 SCHEMA = "doc_id long, text string"
 
@@ -141,6 +143,33 @@ def test_every_place_of_a_passage_is_found(spark):
             assert all(any(s["start"] <= at and at + len(passage) <= s["end"] for s in spans) for at in places)
 
 
+def test_a_passage_is_found_whole_though_many_documents_quote_parts_of_it(spark):
+    rng = random.Random(9)
+    passage = words(rng, 400)
+    rows = [(i, " ".join(words(rng, 50) + passage + words(rng, 50))) for i in range(6)]
+    for i in range(300):
+        at = rng.randrange(351)
+        rows.append((10 + i, " ".join(words(rng, 50) + passage[at:at + 49] + words(rng, 50))))
+    found = {r["doc_id"]: r["spans"] for r in repeated_spans(spark, spark.createDataFrame(rows, SCHEMA)).collect()}
+    whole = 0
+    for i in range(6):
+        begin = rows[i][1].index(" ".join(passage))
+        whole += any(s["start"] <= begin and begin + len(" ".join(passage)) <= s["end"] for s in found.get(i, []))
+    assert whole == 5  # the sixth keeps it
+
+
+def test_cut_passages_keeps_all_columns(spark):
+    rng = random.Random(10)
+    passage = " ".join(words(rng, 80))
+    rows = [(1, f"one {passage} here", 1, "a"), (2, f"two {passage} there", 1, "b"), (None, None, None, "c"), (4, passage, 1, "d")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, key int, spans string")
+    kept = {r["spans"]: r for r in cut_passages(spark, docs).collect()}
+    assert cut_passages(spark, docs).columns == docs.columns and "c" in kept and {"a", "b"} <= set(kept)
+    assert sum(passage in (r["text"] or "") for r in kept.values()) == 1
+    counted = docs.drop("key").withColumn("n_chars", F.length("text"))
+    assert all(r["n_chars"] == len(r["text"]) for r in cut_passages(spark, counted).collect() if r["text"] is not None)
+
+
 def test_stretches_keep_to_the_wanted_share():
     import numpy as np
     fifth = np.arange(100) % 5 != 2  # four words in five alike
