@@ -34,45 +34,66 @@ BESIDE_NAMES = set("""ad ads adv advert adverts advertisement advertising sponso
 notice notices alert popup modal newsletter subscribe signup sidebar menu nav navigation navbar breadcrumb breadcrumbs toolbar
 header masthead footer contentinfo complementary comment comments disqus respond replies share sharing social related widget
 form login search pagination""".split())
+# First parts of class names that say what a layout has or lacks, not what an element is.
+LAYOUT_WORDS = {"has", "no", "with", "without"}
 LANDMARKS = BESIDE | {"article", "main", "section", "div", "body", "table"}
 
 
+def named_beside(attrs: list[tuple[str, str | None]], whole: bool) -> bool:
+    """Whether a class, id or role says that an element is beside the main text; by a part of a name unless ``whole``."""
+    for name in " ".join(v for k, v in attrs if v and k in ("class", "id", "role")).lower().split():
+        parts = re.findall("[a-z]+", name)
+        if name in BESIDE_NAMES or not whole and parts and parts[0] not in LAYOUT_WORDS and BESIDE_NAMES.intersection(parts):
+            return True
+    return False
+
+
 class Branches(HTMLParser):
-    """Collects (path, kind, blocks, layout) of each branch; kind is main, beside or open."""
+    """Collects (path, kind, blocks, layout) of each branch; kind is main, beside or open.
+
+    Paths name tags with their classes.  The layout of a branch is its inner tags.
+    """
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.found, self.stack, self.text, self.branch = [], [], [], None
+        self.found, self.stack, self.text, self.branch, self.inline = [], [], [], None, []
+
+    def path(self, *last: str) -> str:
+        return "/".join([name for tag, _, name in self.stack if tag not in INLINE] + [*last])
 
     def flush(self) -> None:
         block = " ".join("".join(self.text).split())
-        self.text = []
+        self.text, inline = [], self.inline
+        self.inline = []
         if block:
             if self.branch is None:
-                self.found.append(("/".join(t for t, _ in self.stack if t not in INLINE), "open", [block], []))
+                self.found.append((self.path(), "open", [block], inline))
             else:
                 self.found[self.branch][2].append(block)
 
     def handle_starttag(self, tag: str, attrs: list) -> None:
         if tag not in INLINE:
             self.flush()
-        elif tag == "br":
-            self.text.append(" ")
+        else:
+            self.inline.append(tag)
+            if tag == "br":
+                self.text.append(" ")
         if tag in VOID:
             return
-        names = set(re.findall(r"[a-z]+", " ".join(v for k, v in attrs if v and k in ("class", "id", "role")).lower())) if attrs else ()
-        kind = "beside" if tag in BESIDE or BESIDE_NAMES.intersection(names) and tag not in ("body", "html", "article") else (
-            "main" if tag in ("article", "main") else None)
         old = self.branch
         inside = self.found[old][1] if old is not None else None
-        if kind and inside != "beside" and kind != inside:
+        kind = "beside" if tag in BESIDE or attrs and tag not in ("body", "html", "article") and named_beside(attrs, inside == "main") else (
+            "main" if tag in ("article", "main") else None)
+        # some sites wrap the whole page in a form
+        opens = inside != "beside" or kind == "main" and self.found[old][0].rsplit("/", 1)[-1] == "form"
+        if kind and opens and kind != inside:
             self.flush()
-            path = "/".join([t for t, _ in self.stack if t not in INLINE] + [tag])
             self.branch = len(self.found)
-            self.found.append((path, kind, [], []))
+            self.found.append((self.path(tag), kind, [], []))
         elif old is not None:
             self.found[old][3].append(tag)
-        self.stack.append((tag, old))
+        classes = ".".join(sorted(" ".join(v for k, v in attrs if v and k == "class").split()))
+        self.stack.append((tag, old, f"{tag}.{classes}" if classes else tag))
 
     def handle_endtag(self, tag: str) -> None:
         if tag not in INLINE:
@@ -104,9 +125,10 @@ def branches(html: str | None) -> list[tuple[str, str, str, str]]:
 def _tree_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches, "html"):
         hosts, rows = batch.column("host").to_pylist(), []
-        for host, html in zip(hosts, batch.column("html").to_pylist()):
-            rows += [(host, path, kind, text, layout) for path, kind, text, layout in branches(html) if kind != "main"]
-        yield pa.record_batch([pa.array([r[i] for r in rows], pa.string()) for i in range(5)], names=["host", "path", "kind", "text", "layout"])
+        for host, page, html in zip(hosts, batch.column("page").to_pylist(), batch.column("html").to_pylist()):
+            rows += [(host, page, path, kind, text, layout) for path, kind, text, layout in branches(html) if kind != "main"]
+        yield pa.record_batch([pa.array([r[i] for r in rows], pa.int64() if i == 1 else pa.string()) for i in range(6)],
+                              names=["host", "page", "path", "kind", "text", "layout"])
 
 
 def _page_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -119,8 +141,11 @@ def _page_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def style_tree(pages: DataFrame) -> DataFrame:
     """The merged nodes outside articles: host, path, kind, pages and importance from 0 to 1."""
-    rows = pages.select("host", "html").mapInArrow(_tree_rows, "host string, path string, kind string, text string, layout string")
-    seen = rows.groupBy("host", "path", "kind", F.xxhash64("text").alias("text"), F.xxhash64("layout").alias("layout")).count()
+    rows = pages.select("host", F.xxhash64("html").alias("page"), "html").mapInArrow(
+        _tree_rows, "host string, page long, path string, kind string, text string, layout string")
+    # mirrored pages count once
+    rows = rows.select("host", "page", "path", "kind", F.xxhash64("text").alias("text"), F.xxhash64("layout").alias("layout")).distinct()
+    seen = rows.groupBy("host", "path", "kind", "text", "layout").count()
 
     def entropy(of: str) -> DataFrame:
         alike = seen.groupBy("host", "path", "kind", of).agg(F.sum("count").alias("c"))
@@ -137,7 +162,8 @@ def main_text(pages: DataFrame, least: float = 0.3) -> DataFrame:
     """Main text of ``pages`` (page_id, url, html): page_id, url, text and n_chars.
 
     White space inside a block becomes one space, and blocks are joined by a line feed.
-    A null or empty html gives an empty text; pages without a host share one tree.
+    A null or empty html gives an empty text; pages without a host share one tree.  Repeated and mirrored pages
+    count once in the tree and each give a result; a page of which nothing would be left is not cut.
     """
     host = F.lower(F.coalesce(F.regexp_extract("url", r"^[^:]*://([^/?#]*)", 1), F.lit("")))
     pages = pages.select(F.col("page_id").cast("long").alias("page_id"), F.col("url").cast("string").alias("url"), F.col("html").cast("string").alias("html"), host.alias("host"))
@@ -147,7 +173,8 @@ def main_text(pages: DataFrame, least: float = 0.3) -> DataFrame:
     rows = rows.join(cut, rows["host"] == cut["site"], "left")
     article = F.filter("parts", lambda p: p["kind"] == "main")
     other = F.filter("parts", lambda p: ~F.coalesce(F.array_contains("cut", p["path"]), F.lit(False)))
-    text = F.array_join(F.transform(F.when(F.size(article) > 0, article).otherwise(other), lambda p: p["text"]), "\n")
+    best = F.when(F.size(article) > 0, article).when(F.size(other) > 0, other).otherwise(F.col("parts"))
+    text = F.array_join(F.transform(best, lambda p: p["text"]), "\n")
     return rows.select("page_id", "url", text.alias("text")).withColumn("n_chars", F.length("text").cast("long"))
 
 
