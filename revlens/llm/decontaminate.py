@@ -21,7 +21,8 @@ from pyspark.sql import functions as F
 from revlens.llm.text import Words, mix, slices
 from revlens.sources.tables import table_path
 
-Q = 8  # bytes of a q-gram: it fits a 64-bit number
+# Bytes of a q-gram, at most 8 to fit a 64-bit number.  Short items need shorter ones to share any within their edits.
+GRAMS = (8, 5, 3, 2, 1)
 FILTER = 1 << 22
 
 
@@ -40,20 +41,25 @@ class Plain:
         self.start_char = np.concatenate([[0], np.cumsum(words.data & 0xC0 != 0x80)])
         self.offsets = words.offsets
 
-    def grams(self) -> tuple[np.ndarray, np.ndarray]:
+    def grams(self, q: int) -> tuple[np.ndarray, np.ndarray]:
         """The q-grams that lie within one text, and where they start."""
-        if len(self.data) < Q:
+        size = len(self.data) - q + 1
+        if size <= 0:
             return np.empty(0, np.uint64), np.empty(0, np.int64)
-        code = self.data.astype(np.uint64)
-        for step in (1, 2, 4):
-            code = code[:-step] | code[step:] << np.uint64(8 * step)
+        code = np.zeros(size, np.uint64)
+        for b in range(q):
+            code |= self.data[b: b + size].astype(np.uint64) << np.uint64(8 * b)
         inside = np.ones(len(code), bool)
-        for b in range(1, Q):
+        for b in range(1, q):
             edge = self.first[1:-1] - b
             inside[edge[(edge >= 0) & (edge < len(code))]] = False
         at = np.flatnonzero(inside)
         return code[at], at
 
+    def stands_alone(self, text: int, start: int, end: int) -> bool:
+        """Whether a stretch of a text neither starts nor ends within a word."""
+        return (start == self.first[text] or self.data[start - 1] == 32) and (end == self.first[text + 1] or self.data[end] == 32)
+
 
 def edits_to_fit(item: np.ndarray, text: np.ndarray, most: int) -> tuple[int, int, int] | None:
     """Least edits that turn the item into some stretch of the text: (edits, start, end), or null over ``most``."""
@@ -77,13 +83,13 @@ def edits_to_fit(item: np.ndarray, text: np.ndarray, most: int) -> tuple[int, in
     return int(cost[end]), int(origin[end]), end
 
 
-def _find(ids: list, texts: list[str], percent: int):
+def _find(ids: list, texts: list[str], percent: int, q: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         items = Plain(pa.array(texts, pa.string()))
         size = np.diff(items.first)
-        edits = np.maximum(np.minimum(size * percent // 100, (size - Q) // Q), 0)
-        bound = np.maximum(size - Q + 1 - edits * Q, 1)
-        gram, at = items.grams()
+        edits = size * percent // 100
+        bound = size - q + 1 - edits * q
+        gram, at = items.grams(q)
         order = np.argsort(gram, kind="stable")
         gram, at = gram[order], at[order]
         item = np.searchsorted(items.first, at, "right") - 1
@@ -92,7 +98,7 @@ def _find(ids: list, texts: list[str], percent: int):
         maybe[(mix(gram) & np.uint64(FILTER - 1)).astype(np.int64)] = True
         for batch in slices(batches, "text"):
             docs = Plain(batch.column("text"))
-            code, pos = docs.grams()
+            code, pos = docs.grams(q)
             hit = maybe[(mix(code) & np.uint64(FILTER - 1)).astype(np.int64)]
             code, pos = code[hit], pos[hit]
             low, high = np.searchsorted(gram, code, "left"), np.searchsorted(gram, code, "right")
@@ -112,7 +118,7 @@ def _find(ids: list, texts: list[str], percent: int):
                 doc = int(np.searchsorted(docs.first, middle, "right")) - 1
                 a, b = max(diagonal - k, int(docs.first[doc])), min(diagonal + 3 * k + 2 + m, int(docs.first[doc + 1]))
                 fit = edits_to_fit(items.data[items.first[i]: items.first[i + 1]], docs.data[a:b], k) if b > a else None
-                if fit:
+                if fit and (k or docs.stands_alone(doc, a + fit[1], a + fit[2])):
                     char = docs.start_char
                     span = [int(char[docs.place[x]] - char[docs.offsets[doc]]) for x in (a + fit[1], a + max(fit[2] - 1, 0))]
                     rows[doc, i, span[0]] = min(rows.get((doc, i, span[0]), (k + 1, 0)), (fit[0], span[1] + 1))
@@ -130,18 +136,24 @@ def find_items(docs: DataFrame, benchmark: DataFrame, percent: int = 10, part_by
     """Places of ``benchmark`` items (item_id, text) in ``docs`` (doc_id, text).
 
     Returns doc_id, item_id, start and end (characters of the text) and edits, one row
-    for each place with at most ``percent`` edits by length.  Null and empty texts, and items of
-    fewer than eight bytes, match nothing.  Repeated rows are each searched.
+    for each place with at most ``percent`` edits by length.  Null and empty texts and items match nothing, and an
+    item too short for an edit matches exactly, as whole words.  Repeated rows are each searched.  Items are taken by the
+    length of their q-grams, each length in passes of about ``part_bytes``.
     """
-    items = benchmark.where(F.octet_length(F.trim("text")) >= Q).select(F.col("item_id").cast("long").alias("item_id"), F.col("text").cast("string").alias("text")).distinct()
-    total = items.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
-    parts = max(1, -(-total // part_bytes))
+    plain = F.trim(F.regexp_replace("text", r"[\x20\x09-\x0D]+", " "))
+    items = benchmark.select(F.col("item_id").cast("long").alias("item_id"), plain.alias("text")).where("text <> ''").distinct()
+    size = F.octet_length("text")
+    edits = F.floor(size * percent / 100)
+    items = items.withColumn("q", F.coalesce(*[F.when(q * (edits + 1) <= size, q) for q in GRAMS]))
+    totals = items.groupBy("q").agg(F.sum(size)).collect()
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     found = []
-    for part in range(parts):  # each holds about part_bytes, whatever the size of the benchmark
-        rows = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)) == part).orderBy("item_id", "text").collect()
-        found.append(texts.mapInArrow(_find([r["item_id"] for r in rows], [r["text"] for r in rows], percent),
-                                      "doc_id long, item_id long, start long, end long, edits long"))
+    for q, total in sorted(totals) or [(GRAMS[0], 0)]:
+        parts = max(1, -(-total // part_bytes))
+        for part in range(parts):  # each holds about part_bytes, whatever the size of the benchmark
+            rows = items.where((F.col("q") == q) & (F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)) == part)).orderBy("item_id", "text").collect()
+            found.append(texts.mapInArrow(_find([r["item_id"] for r in rows], [r["text"] for r in rows], percent, q),
+                                          "doc_id long, item_id long, start long, end long, edits long"))
     return reduce(DataFrame.unionAll, found)
 
 

@@ -16,7 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from revlens.llm.style_tree import branches
@@ -64,15 +64,18 @@ def _read_pages(logs: np.ndarray):
     return run
 
 
-def identify_languages(spark: SparkSession, pages: DataFrame, docs: DataFrame, sample_rows: int = 5000) -> DataFrame:
+def identify_languages(spark: SparkSession, pages: DataFrame, docs: DataFrame, sample_texts: int = 1250) -> DataFrame:
     """Language of ``pages`` (page_id, url, html): page_id, lang, confidence, declared and text_lang.
 
-    The text model learns from at most ``sample_rows`` documents of ``docs`` (text, lang), the first by
-    a hash of the text.  A page without text rests on its other evidence; one without
+    The text model learns from at most ``sample_texts`` different texts for each language of ``docs`` (text, lang),
+    the first by a hash of the text.  A page without text has a null ``text_lang`` and rests on its other evidence; one without
     any gets the most common language.  A null url has no host.  Without labelled documents, ``lang`` is null.
     """
     shared_dir(spark)
-    sample = docs.where("text is not null and lang is not null").select("lang", "text").orderBy(F.xxhash64("text"), "lang").limit(sample_rows)
+    known = docs.where("text is not null and lang is not null").select("lang", "text", F.xxhash64("text").alias("key"))
+    first = F.row_number().over(Window.partitionBy("lang").orderBy("key"))
+    chosen = known.select("lang", "key").distinct().withColumn("place", first).where(F.col("place") <= sample_texts).drop("place")
+    sample = known.join(chosen, ["lang", "key"]).groupBy("lang", "key").agg(F.first("text").alias("text")).select("lang", "text")
     counts = sample.mapInArrow(_train, "lang string, cell long, n long").groupBy("lang", "cell").agg(F.sum("n").alias("n")).toPandas()
     langs = sorted(counts["lang"].unique())
     table = np.full((len(langs), CELLS), 0.5)
@@ -87,7 +90,8 @@ def identify_languages(spark: SparkSession, pages: DataFrame, docs: DataFrame, s
     names = F.array(*map(F.lit, langs)) if langs else F.array().cast("array<string>")
     rows = rows.withColumn("domain", F.substring_index("host", ".", -2)).withColumn("suffix", F.substring_index("host", ".", -1))
     rows = rows.withColumn("text_lang", F.get(names, (F.array_position("text_logs", F.array_max("text_logs")) - 1).cast("int")))
-    rows = rows.withColumn("sure", (F.size(F.array_distinct("text_logs")) > 1).cast("int")).checkpoint()
+    rows = rows.withColumn("sure", (F.size(F.array_distinct("text_logs")) > 1).cast("int"))
+    rows = rows.withColumn("text_lang", F.when((F.col("sure") == 1) | (F.size(names) == 1), F.col("text_lang"))).checkpoint()
 
     if not langs:
         return rows.select("page_id", F.lit(None).cast("string").alias("lang"), F.lit(None).cast("double").alias("confidence"), "declared", "text_lang")

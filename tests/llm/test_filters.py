@@ -72,6 +72,32 @@ def test_main_text(spark):
     assert branches(None) == []
 
 
+def test_articles_are_never_lost(spark):
+    article = "<article><p>own text</p><section class='related-work'><p>and theirs</p></section></article>"
+    pages = [f"<div class='content no-sidebar'>{article}</div>", f"<form action='/'>{article}<p>send</p></form>", f"<main>{article}</main>",
+             "<body><div><p>mirrored</p></div></body>", "<body><div><p>mirrored</p></div></body>",
+             f"<div class='site-comments'>{article}</div><p>left</p>"]
+    rows = [(i, "http://c.org/" if i in (3, 4) else f"http://d{i}.org/", html) for i, html in enumerate(pages)]
+    found = {r["page_id"]: r["text"] for r in main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert [found[i] for i in range(6)] == ["own text\nand theirs"] * 3 + ["mirrored"] * 2 + ["left"]
+
+
+def test_blocks_without_an_article_go_by_how_much_they_vary(spark):
+    rng = random.Random(5)
+    own = {i: sentence(rng, 30) for i in range(40)}
+    rows = [(i, f"http://h{i % 4}.org/{i}", f"<body><div class='top'><p>Welcome to h{i % 4}</p></div><div class='text'><p>{text}</p></div></body>") for i, text in own.items()]
+    found = {r["page_id"]: r["text"] for r in main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert found == own
+
+
+def test_short_items_have_their_edits_too(spark):
+    items = [(1, "quick brown fox"), (2, "over 9 dogs"), (3, "zebra"), (4, "thirty bytes of made up words!")]
+    docs = [(1, "the quick brwon fix"), (2, "the quick brXwn fox ran"), (3, "jumps over 9 dgs today"), (4, "a zebra"), (5, "a zebre"),
+            (6, "so thirty bites of mad up wordz! end")]
+    found = find_items(spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert {(r["doc_id"], r["item_id"], r["edits"]) for r in found} == {(2, 1, 1), (3, 2, 1), (4, 3, 0), (6, 4, 3)}
+
+
 def test_items_are_found_within_the_edit_budget(spark):
     rng = random.Random(2)
     items = [(i, sentence(rng, 30, "abcdefghijklmö")) for i in range(20)]
