@@ -109,7 +109,8 @@ def test_items_are_found_within_the_edit_budget(spark):
         docs.append((i, sentence(rng, 20) + "  " + "".join(letters).replace(" ", " \n") + " " + sentence(rng, 5)))
     docs += [(100, None), (101, ""), (102, sentence(rng, 500))]
     found = find_items(spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(items + [(50, None), (51, "ab")], "item_id long, text string"))
-    assert {(r["doc_id"], r["item_id"]) for r in found.collect()} == {(i, i) for i, _ in items if i % 3 < 2}
+    short = {(i, 51) for i, text in docs if "ab" in (text or "").split()}
+    assert {(r["doc_id"], r["item_id"]) for r in found.collect()} == {(i, i) for i, _ in items if i % 3 < 2} | short
 
 
 def test_toxicity_on_held_out_documents(spark):
