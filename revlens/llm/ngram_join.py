@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 
 from revlens.llm.graph import components
 from revlens.llm.text import mix, shingle_sets, slices
-from revlens.session import shared_dir
+from revlens.session import shared_dir, shuffles_freed
 from revlens.sources.tables import table_path
 
 COUNTERS = 1 << 24  # one-byte cells of the list-length table; more make the choice of short lists sharper
@@ -244,7 +244,8 @@ def jaccard_components(spark: SparkSession, docs: DataFrame, size: int = 5, perc
     """
     shared_dir(spark)
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    groups, members = search_groups(spark, docs, size, percent)
+    with shuffles_freed(spark):
+        groups, members = search_groups(spark, docs, size, percent)
 
     rows = docs.mapInArrow(_summaries(size), "doc_id long, n long, node long").checkpoint()
     sets = rows.where("node is not null").groupBy("node").agg(F.min("doc_id").alias("least_id"), F.first("n").alias("n"))
@@ -257,7 +258,8 @@ def jaccard_components(spark: SparkSession, docs: DataFrame, size: int = 5, perc
                     lambda x: F.struct(F.least(x, one).alias("i"), F.greatest(x, one).alias("j"))))
     texts = members.join(member, "node").select("node", "root", F.explode(pairs).alias("pair"), "text")
     links = texts.groupBy("root", "pair").applyInArrow(_search(size, percent), "a long, b long")
-    linked = components(spark, links)
+    with shuffles_freed(spark):
+        linked = components(spark, links)
 
     named = sets.join(linked, "node", "left").select("node", "least_id", F.coalesce("root", "node").alias("root"))
     names = named.groupBy("root").agg(F.min("least_id").alias("component_id"))

@@ -28,15 +28,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revlens.llm.text import WORD, Words, slices, windows
-from revlens.session import shared_dir
+from revlens.session import shared_dir, shuffles_freed
 from revlens.sources.tables import table_path
 
 SEED, NEAR = 5, 3
 MARGIN = 64  # words without a seed after which a text no longer repeats others
 JUMP = 0.05  # cost of each word between two seeds, in words gained; two seeds can be 50 words apart
 PASSAGE = "doc_id long, key long, to_key long, start long, end long, n_words long, n_alike long"
-TIE = "seed long, key long, pos int, to_key long, to_pos int"
-TIE_NAMES = ["seed", "key", "pos", "to_key", "to_pos"]
+# What differs between neighbouring rows comes first, side by side: it compresses better.
+TIE = "seed long, pos int, to_pos int, key long, to_key long"
+TIE_NAMES = ["seed", "pos", "to_pos", "key", "to_key"]
 
 
 def keepers(seed: np.ndarray, key: np.ndarray, pos: np.ndarray) -> np.ndarray:
@@ -74,7 +75,8 @@ def _seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         name = np.where(key != key[to], seed ^ key * 31 ^ pos, seed)
         # by text and place, so that neighbouring rows differ little and shuffle files compress well
         order = np.lexsort((pos, key))
-        rows = (name, key, pos.astype(np.int32), key[to], pos[to].astype(np.int32))
+        to_pos = np.where(key != key[to], pos[to], 0)  # open rows get theirs later
+        rows = (name, pos.astype(np.int32), to_pos.astype(np.int32), key, key[to])
         return pa.record_batch([pa.array(x[order]) for x in rows], names=TIE_NAMES)
 
     for batch in slices(batches, "text"):
@@ -98,7 +100,7 @@ def _seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _tie(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Tie what each task kept to the least key of all tasks; rows that have their tie stay as they are."""
     for table in runs_of(batches, "seed"):
-        seed, key, pos, to_key, to_pos = (table.column(c).to_numpy() for c in TIE_NAMES)
+        seed, pos, to_pos, key, to_key = (table.column(c).to_numpy() for c in TIE_NAMES)
         open_ = np.flatnonzero(key == to_key)
         if len(open_):
             rows = once(seed[open_], key[open_], pos[open_])
@@ -107,7 +109,7 @@ def _tie(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             to_key, to_pos = to_key.copy(), to_pos.copy()
             to_key[open_], to_pos[open_] = key[to], pos[to]
         held = key != to_key
-        yield pa.record_batch([pa.array(x[held]) for x in (key, pos, to_key, to_pos)], names=TIE_NAMES[1:])
+        yield pa.record_batch([pa.array(x[held]) for x in (pos, to_pos, key, to_key)], names=TIE_NAMES[1:])
 
 
 def runs_of(batches: Iterator[pa.RecordBatch], *keys: str) -> Iterator[pa.Table]:
@@ -208,6 +210,19 @@ def _chain(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             "before": pa.array([r[4] for r in rows], pa.int64()), "after": pa.array([r[5] for r in rows], pa.int64())})
 
 
+def packed_edges(starts: np.ndarray, ends: np.ndarray) -> bytes:
+    """Where words start and end, as steps from one edge to the next: a byte each, or four if one is longer."""
+    steps = np.diff(np.stack([starts, ends], axis=1).ravel(), prepend=0)
+    small = not (steps[1:] > 255).any()
+    return steps[:1].astype(np.uint32).tobytes() + steps[1:].astype(np.uint8 if small else np.uint32).tobytes()
+
+
+def unpacked_edges(packed: bytes, n: int) -> np.ndarray:
+    """``packed_edges()`` of n words: rows (start, end)."""
+    steps = np.frombuffer(packed, np.uint8 if len(packed) == 4 + 2 * n - 1 else np.uint32, offset=4)
+    return np.cumsum(np.append(np.frombuffer(packed, np.uint32, 1).astype(np.int64), steps)).reshape(-1, 2)
+
+
 def _cut_sides(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The word hashes of the wanted stretch of each text, with the first word's place.
 
@@ -220,11 +235,11 @@ def _cut_sides(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         first, last = words.first[:-1], words.first[1:]
         a = np.maximum(first + batch.column("a").to_numpy(), first)
         b = np.minimum(first + batch.column("b").to_numpy(), last)
-        edges = [np.concatenate([chars[words.starts[i:j]], chars[words.ends[i:j]]]).astype(np.uint32) - np.uint32(chars[zero]) if side == 0 else np.empty(0, np.uint32)
+        edges = [packed_edges(chars[words.starts[i:j]] - chars[zero], chars[words.ends[i:j]] - chars[zero]) if side == 0 else b""
                  for i, j, zero, side in zip(a, b, words.offsets, batch.column("side").to_pylist())]
         yield pa.record_batch({
-            "chain": batch.column("chain"), "side": batch.column("side"), "doc_id": batch.column("doc_id"), "since": pa.array(a - first),
-            "words": pa.array([hashes[i:j].tobytes() for i, j in zip(a, b)], pa.binary()), "edges": pa.array([e.tobytes() for e in edges], pa.binary())})
+            "chain": batch.column("chain"), "side": batch.column("side"), "key": batch.column("key"), "at": batch.column("at"), "doc_id": batch.column("doc_id"), "since": pa.array(a - first),
+            "words": pa.array([hashes[i:j].tobytes() for i, j in zip(a, b)], pa.binary()), "edges": pa.array(edges, pa.binary())})
 
 
 def alike(a: np.ndarray, b: np.ndarray, at: np.ndarray, to: np.ndarray) -> np.ndarray:
@@ -294,9 +309,9 @@ def _align(min_words: int, percent: int):
                 one, two = side[0], side[1]
                 at, to = np.array(one["at"]) - one["since"], np.array(two["at"]) - two["since"]
                 same = alike(np.frombuffer(one["words"], np.uint32), np.frombuffer(two["words"], np.uint32), at, to)
-                edges = np.frombuffer(one["edges"], np.uint32).reshape(2, -1)
+                edges = unpacked_edges(one["edges"], len(one["words"]) // 4)
                 for start, end in stretches(same, min_words, percent):
-                    rows.append((one["doc_id"], one["key"], two["key"], int(edges[0, start]), int(edges[1, end - 1]), end - start, int(np.count_nonzero(same[start:end]))))
+                    rows.append((one["doc_id"], one["key"], two["key"], int(edges[start, 0]), int(edges[end - 1, 1]), end - start, int(np.count_nonzero(same[start:end]))))
                 side = {}
             yield pa.record_batch([pa.array([r[i] for r in rows], pa.int64()) for i in range(7)], names=PASSAGE.replace(" long", "").split(", "))
     return run
@@ -315,19 +330,18 @@ def repeated_passages(spark: SparkSession, docs: DataFrame, min_words: int = 50,
     """
     shared_dir(spark)
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text")).select("doc_id", document_key().alias("key"), "text")
-    ties = texts.select("key", "text").mapInArrow(_seeds, TIE).repartition("seed").sortWithinPartitions("seed", "key", "pos")
-    ties = ties.mapInArrow(_tie, TIE.removeprefix("seed long, "))
-    ties = ties.repartition("key").sortWithinPartitions("key", "to_key", "pos", "to_pos")
-    found = ties.mapInArrow(_chain, "key long, to_key long, at array<long>, to_at array<long>, before long, after long")
-    found = found.withColumn("chain", F.xxhash64("key", "to_key", F.get("at", F.lit(0)), F.get("to_at", F.lit(0)))).checkpoint()
+    with shuffles_freed(spark):
+        ties = texts.select("key", "text").mapInArrow(_seeds, TIE).repartition("seed").sortWithinPartitions("seed", "key", "pos")
+        ties = ties.mapInArrow(_tie, TIE.removeprefix("seed long, "))
+        ties = ties.repartition("key").sortWithinPartitions("key", "to_key", "pos", "to_pos")
+        found = ties.mapInArrow(_chain, "key long, to_key long, at array<long>, to_at array<long>, before long, after long")
+        found = found.withColumn("chain", F.xxhash64("key", "to_key", F.get("at", F.lit(0)), F.get("to_at", F.lit(0)))).checkpoint()
 
     sides = found.select("chain", "before", "after", F.explode(F.array(
-        F.struct(F.lit(0).alias("side"), F.col("key"), F.col("at")), F.struct(F.lit(1).alias("side"), F.col("to_key").alias("key"), F.col("to_at").alias("at")))).alias("s")).select("chain", "before", "after", "s.*")
-    wanted = sides.select("key", "chain", "side", (F.element_at("at", 1) - F.col("before")).alias("a"),
-                          (F.element_at("at", -1) + SEED + F.col("after")).alias("b"))
-    words = texts.join(wanted, "key").select("chain", "side", "a", "b", "doc_id", "text").mapInArrow(
-        _cut_sides, "chain long, side int, doc_id long, since long, words binary, edges binary")
-    words = words.join(sides.drop("before", "after"), ["chain", "side"])
+        F.struct(F.lit(0).alias("side"), F.col("key"), F.col("at")), F.struct(F.lit(1).alias("side"), F.col("to_key").alias("key"), F.col("to_at").alias("at")))).alias("s"))
+    wanted = sides.select("chain", "s.*", (F.element_at("s.at", 1) - F.col("before")).alias("a"), (F.element_at("s.at", -1) + SEED + F.col("after")).alias("b"))
+    words = texts.join(wanted, "key").select("chain", "side", "key", "at", "a", "b", "doc_id", "text").mapInArrow(
+        _cut_sides, "chain long, side int, key long, at array<long>, doc_id long, since long, words binary, edges binary")
     words = words.repartition("chain").sortWithinPartitions("chain", "side")
     return words.mapInArrow(_align(min_words, percent), PASSAGE)
 
