@@ -43,12 +43,12 @@ class Plain:
 
     def grams(self, q: int) -> tuple[np.ndarray, np.ndarray]:
         """The q-grams that lie within one text, and where they start."""
-        size = len(self.data) - q + 1
-        if size <= 0:
+        if len(self.data) < q:
             return np.empty(0, np.uint64), np.empty(0, np.int64)
-        code = np.zeros(size, np.uint64)
-        for b in range(q):
-            code |= self.data[b: b + size].astype(np.uint64) << np.uint64(8 * b)
+        code, width = self.data.astype(np.uint64), 1
+        while width < q:
+            step = min(width, q - width)
+            code, width = code[:-step] | code[step:] << np.uint64(8 * step), width + step
         inside = np.ones(len(code), bool)
         for b in range(1, q):
             edge = self.first[1:-1] - b
