@@ -3,14 +3,12 @@
 Two documents link when the Jaccard similarity of their shingle sets reaches the
 threshold; the result is every document with its connected component.
 
-1. One pass estimates the length of every inverted list in a fixed-size table of
-   counters.  Documents with equal sets share a signature and are one node from
-   here on.
-2. A set of n shingles that must share T of them with a partner shares at least
-   one of its n - T + 1 shortest lists with it.  Only those enter the shuffle, and
-   each list ties its members to its smallest one.  The connected groups of these
-   ties are search groups: every linked pair lies within one.  A second turn over
-   the members alone makes them small.
+1. Documents with equal sets share a signature and are one node from here on.
+2. Each set is sorted by hash.  Two sets that link share a run of three neighbours
+   among the first of both, so only those runs enter the shuffle, and each ties the
+   sets that have it to one of them.  The connected groups of these ties are search
+   groups: every linked pair lies within one.  Texts that merely share a passage
+   hardly ever share such a run, however large the corpus.
 3. Each search group is indexed and searched for T occurrences: the short lists are
    merged, and the long ones, set aside, are probed by binary search only for
    documents that the short ones leave possible (DivideSkip).  A partner
@@ -31,11 +29,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from revlens.llm.graph import components
-from revlens.llm.text import mix, shingle_sets, slices
+from revlens.llm.text import mix, shingle_sets, slices, windows
 from revlens.session import shared_dir, shuffles_freed
 from revlens.sources.tables import table_path
 
-COUNTERS = 1 << 24  # one-byte cells of the list-length table; more make the choice of short lists sharper
+RUN = 3  # neighbouring shingles that two sets must share to be compared
+COUNTERS = 1 << 24  # one-byte cells of the table that marks members of search groups; more let fewer others through
 BLOCK = 1 << 16
 
 
@@ -70,26 +69,6 @@ def _packed(counts: np.ndarray) -> Iterator[pa.RecordBatch]:
             yield pa.record_batch({"block": pa.array([b], pa.int32()), "counts": pa.array([packed.tobytes()], pa.binary())})
 
 
-def _list_lengths(size: int):
-    """Per task the counters of its shingles."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts, waiting = np.zeros(COUNTERS, np.uint8), []
-
-        def add() -> None:
-            cells, more = np.unique(np.concatenate(waiting) & np.uint64(COUNTERS - 1), return_counts=True)
-            counts[cells] = np.minimum(counts[cells] + more, 255)
-            waiting.clear()
-
-        for batch in slices(batches, "text"):
-            waiting += shingle_sets(batch.column("text"), size)
-            if sum(map(len, waiting)) > 1_000_000:
-                add()
-        if waiting:
-            add()
-        yield from _packed(counts)
-    return run
-
-
 def _mark_nodes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     marks = np.zeros(COUNTERS, np.uint8)
     for batch in batches:
@@ -110,29 +89,54 @@ def _add_counts(table: pa.Table) -> pa.Table:
                      "counts": pa.array([np.minimum(total, 255).astype(np.uint8).tobytes()], pa.binary())})
 
 
-def _short_lists(size: int, percent: int, lengths):
-    """Per distinct set of a task the shingles with the shortest lists, one of which any partner shares."""
+def first_runs(shingles: np.ndarray, percent: int) -> np.ndarray:
+    """Hashes of the runs of neighbours in a sorted set, one of which any set that it links to has too.
+
+    Let a set of n miss x shingles of its partner's, and the partner y of its own.  Between
+    differences, common shingles stand together; before the first k of them in a row there are
+    at most x + (k - 1)(x + y) others, which a link bounds by k n (100 - percent) / 100, as long
+    as that is below n.  Marks beyond the end stand for shingles that all sets share.
+    """
+    k = min(RUN, 99 // max(100 - percent, 1))
+    last = k * len(shingles) * (100 - percent) // 100
+    return windows(np.concatenate([shingles, np.full(k - 1, ~np.uint64(0))])[: last + k], k)
+
+
+def _runs(size: int, percent: int):
+    """Per distinct set of a task its first runs."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        length, seen = lengths.value, set()
+        seen = set()
         for batch in slices(batches, "text"):
-            lists, nodes = [np.empty(0, np.uint64)], []
+            runs, nodes = [], []
             for s in shingle_sets(batch.column("text"), size):
-                if not len(s) or (node := signature(s)) in seen:
-                    continue
-                seen.add(node)
-                keep = len(s) - needed(len(s), percent) + 1
-                if keep < len(s):
-                    # one order for all documents: estimated length first, then the hash
-                    order = length[s & np.uint64(COUNTERS - 1)].astype(np.uint64) << np.uint64(32) | s >> np.uint64(32)
-                    s = s[np.argpartition(order, keep - 1)[:keep]]
-                lists.append(s)
-                nodes.append(np.full(len(s), node))
+                if len(s) and (node := signature(s)) not in seen:
+                    seen.add(node)
+                    runs.append(first_runs(s, percent))
+                    nodes.append(np.full(len(runs[-1]), node))
             if nodes:
-                yield pa.record_batch({"shingle": pa.array(np.concatenate(lists).view(np.int64)),
-                                       "node": pa.array(np.concatenate(nodes))})
+                yield pa.record_batch({"run": pa.array(np.concatenate(runs).view(np.int64)), "node": pa.array(np.concatenate(nodes))})
     return run
 
 
+def _ties(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Tie the nodes of each run, which follow one another, to the least of them in the batch, and that to the batch before."""
+    before = None
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        run, node = batch.column("run").to_numpy(), batch.column("node").to_numpy()
+        begin = np.flatnonzero(np.concatenate([[True], run[1:] != run[:-1]]))
+        least = np.minimum.reduceat(node, begin)
+        to = np.repeat(least, np.diff(begin, append=len(run)))
+        apart = node != to
+        a, b = node[apart], to[apart]
+        if before and before[0] == run[0]:
+            a, b = np.append(a, least[0]), np.append(b, before[1])
+        before = run[-1], least[-1]
+        _, once = np.unique(mix(a.view(np.uint64)) + b.view(np.uint64), return_index=True)
+        yield pa.record_batch({"a": pa.array(a[once]), "b": pa.array(b[once])})
+
+
 def _marked_texts(size: int, marks):
     """(node, text) of the distinct sets of a task whose cell is marked: all members of a group, and a few others."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -157,26 +161,14 @@ def _cell_table(spark: SparkSession, packed: DataFrame):
 
 
 def search_groups(spark: SparkSession, texts: DataFrame, size: int, percent: int) -> tuple[DataFrame, DataFrame]:
-    """Groups (node, root) that hold every linked pair, and the texts (node, text) of their members.
-
-    Of the texts that share nothing with others, most go in the first turn.  The second counts lists among the
-    rest alone, which tells short lists from long ones more sharply and makes the groups small.
-    """
-    for turn in (1, 2):
-        lengths = _cell_table(spark, texts.select("text").mapInArrow(_list_lengths(size), "block int, counts binary"))
-        lists = texts.select("text").mapInArrow(_short_lists(size, percent, lengths), "shingle long, node long")
-        ties = (lists.withColumn("least", F.min("node").over(Window.partitionBy("shingle")))
-                .where("node <> least").select(F.col("node").alias("a"), F.col("least").alias("b")))
-        if turn == 1:  # who has a tie at all is enough
-            members = ties.select(F.explode(F.array("a", "b")).alias("node"))
-        else:
-            groups = components(spark, ties)
-            members = groups.select("node")
-        marks = _cell_table(spark, members.mapInArrow(_mark_nodes, "block int, counts binary"))
-        texts = texts.select("text").mapInArrow(_marked_texts(size, marks), "node long, text string").checkpoint()
-        marks.destroy()
-        lengths.destroy()
-    return groups, texts
+    """Groups (node, root) that hold every linked pair, and the texts (node, text) of their members."""
+    runs = texts.select("text").mapInArrow(_runs(size, percent), "run long, node long")
+    ties = runs.repartition("run").sortWithinPartitions("run").mapInArrow(_ties, "a long, b long")
+    groups = components(spark, ties)
+    marks = _cell_table(spark, groups.select("node").mapInArrow(_mark_nodes, "block int, counts binary"))
+    members = texts.select("text").mapInArrow(_marked_texts(size, marks), "node long, text string").checkpoint()
+    marks.destroy()
+    return groups, members
 
 
 def search_group(nodes: np.ndarray, sets: list[np.ndarray], percent: int) -> tuple[np.ndarray, np.ndarray]:

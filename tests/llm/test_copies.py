@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import random
 import re
-from itertools import combinations
+from itertools import combinations, product
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from revlens.llm.graph import components
-from revlens.llm.ngram_join import jaccard_components
+from revlens.llm.ngram_join import first_runs, jaccard_components
 from revlens.llm.passages import chains, cut_passages, repeated_spans, stretches
 
 SCHEMA = "doc_id long, text string"
@@ -63,6 +64,20 @@ def test_components_match_brute_force(spark):
     assert sorted((tuple(r) for r in found.collect()), key=str) == by_hand(rows)
 
 
+def test_linked_sets_share_one_of_their_first_runs():
+    # every way in which two sets of up to 16 shingles together can differ and still link
+    for percent in (60, 80, 90):
+        for size in range(1, 17):
+            union = np.arange(1, size + 1, dtype=np.uint64)
+            for differ in range(size * (100 - percent) // 100 + 1):
+                if differ > 4:
+                    continue
+                for places in combinations(range(size), differ):
+                    for owner in product((0, 1), repeat=differ):
+                        a, b = (np.delete(union, [p for p, o in zip(places, owner) if o == side]) for side in (0, 1))
+                        assert set(first_runs(a, percent).tolist()) & set(first_runs(b, percent).tolist()), (a, b, percent)
+
+
 def test_split_search_groups_lose_no_link(spark):
     rows = odd_rows()
     found = jaccard_components(spark, spark.createDataFrame(rows, SCHEMA), task_shingles=300)
