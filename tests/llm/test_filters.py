@@ -35,6 +35,23 @@ def test_mix_meets_targets_and_takes_no_document_too_often(spark):
     assert all(abs(taken[s] - target[s]) <= 1 for s in target)
 
 
+def test_shards_of_a_document_are_those_its_blocks_were_drawn_for(spark):
+    rng = random.Random(2)
+    rows = [(i, sentence(rng, 64), s) for i, s in enumerate("aab" * 40)] + [(500, None, "a")]  # a document is a block
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    found = mix_sources(spark, docs, block_words=64, shard_slots=8).collect()
+    assert [r["shards"] for r in found if r["doc_id"] == 500] == [[]]
+    assert all(r["shards"] == sorted(set(r["shards"])) and bool(r["shards"]) == (r["taken"] > 0) for r in found)
+    targets = spark.createDataFrame([(s, size, target) for s, size, target in {(r["source"], r["source_size"], r["target"]) for r in found}],
+                                    "source string, source_size long, target double")
+    drawn = {}
+    for slot in draw_slots(targets, block_words=64, shard_slots=8).collect():
+        drawn.setdefault((slot["source"], slot["block"]), set()).add(slot["shard"])
+    assert len(set().union(*drawn.values())) > 10
+    for source in "ab":
+        assert sorted(sorted(v) for k, v in drawn.items() if k[0] == source) == sorted(r["shards"] for r in found if r["source"] == source and r["taken"])
+
+
 def test_targets_share_out_what_full_sources_leave(spark):
     sizes = spark.createDataFrame([("a", 100), ("b", 1000), (None, 1000)], "source string, source_size long")
     found = {r["source"]: r["target"] for r in source_targets(sizes).collect()}
