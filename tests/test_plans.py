@@ -4,6 +4,7 @@ broadcast label joins, and filters and column pruning reaching the scan."""
 from __future__ import annotations
 
 import inspect
+import re
 
 import pytest
 
@@ -45,3 +46,15 @@ def test_version_filter_reaches_the_scan(spark, sf001, capsys):
     plan = plan_of(market.run_approx_distinct_brands(spark, sf001), capsys)
     scan = plan.split("market_rows.parquet")[1]
     assert "ReadSchema: struct<program_id:string,version:int,day:date,brand_id:string>" in scan
+
+
+@pytest.mark.parametrize("run", [
+    reporting.run_revenue_repair_audit, reporting.run_top_sites, reporting.run_segment_group_vs_all, reporting.run_segment_vs_all,
+    reporting.run_revenue_anomalies, reporting.run_approx_rpm_quantiles,
+    reporting.run_buyer_filter_contains, reporting.run_buyer_revenue_mix, reporting.run_device_share_of_day,
+    reporting.run_device_pivot_row, reporting.run_segment_vs_all_wide, reporting.run_include_exclude_filter], ids=lambda run: run.__name__)
+def test_log_lines_are_shuffled_before_copies_are_removed(spark, sf001, capsys, run):
+    plan = plan_of(run(spark, sf001), capsys)
+    assert "line_no" in plan
+    # an aggregate over whole lines before their shuffle would hold an input split in memory
+    assert re.search(r"hashpartitioning\(delivery_id#\d+L, line_no#\d+, \d+\), REPARTITION_BY_NUM", plan)
