@@ -5,14 +5,16 @@ hands each micro-batch to ``foreachBatch``, which upserts by log file:
 
 * the curated table holds, per log file, only the lines of its latest
   delivery (latest load time, ties to the larger delivery id), once each;
-* a batch touches some seller-days; their partitions are re-read, merged with
-  the batch, reduced to the current lines again and rewritten with dynamic
+* the table is partitioned by day, so the number of folders grows with the days
+  on record, not with the sellers;
+* a batch touches some days; their partitions are re-read, merged with the
+  batch, reduced to the current lines again and rewritten with dynamic
   partition overwrite.  The merge is order-free (the latest delivery wins
   whatever the arrival order), so replaying a batch after a restart rewrites
   the same partitions: the checkpoint plus idempotent writes give
   exactly-once results;
-* the merged partitions are checkpointed (reliable, in the shared folder)
-  before the rewrite, which cuts the lineage back to the files being replaced.
+* dynamic overwrite stages the new files and replaces partitions only when the
+  job commits, so the merge reads the old files while it writes the new ones.
 
 ``uplift_daily_upsert`` keeps the daily uplift table in step the same way,
 recomputing only the seller-days a batch touched.
@@ -40,14 +42,15 @@ STORED_COLUMNS = ["seller_id", "date", "channel", "site", "device", "country", "
                   "line_no", "delivery_id", "loaded_at"]
 STREAM_COLUMNS = ["seller_id", "date", "channel", "ad_requests", "imps", "revenue", "source_file",
                   "line_no", "delivery_id"]
-PARTITIONS = ["seller_id", "date"]
+SELLER_DAY = ["seller_id", "date"]
+PARTITIONS = ["date"]  # of both stored tables
 STORED_SCHEMA = (
     "channel string, site string, device string, country string, buyer string, ad_requests bigint, "
     "imps bigint, ad_e_cpm double, estimated_revenue double, revenue double, currency string, "
     "source_file string, line_no int, delivery_id bigint, loaded_at timestamp, seller_id string, date date")
 
 
-# Files per micro-batch: bounds the seller-days one merge touches.
+# Files per micro-batch: bounds the days one merge touches.
 FILES_PER_TRIGGER = 1000
 
 
@@ -65,33 +68,28 @@ def _clean(rows: DataFrame) -> DataFrame:
 
 
 def touched_partitions(spark: SparkSession, table: str, touched: DataFrame, schema: str) -> DataFrame:
-    """Rows of ``table`` in the touched seller-days, reading only their partitions.
+    """Rows of ``table`` that match ``touched`` (days or seller-days), reading only the partitions of its days.
 
-    The sellers and dates of one micro-batch are bounded by the batch size, so
-    they are listed as literals, which Spark turns into static partition
-    pruning; the semi join then keeps exactly the touched pairs.
+    The days of a micro-batch are few, so they are listed as literals, which
+    Spark turns into static partition pruning; the semi join then keeps exactly
+    the touched rows.
     """
-    cols = touched.columns
-    found = touched.collect()
-    cond = F.lit(True)
-    for c in cols:
-        cond = cond & F.col(c).isin(sorted({r[c] for r in found}))
-    rows = read_partitions(spark, table, schema).filter(cond)
-    return rows.join(F.broadcast(touched), cols, "left_semi")
+    days = sorted(r["date"] for r in touched.select("date").distinct().collect())
+    rows = read_partitions(spark, table, schema).filter(F.col("date").isin(days))
+    return rows if touched.columns == PARTITIONS else rows.join(F.broadcast(touched), touched.columns, "left_semi")
 
 
 def upsert_current_lines(batch: DataFrame, table: str) -> DataFrame:
     """Merge one batch of delivered rows into the stored current lines; return the touched seller-days."""
     spark = batch.sparkSession
     incoming = _clean(batch)
-    touched = stable(incoming.select(*PARTITIONS).distinct())
+    touched = stable(incoming.select(*SELLER_DAY).distinct())
     if table_exists(spark, table):
-        existing = touched_partitions(spark, table, touched, STORED_SCHEMA)
+        existing = touched_partitions(spark, table, touched.select(*PARTITIONS), STORED_SCHEMA)
         merged = incoming.unionByName(existing.select(*STORED_COLUMNS))
     else:
         merged = incoming
-    current = current_rows(merged, STORED_COLUMNS)
-    write_partitions(stable(current), table, PARTITIONS)
+    write_partitions(current_rows(merged, STORED_COLUMNS), table, PARTITIONS)
     return touched
 
 
@@ -149,12 +147,12 @@ def merge_uplift(fresh: DataFrame, touched: DataFrame, table: str) -> None:
     dates = touched.select("date").distinct()
     if table_exists(spark, table):
         kept = (touched_partitions(spark, table, dates, UPLIFT_SCHEMA)
-                .join(F.broadcast(touched), PARTITIONS, "left_anti"))
+                .join(F.broadcast(touched), SELLER_DAY, "left_anti"))
         out = fresh.unionByName(kept.select(*UPLIFT_COLUMNS))
     else:
         out = fresh
     out = stable(out)
-    write_partitions(out, table, ["date"])
+    write_partitions(out, table, PARTITIONS)
     # A date whose every seller-day dropped out keeps no rows: rewrite it empty.
     emptied = [r[0] for r in dates.join(out.select("date").distinct(), "date", "left_anti").collect()]
     for d in emptied:

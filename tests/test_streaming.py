@@ -7,6 +7,7 @@ results over the whole input.
 
 from __future__ import annotations
 
+import os
 import tempfile
 
 import pytest
@@ -58,6 +59,14 @@ def test_ingest_out_of_order_equals_batch(spark, landing):
     assert_same(got, duck(data_dir("sf0.001")), _curated_sql())
 
 
+def test_stored_lines_have_one_folder_for_each_day(spark, landing):
+    table = tempfile.mkdtemp(prefix="ingest-", dir="/tmp") + "/table"
+    got = S.streaming_auction_ingest(spark, landing, table=table, files_per_trigger=2)
+    folders = [f for f in os.listdir(table) if "=" in f]
+    assert len(folders) == got.select("date").distinct().count() < got.select("seller_id", "date").distinct().count()
+    assert not [f for day in folders for f in os.listdir(f"{table}/{day}") if "=" in f]
+
+
 def test_ingest_restart_resumes_without_loss_or_duplicates(spark):
     root = data_dir("sf0.001")
     # The newest deliveries land first and the job stops; the older ones land
