@@ -50,7 +50,7 @@ def test_version_filter_reaches_the_scan(spark, sf001, capsys):
 
 @pytest.mark.parametrize("run", [
     reporting.run_revenue_repair_audit, reporting.run_top_sites, reporting.run_segment_group_vs_all, reporting.run_segment_vs_all,
-    reporting.run_revenue_anomalies, reporting.run_approx_rpm_quantiles,
+    quality.run_validate_auction_files, reporting.run_revenue_anomalies, reporting.run_approx_rpm_quantiles,
     reporting.run_buyer_filter_contains, reporting.run_buyer_revenue_mix, reporting.run_device_share_of_day,
     reporting.run_device_pivot_row, reporting.run_segment_vs_all_wide, reporting.run_include_exclude_filter], ids=lambda run: run.__name__)
 def test_log_lines_are_shuffled_before_copies_are_removed(spark, sf001, capsys, run):
