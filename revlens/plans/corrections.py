@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from revlens.functions.metrics import uplift_cur
 from revlens.functions.periods import month_label
-from revlens.sources.auction_log import clean_lines
+from revlens.sources.auction_log import clean_lines, copies_together
 from revlens.sources.registry import SELLER_ARMS_SQL, product_channels, registered
 from revlens.sources.tables import EVERYTHING, Scope, Tables
 
@@ -58,8 +58,8 @@ def report_corrections(rows: DataFrame, sellers: DataFrame, products: DataFrame,
              .join(picks, ["source_file", "month"])
              .withColumn("in_now", F.col("delivery_id") == F.col("now_delivery"))
              .withColumn("in_sent", F.col("was_loaded") & F.coalesce(F.col("delivery_id") == F.col("sent_delivery"), F.lit(False)))
-             .filter("in_now OR in_sent").distinct())
-    rollup = (clean_lines(lines).groupBy("seller_id", "month", "channel", "in_now", "in_sent")
+             .filter("in_now OR in_sent"))
+    rollup = (clean_lines(copies_together(lines).distinct()).groupBy("seller_id", "month", "channel", "in_now", "in_sent")
               .agg(F.sum("revenue").alias("revenue"), F.sum("ad_requests").alias("ad_requests")))
     arms = product_channels(sellers, products)
     sums = rollup.join(arms, ["seller_id", "channel"]).groupBy("seller_id", "month").agg(*[

@@ -8,7 +8,7 @@ import re
 
 import pytest
 
-from revlens.plans import analytics, market, presentation, quality, reporting, uplift
+from revlens.plans import analytics, corrections, market, presentation, quality, reporting, uplift
 from revlens.sources import registry
 
 MODULES = [uplift, reporting, market, quality, presentation, registry, analytics]
@@ -52,7 +52,8 @@ def test_version_filter_reaches_the_scan(spark, sf001, capsys):
     reporting.run_revenue_repair_audit, reporting.run_top_sites, reporting.run_segment_group_vs_all, reporting.run_segment_vs_all,
     quality.run_validate_auction_files, reporting.run_revenue_anomalies, reporting.run_approx_rpm_quantiles,
     reporting.run_buyer_filter_contains, reporting.run_buyer_revenue_mix, reporting.run_device_share_of_day,
-    reporting.run_device_pivot_row, reporting.run_segment_vs_all_wide, reporting.run_include_exclude_filter], ids=lambda run: run.__name__)
+    reporting.run_device_pivot_row, reporting.run_segment_vs_all_wide, reporting.run_include_exclude_filter,
+    corrections.run_report_corrections], ids=lambda run: run.__name__)
 def test_log_lines_are_shuffled_before_copies_are_removed(spark, sf001, capsys, run):
     plan = plan_of(run(spark, sf001), capsys)
     assert "line_no" in plan
