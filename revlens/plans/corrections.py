@@ -46,6 +46,7 @@ def report_corrections(rows: DataFrame, sellers: DataFrame, products: DataFrame,
     A file delivered again with equal content counts as changed.  Only lines of such seller-months
     are summed.  Figures are null in a view without measured lines.
     """
+    log = rows
     rows = (registered(rows, sellers).withColumn("month", month_label("date"))
             .withColumn("was_loaded", loaded_before_sending(sending_day)))
     files = deliveries_in_views(rows)
@@ -59,7 +60,7 @@ def report_corrections(rows: DataFrame, sellers: DataFrame, products: DataFrame,
              .withColumn("in_now", F.col("delivery_id") == F.col("now_delivery"))
              .withColumn("in_sent", F.col("was_loaded") & F.coalesce(F.col("delivery_id") == F.col("sent_delivery"), F.lit(False)))
              .filter("in_now OR in_sent"))
-    rollup = (clean_lines(copies_together(lines).distinct()).groupBy("seller_id", "month", "channel", "in_now", "in_sent")
+    rollup = (clean_lines(copies_together(lines, log).distinct()).groupBy("seller_id", "month", "channel", "in_now", "in_sent")
               .agg(F.sum("revenue").alias("revenue"), F.sum("ad_requests").alias("ad_requests")))
     arms = product_channels(sellers, products)
     sums = rollup.join(arms, ["seller_id", "channel"]).groupBy("seller_id", "month").agg(*[

@@ -110,7 +110,7 @@ def validate_auction_files(rows: DataFrame, max_bad_share: float = 0.01) -> Data
     measures = ["ad_requests", "imps", "ad_e_cpm", "estimated_revenue"]
     cols = ["source_file", "seller_id", "date", "delivery_id", "line_no", "channel", "currency", *measures]
     # Replayed lines are exact copies, so after this grouping each line is one row.
-    lines = copies_together(latest_rows(rows).select(*cols)).groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
+    lines = copies_together(latest_rows(rows).select(*cols), rows).groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
     null_measure = F.lit(False)
     for m in measures:
         null_measure = null_measure | F.col(m).isNull()
@@ -137,7 +137,7 @@ def hold_back_failed(curated: DataFrame, validation: DataFrame) -> DataFrame:
 
 def redelivery_changes(rows: DataFrame) -> DataFrame:
     """For files delivered more than once: rows, impressions and revenue of the first and latest delivery."""
-    lines = copies_together(rows.select("source_file", "delivery_id", "line_no", "loaded_at", "imps", "estimated_revenue")).distinct()
+    lines = copies_together(rows.select("source_file", "delivery_id", "line_no", "loaded_at", "imps", "estimated_revenue"), rows).distinct()
     per = lines.groupBy("source_file", "delivery_id").agg(
         F.min("loaded_at").alias("t"), F.count(F.lit(1)).alias("rows"),
         F.sum("imps").alias("imps"), F.sum("estimated_revenue").alias("revenue"))
@@ -165,7 +165,7 @@ def delivery_reconciliation(files: DataFrame, rows: DataFrame) -> DataFrame:
     listed = (data_objects(files).groupBy("path").agg(newest.alias("l"))
               .select("path", F.col("l.delivery_id").alias("listed_delivery"), "l.size_bytes"))
     current = latest_deliveries(rows).select("source_file", F.col("delivery_id").alias("loaded_delivery"))
-    lines = (copies_together(rows.select("source_file", "delivery_id", "line_no")).distinct()
+    lines = (copies_together(rows.select("source_file", "delivery_id", "line_no"), rows).distinct()
              .groupBy("source_file", F.col("delivery_id").alias("loaded_delivery")).agg(F.count("line_no").alias("n_lines")))
     loaded = current.join(lines, ["source_file", "loaded_delivery"]).withColumnRenamed("source_file", "path")
     status = (F.when(F.col("listed_delivery").isNull(), "unlisted").when(F.col("loaded_delivery").isNull(), "no_rows")

@@ -9,7 +9,7 @@ import re
 import pytest
 
 from revlens.plans import analytics, corrections, market, presentation, quality, reporting, uplift
-from revlens.sources import registry
+from revlens.sources import auction_log, registry
 
 MODULES = [uplift, reporting, market, quality, presentation, registry, analytics]
 RUNS = [(m.__name__.rsplit(".", 1)[1], n, f) for m in MODULES for n, f in inspect.getmembers(m, inspect.isfunction)
@@ -59,3 +59,12 @@ def test_log_lines_are_shuffled_before_copies_are_removed(spark, sf001, capsys,
     assert "line_no" in plan
     # an aggregate over whole lines before their shuffle would hold an input split in memory
     assert re.search(r"hashpartitioning\(delivery_id#\d+L, line_no#\d+, \d+\), REPARTITION_BY_NUM", plan)
+
+
+@pytest.mark.parametrize("run", [
+    reporting.run_top_sites,
+], ids=lambda run: run.__name__)
+def test_tasks_that_remove_copies_grow_with_the_log(spark, sf001, capsys, monkeypatch, run):
+    monkeypatch.setattr(auction_log, "TASK_LINES", 1000)
+    tasks = re.search(r"line_no#\d+, (\d+)\), REPARTITION_BY_NUM", plan_of(run(spark, sf001), capsys))
+    assert int(tasks[1]) == -(-spark.read.parquet(f"{sf001}/auction_rows.parquet").count() // 1000)
