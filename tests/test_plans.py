@@ -72,6 +72,7 @@ def test_log_lines_are_shuffled_before_copies_are_removed(spark, sf001, capsys,
     reporting.run_device_share_of_day,
     reporting.run_device_pivot_row,
     reporting.run_segment_vs_all_wide,
+    reporting.run_include_exclude_filter,
 ], ids=lambda run: run.__name__)
 def test_tasks_that_remove_copies_grow_with_the_log(spark, sf001, capsys, monkeypatch, run):
     monkeypatch.setattr(auction_log, "TASK_LINES", 1000)
