@@ -172,7 +172,12 @@ def search_groups(spark: SparkSession, texts: DataFrame, size: int, percent: int
 
 
 def search_group(nodes: np.ndarray, sets: list[np.ndarray], percent: int) -> tuple[np.ndarray, np.ndarray]:
-    """Link the sets of one search group; returns each set's node and the least node of its component."""
+    """Link the sets of one search group; returns each set's node and the least node of its component.
+
+    Each set is searched by where it differs from the group's centre, the shingles that most
+    sets have: near copies share nearly all shingles but few differences, so their lists are short.
+    Sets of a and b differences, c of them common, differ in a + b - 2c shingles.
+    """
     order = np.argsort([len(s) for s in sets], kind="stable")
     nodes, sets = np.asarray(nodes)[order], [sets[i] for i in order]
     sizes, m = np.array([len(s) for s in sets]), len(sets)
@@ -181,36 +186,59 @@ def search_group(nodes: np.ndarray, sets: list[np.ndarray], percent: int) -> tup
     index += np.repeat(np.arange(m), sizes)
     index.sort()  # the inverted lists, one after another, each by document
     length = np.bincount(token)
+    centre = np.flatnonzero(2 * length > m)
+    row = np.full(len(length), -1)
+    row[centre] = np.arange(len(centre))
+    inside = row[index // m]
+    lacks = np.ones((len(centre), m), bool)  # at most twice as many cells as the sets have shingles
+    lacks[inside[inside >= 0], index[inside >= 0] % m] = False
+    shingle, document = np.nonzero(lacks)
+    index = np.concatenate([index[inside < 0], centre[shingle] * m + document])
+    index.sort()
+    length = np.bincount(index // m, minlength=len(length))
     begin = np.concatenate([[0], np.cumsum(length)])
-    first = np.concatenate([[0], np.cumsum(sizes)])
-    parent = list(range(m))
-
-    def root(x: int) -> int:
-        while parent[x] != x:
-            parent[x] = parent[parent[x]]
-            x = parent[x]
-        return x
+    by_set = np.argsort(index % m, kind="stable")
+    differences = np.bincount(index % m, minlength=m)
+    first = np.concatenate([[0], np.cumsum(differences)])
+    token = (index // m)[by_set]
+    component = np.arange(m)
 
     for q in range(1, m):
+        # Sets link if they differ in no more than this part of their sizes' sum.
+        both = sizes[:q] + sizes[q]
+        apart = both * (100 - percent) // (100 + percent)
+        least = -((apart - differences[:q] - differences[q]) // 2)  # common differences that a link needs
+        open_ = (component[:q] != component[q]) & (least <= np.minimum(differences[:q], differences[q]))
+        if not open_.any():
+            continue
         lists = token[first[q]: first[q + 1]]
         lists = lists[np.argsort(length[lists], kind="stable")]
-        least = needed(int(sizes[q]), percent)
-        longest = int(length[lists[-1]])
-        aside = min(least - 1, int(least / (0.01 * np.log2(longest + 1) + 1)))
+        longest = int(length[lists[-1]]) if len(lists) else 0
+        fewest = int(least[open_].min())
+        aside = min(fewest - 1, int(fewest / (0.01 * np.log2(longest + 1) + 1))) if fewest > 1 else 0
         short, long = lists[: len(lists) - aside], lists[len(lists) - aside:]
-        runs = length[short]
-        at = np.arange(runs.sum()) - np.repeat(np.cumsum(runs) - runs, runs) + np.repeat(begin[short], runs)
-        met = np.bincount(index[at] % m, minlength=m)[:q]
-        for c in np.argsort(-met, kind="stable")[: np.count_nonzero(met >= least - aside)].tolist():
-            if root(c) == root(q):
-                continue
-            probe = long * m + c
-            spot = np.searchsorted(index, probe)
-            shared = int(met[c]) + int(np.count_nonzero(index[np.minimum(spot, len(index) - 1)] == probe))
-            if 100 * shared >= percent * (int(sizes[q]) + int(sizes[c]) - shared):
-                a, b = sorted((root(c), root(q)), key=lambda x: nodes[x])
-                parent[b] = a
-    return nodes, nodes[[root(x) for x in range(m)]]
+        met = _merged(index, begin, length, short, m)[:q]
+        found = np.flatnonzero(open_ & (met + aside >= least))
+        if aside and 16 * len(found) > longest:  # merging the long lists too costs less than so many probes
+            met = met + _merged(index, begin, length, long, m)[:q]
+        elif aside and len(found):
+            probe = long[:, None] * m + found
+            spot = np.minimum(np.searchsorted(index, probe), len(index) - 1)
+            met[found] += np.count_nonzero(index[spot] == probe, axis=0)
+        found = found[met[found] >= least[found]]
+        if len(found):
+            joined = np.unique(np.append(component[found], component[q]))
+            component[np.isin(component, joined)] = joined[0]
+    names = np.full(m, np.iinfo(np.int64).max)
+    np.minimum.at(names, component, nodes)
+    return nodes, names[component]
+
+
+def _merged(index: np.ndarray, begin: np.ndarray, length: np.ndarray, lists: np.ndarray, m: int) -> np.ndarray:
+    """In how many of ``lists`` each document stands."""
+    runs = length[lists]
+    at = np.arange(runs.sum()) + np.repeat(begin[lists] - np.cumsum(runs) + runs, runs)
+    return np.bincount(index[at] % m, minlength=m)
 
 
 def _search(size: int, percent: int):

@@ -9,6 +9,7 @@ from itertools import combinations, product
 import numpy as np
 from pyspark.sql import functions as F
 
+from revlens.llm import ngram_join
 from revlens.llm.graph import components
 from revlens.llm.ngram_join import first_runs, jaccard_components
 from revlens.llm.passages import chains, cut_passages, repeated_spans, stretches
@@ -200,3 +201,18 @@ def test_chains_rise_on_both_sides():
     to = np.array([5, 15, 900, 35, 45, 2])
     best = chains(pos, to)[0]
     assert best == [0, 1, 3, 4]
+
+
+def test_near_copies_are_searched_by_their_few_differences(monkeypatch):
+    read, merged = [], ngram_join._merged
+    monkeypatch.setattr(ngram_join, "_merged", lambda index, begin, length, lists, m: (
+        read.append(int(length[lists].sum())), merged(index, begin, length, lists, m))[1])
+    rng = np.random.default_rng(3)
+    # made up for the test: copies that each miss some shingles of one text and have a few of their own
+    sets = [np.concatenate([np.flatnonzero(rng.random(300) > rng.choice([0.02, 0.2])), 1000 + 20 * i + np.arange(20)]).astype(np.uint64)
+            for i in range(400)]
+    nodes, roots = ngram_join.search_group(np.arange(400), sets, 80)
+    assert sum(read) < 400 * sum(map(len, sets)) / 20  # all lists of all sets would be about half of 400 times the shingles
+    link = np.array([[100 * len(both := np.intersect1d(a, b)) >= 80 * (len(a) + len(b) - len(both)) for b in sets[:60]] for a in sets[:60]])
+    of = dict(zip(nodes.tolist(), roots.tolist()))
+    assert all(of[i] == of[j] for i, j in zip(*np.nonzero(link)))
