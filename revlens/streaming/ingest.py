@@ -22,6 +22,8 @@ recomputing only the seller-days a batch touched.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -40,6 +42,9 @@ from revlens.functions.metrics import derived
 STORED_COLUMNS = ["seller_id", "date", "channel", "site", "device", "country", "buyer", "ad_requests",
                   "imps", "ad_e_cpm", "estimated_revenue", "revenue", "currency", "source_file",
                   "line_no", "delivery_id", "loaded_at"]
+# Those that daily uplift needs.
+UPLIFT_LINE_COLUMNS = ["seller_id", "date", "channel", "ad_requests", "imps", "revenue", "source_file",
+                       "line_no", "delivery_id", "loaded_at"]
 STREAM_COLUMNS = ["seller_id", "date", "channel", "ad_requests", "imps", "revenue", "source_file",
                   "line_no", "delivery_id"]
 SELLER_DAY = ["seller_id", "date"]
@@ -63,8 +68,10 @@ def stream_source(spark: SparkSession, root: str, name: str = "auction_rows",
     return reader.parquet(table_path(root, name) + "*")
 
 
-def _clean(rows: DataFrame) -> DataFrame:
-    return clean_lines(rows).select(*STORED_COLUMNS)
+def deliveries_of(rows: DataFrame) -> DataFrame:
+    """One row for each delivery of a log file: seller, day, load time and number of lines."""
+    return rows.groupBy(*SELLER_DAY, "source_file", "delivery_id").agg(
+        F.max("loaded_at").alias("loaded_at"), F.count(F.lit(1)).alias("n_lines"))
 
 
 def touched_partitions(spark: SparkSession, table: str, touched: DataFrame, schema: str) -> DataFrame:
@@ -79,17 +86,22 @@ def touched_partitions(spark: SparkSession, table: str, touched: DataFrame, sche
     return rows if touched.columns == PARTITIONS else rows.join(F.broadcast(touched), touched.columns, "left_semi")
 
 
-def upsert_current_lines(batch: DataFrame, table: str) -> DataFrame:
-    """Merge one batch of delivered rows into the stored current lines; return the touched seller-days."""
+def upsert_current_lines(batch: DataFrame, table: str, columns: Sequence[str] = STORED_COLUMNS) -> DataFrame:
+    """Merge one batch of clean lines into the stored current lines; return the touched seller-days.
+
+    Each look at a micro-batch reads its files again with all their columns, so
+    one pass lists its deliveries, which tell what else the merge has to know.
+    """
     spark = batch.sparkSession
-    incoming = _clean(batch)
-    touched = stable(incoming.select(*SELLER_DAY).distinct())
+    deliveries = stable(deliveries_of(batch))
+    touched = deliveries.select(*SELLER_DAY).distinct()
+    merged = batch.select(*columns)
     if table_exists(spark, table):
         existing = touched_partitions(spark, table, touched.select(*PARTITIONS), STORED_SCHEMA)
-        merged = incoming.unionByName(existing.select(*STORED_COLUMNS))
-    else:
-        merged = incoming
-    write_partitions(current_rows(merged, STORED_COLUMNS), table, PARTITIONS)
+        merged = merged.unionByName(existing.select(*columns))
+        deliveries = stable(deliveries.unionByName(deliveries_of(existing)))
+    n_lines = deliveries.agg(F.sum("n_lines")).first()[0] or 0
+    write_partitions(current_rows(merged, columns, deliveries, n_lines), table, PARTITIONS)
     return touched
 
 
@@ -98,17 +110,18 @@ def read_current_lines(spark: SparkSession, table: str) -> DataFrame:
 
 
 def run_ingest(spark: SparkSession, source: DataFrame, table: str, checkpoint: str,
-               on_batch=None) -> None:
+               on_batch=None, columns: Sequence[str] = STORED_COLUMNS) -> None:
     """Run the ingestion stream over everything available now, then stop.
 
-    ``on_batch(touched_seller_days, batch_id)`` runs after each merge.
+    ``on_batch(touched_seller_days, batch_id)`` runs after each merge.  Only
+    ``columns`` are read and stored: a micro-batch can't leave out columns later.
     """
     def merge(batch: DataFrame, batch_id: int) -> None:
-        touched = upsert_current_lines(batch, table)
+        touched = upsert_current_lines(batch, table, columns)
         if on_batch is not None:
             on_batch(touched, batch_id)
 
-    q = (source.writeStream.foreachBatch(merge)
+    q = (clean_lines(source).select(*columns).writeStream.foreachBatch(merge)
          .option("checkpointLocation", checkpoint)
          .trigger(availableNow=True).start())
     q.awaitTermination()
@@ -162,7 +175,10 @@ def merge_uplift(fresh: DataFrame, touched: DataFrame, table: str) -> None:
 def uplift_daily_upsert(spark: SparkSession, root: str, lines_table: str | None = None,
                         uplift_table_path: str | None = None, checkpoint: str | None = None,
                         files_per_trigger: int | None = None) -> DataFrame:
-    """Keep the daily uplift of all registered sellers current as deliveries arrive."""
+    """Keep the daily uplift of all registered sellers current as deliveries arrive.
+
+    ``lines_table`` holds the current lines with the columns that uplift needs.
+    """
     t = Tables(spark, root)
     arms = product_channels(t.sellers, t.products)
     lines_table = lines_table or scratch_path(spark, "current-lines")
@@ -174,7 +190,7 @@ def uplift_daily_upsert(spark: SparkSession, root: str, lines_table: str | None
         merge_uplift(recompute_uplift(scope, arms), touched, uplift_path)
 
     run_ingest(spark, stream_source(spark, root, files_per_trigger=files_per_trigger), lines_table,
-               checkpoint, on_batch=refresh)
+               checkpoint, on_batch=refresh, columns=UPLIFT_LINE_COLUMNS)
     if not table_exists(spark, uplift_path):
         return spark.createDataFrame([], UPLIFT_SCHEMA).select(*UPLIFT_COLUMNS)
     return read_partitions(spark, uplift_path, UPLIFT_SCHEMA).select(*UPLIFT_COLUMNS)

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from compare import assert_same
 from views import data_dir, duck
 from revlens.plans import uplift as U
-from revlens.sources.auction_log import CURATED_AUCTION_LOG_SQL
+from revlens.sources.auction_log import CURATED_AUCTION_LOG_SQL, clean_lines
 from revlens.sources.tables import Tables
 from revlens.streaming import ingest as S
 
@@ -89,6 +89,26 @@ def test_uplift_upsert_equals_batch(spark, landing):
     assert_same(got, duck(data_dir("sf0.001")), f"SELECT {cols} FROM ({U.UPLIFT_DAILY_SQL})")
 
 
+def test_a_merge_reads_its_micro_batch_twice(spark):
+    seen = spark.sparkContext.accumulator(0)
+
+    def watched(parts):
+        for part in parts:
+            seen.add(part.num_rows)
+            yield part
+
+    rows = clean_lines(Tables(spark, data_dir("sf0.001")).auction_rows)
+    table = tempfile.mkdtemp(prefix="ingest-", dir="/tmp") + "/table"
+    S.upsert_current_lines(rows.mapInArrow(watched, rows.schema), table)
+    assert seen.value == 2 * rows.count()
+
+
+def test_uplift_upsert_stores_only_what_uplift_needs(spark, landing):
+    table = tempfile.mkdtemp(prefix="ingest-", dir="/tmp") + "/table"
+    S.uplift_daily_upsert(spark, landing, lines_table=table)
+    assert sorted(spark.read.parquet(table).columns) == sorted(S.UPLIFT_LINE_COLUMNS)
+
+
 def test_delivery_volume_counts_every_row(spark, landing):
     got = S.delivery_volume_hourly(spark, landing, files_per_trigger=2)
     assert_same(got, duck(data_dir("sf0.001")), S.DELIVERY_VOLUME_HOURLY_SQL)
