@@ -32,7 +32,33 @@ def test_mix_meets_targets_and_takes_no_document_too_often(spark):
         assert 0 <= r["taken"] <= 2 * r["size"]
         taken[r["source"]] = taken.get(r["source"], 0) + r["taken"]
         target[r["source"]] = r["target"]
-    assert all(abs(taken[s] - target[s]) <= 1 for s in target)
+    sizes = {r["source"]: r["source_size"] for r in found}
+    targets = spark.createDataFrame([(s, sizes[s], target[s]) for s in sizes], "source string, source_size long, target double")
+    drawn = dict.fromkeys(sizes, 0)
+    for slot in draw_slots(targets, block_words=64).collect():
+        drawn[slot["source"]] += slot["words"]
+    assert taken == drawn
+    assert all(abs(taken[s] - target[s]) <= 4 * (64 * target[s]) ** 0.5 for s in target)  # four standard deviations
+
+
+def test_small_mixes_come_near_their_targets(spark):
+    rng = random.Random(3)
+    docs = spark.createDataFrame([(i, sentence(rng, 100), "abcdef"[i % 6]) for i in range(300)], "doc_id long, text string, source string")
+    mixed = mix_sources(spark, docs)
+    assert {tuple(r["shards"]) for r in mixed.where("taken > 0").collect()} == {(0,)}  # short blocks don't make more shards
+    found = mixed.groupBy("source", "target").sum("taken").collect()
+    assert len(found) == 6 and all(abs(taken / target - 1) < 0.08 for _, target, taken in found)
+
+
+def test_each_shard_draws_its_sources_by_itself(spark):
+    targets = spark.createDataFrame([("a", 64000, 64000.0), (None, 64000, 64000.0)], "source string, source_size long, target double")
+    counts = []
+    for seed in range(4):
+        slots = draw_slots(targets, block_words=64, shard_slots=20, seed=seed).where("source = 'a'").groupBy("shard").count().collect()
+        counts.append([r["count"] for r in slots])
+    assert len({sum(c) for c in counts}) > 1  # no total is fixed
+    spread = [(n - 10) ** 2 for c in counts for n in c]
+    assert len(spread) == 400 and 4 < sum(spread) / len(spread) < 6  # 20 draws of one half: variance 5
 
 
 def test_shards_of_a_document_are_those_its_blocks_were_drawn_for(spark):
@@ -63,7 +89,7 @@ def test_slots_use_each_block_once_a_pass(spark):
     slots = draw_slots(targets, block_words=64, shard_slots=8).collect()
     assert len({r["slot"] for r in slots}) == len(slots) == 32
     assert len({(r["source"], r["pass"], r["block"]) for r in slots}) == len(slots)
-    assert sum(r["words"] for r in slots if r["source"] == "a") == 1700
+    assert all(r["words"] == (40 if (r["source"], r["block"]) == ("a", 15) else 64) for r in slots)
 
 
 def test_urls(spark):
